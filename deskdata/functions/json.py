@@ -32,25 +32,24 @@ STRICT = {
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
+def first_char(text: Column) -> Column:
+    """The first character that is not JSON white space (empty when there is none)."""
+    return F.regexp_extract(text, r"^[ \t\n\r]*([^ \t\n\r])", 1)
+
+
 def json_document_count(text: Column) -> Column:
     """Elements of a valid JSON array (1 for a valid object); NULL when not valid JSON."""
-    trimmed = F.trim(text)
+    first = first_char(text)
     as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
     as_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", STRICT)
-    starts = F.substring(trimmed, 1, 1).isin("[", "{")
-    valid = starts & (F.size(as_array) == 1) & as_field["v"].isNotNull()
-    elements = F.when(
-        F.substring(trimmed, 1, 1) == "[", F.size(F.from_json(text, "array<string>", STRICT))
-    ).otherwise(F.lit(1))
+    valid = first.isin("[", "{") & (F.size(as_array) == 1) & as_field["v"].isNotNull()
+    elements = F.when(first == "[", F.size(F.from_json(text, "array<string>", STRICT))).otherwise(F.lit(1))
     return F.when(F.coalesce(valid, F.lit(False)), elements.cast("bigint"))
 
 
 def json_documents(text: Column) -> Column:
     """The documents of valid JSON text as an array of JSON strings (a lone object is one)."""
-    trimmed = F.trim(text)
-    return F.when(
-        F.substring(trimmed, 1, 1) == "[", F.from_json(text, "array<string>", STRICT)
-    ).otherwise(F.array(text))
+    return F.when(first_char(text) == "[", F.from_json(text, "array<string>", STRICT)).otherwise(F.array(text))
 
 
 def _scalar(v: Column, path: str) -> Column:
