@@ -47,10 +47,19 @@ def write_version(tables: dict[str, DataFrame], target: str, version: str | None
     return base
 
 
-def publish(spark: SparkSession, target: str, base: str, names) -> DataFrame:
-    """List a written version in the manifest, which makes it current; return its counts."""
+def publish(spark: SparkSession, target: str, base: str, names, counts: dict[str, int] | None = None) -> DataFrame:
+    """List a written version in the manifest, which makes it current; return its counts.
+
+    ``counts`` (rows per table, when the caller already knows them) saves
+    reading the written tables back.
+    """
     version = base.rsplit("v=", 1)[1]
-    counts = table_counts(spark, base, names).withColumn("version", F.lit(version))
+    if counts is None:
+        counts = table_counts(spark, base, names).withColumn("version", F.lit(version))
+    else:
+        counts = spark.createDataFrame(
+            [(n, int(counts[n])) for n in names], "table_name string, rows bigint"
+        ).withColumn("version", F.lit(version))
     counts.write.mode("append").parquet(f"{target}/_manifest")
     return spark.read.parquet(f"{target}/_manifest").filter(F.col("version") == version).select(
         "table_name", F.col("rows").cast("bigint").alias("rows")
