@@ -116,7 +116,9 @@ def ticket_volume_forecast(
         "channel",
         F.explode(F.sequence(cutoff, F.date_add(cutoff, horizon_days - 1))).alias("date"),
     ).withColumn("wd", F.weekday("date"))
-    return future.join(per_weekday, ["channel", "wd"], "left").select(
+    hist = per_weekday.select(F.col("channel").alias("_c"), F.col("wd").alias("_wd"), "total")
+    on = future["channel"].eqNullSafe(hist["_c"]) & (future["wd"] == hist["_wd"])
+    return future.join(hist, on, "left").select(
         "channel",
         "date",
         (F.coalesce(F.col("total"), F.lit(0)) / F.lit(float(history_weeks))).alias("predicted_tickets"),
