@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskdata.functions.time import MICROS_PER_DAY, as_of_literal, micros_between, period_start
+from deskdata.operators.reuse import materialize
 from deskdata.operators.sla import rate, sla_outcomes
 from deskdata.operators.tickets import kpi_base
 from deskdata.plans.kpis import (
@@ -29,7 +30,7 @@ from deskdata.sources import landed
 def executive_overview(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
     """Per UTC month: created, resolved, SLA rates of the month's tickets, backlog at month end."""
     a = as_of_literal(as_of)
-    base = kpi_base(landed.ticket_versions(spark, root))
+    base = materialize(kpi_base(landed.ticket_versions(spark, root)).drop("tags", "subject"))
     trend = backlog_trend_of(base, a, "month").withColumnRenamed("period_start", "month_start")
     volume = ticket_volume_of(base, "month").select(F.col("period_start").alias("month_start"), "created", "resolved")
     outcomes = sla_outcomes(base, landed.sla_targets(spark, root), a)
@@ -93,7 +94,9 @@ def operations_control(spark: SparkSession, root: str, as_of: datetime | str | N
 def agent_performance(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
     """Per agent: handled, resolved, mean reply, reopen rate, and this week's resolved and trailing mean."""
     a = as_of_literal(as_of)
-    base = kpi_base(landed.ticket_versions(spark, root)).filter(F.col("assignee_id").isNotNull())
+    base = materialize(
+        kpi_base(landed.ticket_versions(spark, root)).filter(F.col("assignee_id").isNotNull()).drop("tags", "subject")
+    )
     agg = base.groupBy("assignee_id").agg(
         F.count(F.lit(1)).alias("handled"),
         F.count_if("is_resolved").alias("resolved"),

@@ -43,23 +43,29 @@ def _ratio(num, den):
 
 
 def ticket_volume_of(base: DataFrame, grain: str = "day") -> DataFrame:
-    """Created, resolved and created-but-open tickets per period."""
-    created = base.select(
-        period_start(F.col("created_at"), grain).alias("period_start"),
-        F.lit(1).alias("c"),
-        F.lit(0).alias("r"),
-        F.when(~F.col("is_resolved"), 1).otherwise(0).alias("o"),
-    )
-    resolved = base.filter(F.col("resolved_at").isNotNull()).select(
-        period_start(F.col("resolved_at"), grain).alias("period_start"),
-        F.lit(0).alias("c"),
-        F.lit(1).alias("r"),
-        F.lit(0).alias("o"),
-    )
-    return created.unionByName(resolved).groupBy("period_start").agg(
-        F.sum("c").cast("bigint").alias("created"),
-        F.sum("r").cast("bigint").alias("resolved"),
-        F.sum("o").cast("bigint").alias("created_open"),
+    """Created, resolved and created-but-open tickets per period (one pass over tickets)."""
+    events = base.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    period_start(F.col("created_at"), grain).alias("p"),
+                    F.lit(1).alias("c"),
+                    F.lit(0).alias("r"),
+                    F.when(~F.col("is_resolved"), 1).otherwise(0).alias("o"),
+                ),
+                F.struct(
+                    period_start(F.col("resolved_at"), grain).alias("p"),
+                    F.lit(0).alias("c"),
+                    F.lit(1).alias("r"),
+                    F.lit(0).alias("o"),
+                ),
+            )
+        ).alias("e")
+    ).filter(F.col("e.p").isNotNull())
+    return events.groupBy(F.col("e.p").alias("period_start")).agg(
+        F.sum("e.c").cast("bigint").alias("created"),
+        F.sum("e.r").cast("bigint").alias("resolved"),
+        F.sum("e.o").cast("bigint").alias("created_open"),
     )
 
 
@@ -96,17 +102,22 @@ def backlog_trend_of(base: DataFrame, as_of, grain: str = "day") -> DataFrame:
     joined to a gap-free spine of periods and accumulated in order, so ticket
     rows are aggregated once and only per-period sums reach the window.
     """
-    events = base.select(F.col("created_at").alias("t"), F.lit(1).alias("d")).unionByName(
-        base.filter(F.col("resolved_at").isNotNull()).select(
-            F.greatest("created_at", "resolved_at").alias("t"), F.lit(-1).alias("d")
-        )
-    )
-    deltas = (
-        events.filter(F.col("t") < as_of)
-        .groupBy(period_start(F.col("t"), grain).alias("period_start"))
-        .agg(F.sum("d").cast("bigint").alias("delta"))
+    events = base.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("created_at").alias("t"), F.lit(1).alias("d")),
+                F.struct(
+                    F.when(F.col("resolved_at").isNotNull(), F.greatest("created_at", "resolved_at")).alias("t"),
+                    F.lit(-1).alias("d"),
+                ),
+            )
+        ).alias("e")
+    ).select("e.t", "e.d").filter(F.col("t").isNotNull())
+    deltas = events.groupBy(period_start(F.col("t"), grain).alias("period_start")).agg(
+        F.sum(F.when(F.col("t") < as_of, F.col("d"))).cast("bigint").alias("delta"),
+        F.min(F.when(F.col("d") == 1, F.col("t"))).alias("first_created"),
     )
-    first = base.agg(F.min("created_at").alias("first"))
+    first = deltas.agg(F.min("first_created").alias("first"))
     spine = first.filter(F.col("first").isNotNull()).select(
         F.explode(
             F.when(
@@ -119,7 +130,7 @@ def backlog_trend_of(base: DataFrame, as_of, grain: str = "day") -> DataFrame:
     )
     running = Window.orderBy("period_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        spine.join(deltas, "period_start", "left")
+        spine.join(deltas.select("period_start", "delta"), "period_start", "left")
         .select(
             "period_start",
             F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint").alias("open_at_end"),

@@ -14,8 +14,6 @@ passes. Any failure leaves the previously published tables current.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +78,7 @@ def users_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile(
+    spark: SparkSession,
     source_tickets: DataFrame,
     source_users: DataFrame,
     stored: DataFrame,
@@ -91,48 +90,32 @@ def reconcile(
     Row counts must equal the distinct ids of the source (tickets, metrics,
     via, users) or the summed tag list sizes (tags); child rows whose
     non-NULL ticket id is not a stored ticket are orphans and must be 0.
-    ``change`` is the difference to ``previous`` (an earlier result).
+    ``change`` is the difference to ``previous`` (an earlier result). Each
+    figure is one aggregate or anti-join; only the numbers reach the driver.
     """
-    distinct_tickets = source_tickets.select(F.count_distinct("id").alias("n"))
-    tag_entries = stored.select(
-        F.coalesce(F.sum(F.when(F.col("tags").isNotNull(), F.size("tags"))), F.lit(0)).alias("n")
-    )
-    distinct_users = source_users.select(F.count_distinct("id").alias("n"))
-    zero = distinct_tickets.select(F.lit(0).alias("n"))
-
-    def rows(name):
-        return tables[name].select(F.count(F.lit(1)).alias("n"))
-
+    distinct_tickets = source_tickets.select(F.count_distinct("id")).first()[0]
+    tag_entries = stored.select(F.coalesce(F.sum(F.when(F.col("tags").isNotNull(), F.size("tags"))), F.lit(0))).first()[0]
+    distinct_users = source_users.select(F.count_distinct("id")).first()[0]
+    rows = {n: tables[n].count() for n in WAREHOUSE_TABLES}
     ticket_ids = tables["tickets"].select(F.col("id").alias("_tid"))
 
-    def orphans(name):
+    def orphans(name: str) -> int:
         child = tables[name].filter(F.col("ticket_id").isNotNull())
-        return child.join(ticket_ids, child["ticket_id"] == ticket_ids["_tid"], "left_anti").select(
-            F.count(F.lit(1)).alias("n")
-        )
+        return child.join(ticket_ids, child["ticket_id"] == ticket_ids["_tid"], "left_anti").count()
 
     checks = [
-        ("tickets_rows", distinct_tickets, rows("tickets")),
-        ("ticket_metrics_rows", distinct_tickets, rows("ticket_metrics")),
-        ("via_rows", distinct_tickets, rows("via")),
-        ("tags_rows", tag_entries, rows("tags")),
-        ("users_rows", distinct_users, rows("users")),
-        ("orphan_metrics", zero, orphans("ticket_metrics")),
-        ("orphan_tags", zero, orphans("tags")),
-        ("orphan_via", zero, orphans("via")),
+        ("tickets_rows", distinct_tickets, rows["tickets"]),
+        ("ticket_metrics_rows", distinct_tickets, rows["ticket_metrics"]),
+        ("via_rows", distinct_tickets, rows["via"]),
+        ("tags_rows", tag_entries, rows["tags"]),
+        ("users_rows", distinct_users, rows["users"]),
+        ("orphan_metrics", 0, orphans("ticket_metrics")),
+        ("orphan_tags", 0, orphans("tags")),
+        ("orphan_via", 0, orphans("via")),
     ]
-    out = reduce(
-        DataFrame.unionByName,
-        [
-            e.select(
-                F.lit(name).alias("check"),
-                F.col("n").cast("bigint").alias("expected"),
-                a.select(F.col("n").cast("bigint")).scalar().alias("actual"),
-            )
-            for name, e, a in checks
-        ],
-    )
-    out = out.withColumn("ok", F.col("expected") == F.col("actual"))
+    out = spark.createDataFrame(
+        [(n, int(e), int(a)) for n, e, a in checks], "check string, expected bigint, actual bigint"
+    ).withColumn("ok", F.col("expected") == F.col("actual"))
     if previous is None:
         return out.withColumn("change", F.lit(None).cast("bigint"))
     prev = previous.select(F.col("check").alias("_pc"), F.col("actual").alias("_pa"))
@@ -169,12 +152,14 @@ def full_refresh(
         require_unique_keys(tables["users"], ["id"], "users")
         base = write_version(tables, target)
         written = {n: spark.read.parquet(f"{base}/{n}") for n in WAREHOUSE_TABLES}
-        checks = reconcile(source, users_src, stored, written, previous).cache()
-        failed = checks.filter(~F.col("ok")).collect()
+        checks = reconcile(spark, source, users_src, stored, written, previous)
+        results = checks.collect()
         checks.write.mode("append").parquet(f"{target}/_audit_checks")
+        failed = [r["check"] for r in results if not r["ok"]]
         if failed:
-            raise CheckFailed(f"reconciliation failed: {[r['check'] for r in failed]}")
-        counts = publish(spark, target, base, WAREHOUSE_TABLES)
+            raise CheckFailed(f"reconciliation failed: {failed}")
+        actual = {r["check"].removesuffix("_rows"): r["actual"] for r in results if r["check"].endswith("_rows")}
+        counts = publish(spark, target, base, WAREHOUSE_TABLES, actual)
         return counts, checks
     finally:
         stored.unpersist()

@@ -57,11 +57,14 @@ def apply_record_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tar
         }
         base = write_version(tables, target)
         written = {n: spark.read.parquet(f"{base}/{n}") for n in tables}
-        checks = reconcile(written["state"], written["state"].limit(0), written["state"], {**written, "users": written["state"].limit(0)})
-        bad = checks.filter(~F.col("ok") & ~F.col("check").startswith("users")).collect()
+        empty_users = written["state"].limit(0)
+        checks = reconcile(spark, written["state"], empty_users, written["state"], {**written, "users": empty_users})
+        results = checks.collect()
+        bad = [r["check"] for r in results if not r["ok"]]
         if bad:
-            raise RuntimeError(f"batch {batch_id} failed reconciliation: {[r['check'] for r in bad]}")
-        counts = publish(spark, target, base, list(tables))
+            raise RuntimeError(f"batch {batch_id} failed reconciliation: {bad}")
+        actual = {r["check"].removesuffix("_rows"): r["actual"] for r in results if r["check"].endswith("_rows")}
+        counts = publish(spark, target, base, list(tables), {"state": actual["tickets"], **actual})
         audit = counts.select(
             F.lit(batch_id).cast("bigint").alias("batch_id"), "table_name", "rows", F.lit("applied").alias("outcome")
         )
