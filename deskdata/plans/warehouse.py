@@ -14,6 +14,8 @@ passes. Any failure leaves the previously published tables current.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,12 +98,24 @@ def reconcile(
     distinct_tickets = source_tickets.select(F.count_distinct("id")).first()[0]
     tag_entries = stored.select(F.coalesce(F.sum(F.when(F.col("tags").isNotNull(), F.size("tags"))), F.lit(0))).first()[0]
     distinct_users = source_users.select(F.count_distinct("id")).first()[0]
-    rows = {n: tables[n].count() for n in WAREHOUSE_TABLES}
     ticket_ids = tables["tickets"].select(F.col("id").alias("_tid"))
 
-    def orphans(name: str) -> int:
+    def orphan_rows(name: str) -> DataFrame:
         child = tables[name].filter(F.col("ticket_id").isNotNull())
-        return child.join(ticket_ids, child["ticket_id"] == ticket_ids["_tid"], "left_anti").count()
+        return child.join(ticket_ids, child["ticket_id"] == ticket_ids["_tid"], "left_anti").select(
+            F.lit(f"orphan:{name}").alias("k")
+        )
+
+    parts = [tables[n].select(F.lit(f"rows:{n}").alias("k")) for n in WAREHOUSE_TABLES]
+    parts += [orphan_rows(n) for n in ("ticket_metrics", "tags", "via")]
+    counted = {
+        r["k"]: r["n"]
+        for r in reduce(DataFrame.unionByName, parts).groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    rows = {n: counted.get(f"rows:{n}", 0) for n in WAREHOUSE_TABLES}
+
+    def orphans(name: str) -> int:
+        return counted.get(f"orphan:{name}", 0)
 
     checks = [
         ("tickets_rows", distinct_tickets, rows["tickets"]),
