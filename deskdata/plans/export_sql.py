@@ -4,6 +4,8 @@ The SQL joins records to their status-200 responses page by page, the
 plainest reading of which records a run delivered.
 """
 
+from deskdata.sql_text import utc_naive
+
 PAGE_CHAIN_AUDIT_SQL = """
 WITH p AS (
   SELECT *, status = 200 AND CASE WHEN entity = 'tickets' THEN coalesce(end_of_stream, false)
@@ -64,10 +66,13 @@ kept AS (
 )
 """
 
-FETCH_TICKET_EXPORT_SQL = f"""
+FETCH_TICKET_EXPORT_SQL = utc_naive(
+    f"""
 WITH {TICKET_EXPORT_ROWS_CTE}
 SELECT run_id, id, updated_at, page_no, pos FROM kept
-"""
+""",
+    "updated_at",
+)
 
 USER_EXPORT_ROWS_CTE = """
 uruns AS (
@@ -98,8 +103,11 @@ SELECT run_id, id, count(*) AS occurrences FROM taken
 GROUP BY run_id, id HAVING count(*) > 1 OR id IS NULL
 """
 
-TICKET_KEY_COLLISIONS_SQL = f"""
+TICKET_KEY_COLLISIONS_SQL = utc_naive(
+    f"""
 WITH {TICKET_EXPORT_ROWS_CTE}
 SELECT run_id, id, count(*) AS versions, min(updated_at) AS first_updated_at, max(updated_at) AS last_updated_at
 FROM kept GROUP BY run_id, id HAVING count(*) > 1
-"""
+""",
+    "first_updated_at", "last_updated_at",
+)

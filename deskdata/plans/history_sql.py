@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for version history and feed quality, used to test them."""
 
+from deskdata.sql_text import utc_naive
+
 _AS_OF = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
 
 
@@ -18,17 +20,23 @@ h AS (
 )"""
 
 
-TICKET_VERSION_HISTORY_SQL = f"""
+TICKET_VERSION_HISTORY_SQL = utc_naive(
+    f"""
 WITH {_versions('ticket_versions')}
 SELECT id, valid_from, valid_to, valid_to IS NULL AS is_current, status, priority, assignee_id, group_id
 FROM h
-"""
+""",
+    "valid_from", "valid_to",
+)
 
-USER_VERSION_HISTORY_SQL = f"""
+USER_VERSION_HISTORY_SQL = utc_naive(
+    f"""
 WITH {_versions('user_records')}
 SELECT id, valid_from, valid_to, valid_to IS NULL AS is_current, email, name, role, active, last_login_at
 FROM h
-"""
+""",
+    "valid_from", "valid_to", "last_login_at",
+)
 
 STATUS_DURATIONS_SQL = f"""
 WITH {_versions('ticket_versions')}
@@ -38,7 +46,8 @@ SELECT id AS ticket_id, status,
 FROM h GROUP BY id, status
 """
 
-HISTORICAL_BACKLOG_SQL = f"""
+HISTORICAL_BACKLOG_SQL = utc_naive(
+    f"""
 WITH {_versions('ticket_versions')},
 moments AS (
   SELECT DISTINCT m FROM (
@@ -56,7 +65,9 @@ inforce AS (
 SELECT m AS moment, count_if(coalesce(st IN ('new', 'open', 'pending', 'hold'), false)) AS open_tickets
 FROM moments LEFT JOIN inforce USING (m)
 GROUP BY m
-"""
+""",
+    "moment",
+)
 
 LATE_VERSION_REPORT_SQL = """
 SELECT r.run_id, count(*) AS records,

@@ -5,16 +5,23 @@ feed row per id over all runs up to it.
 """
 
 from deskdata.plans.warehouse_sql import FEED_CTE
+from deskdata.sql_text import utc_naive
 
-INCREMENTAL_UPSERT_TICKETS_SQL = f"""
+INCREMENTAL_UPSERT_TICKETS_SQL = utc_naive(
+    f"""
 WITH {FEED_CTE}
 SELECT id, updated_at, status, run_id, page_no, pos FROM stored
-"""
+""",
+    "updated_at",
+)
 
-INCREMENTAL_UPSERT_USERS_SQL = f"""
+INCREMENTAL_UPSERT_USERS_SQL = utc_naive(
+    f"""
 WITH {FEED_CTE}
 SELECT id, updated_at, active, role, run_id, page_no, pos FROM ustored
-"""
+""",
+    "updated_at",
+)
 
 AUDIT_LOG_SQL = f"""
 WITH {FEED_CTE},

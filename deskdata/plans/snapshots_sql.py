@@ -25,6 +25,8 @@ def _field(path: str, dtype: str, width: int | None) -> str:
     kind = f"json_type(doc, '{p}')"
     text = f"json_extract_string(doc, '{p}')"
     value = text if dtype == "string" else f"TRY_CAST({text} AS {_SQL_TYPES[dtype]})"
+    if dtype == "timestamp":
+        value = f"({value}) AT TIME ZONE 'UTC'"
     if width:
         value = f"substring({value}, 1, {width})"
     return f"CASE WHEN {kind} IS NULL OR {kind} IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE {value} END"

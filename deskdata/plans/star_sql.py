@@ -1,10 +1,12 @@
 """Reference SQL (DuckDB dialect) for the star model and related checks, used to test them."""
 
 from deskdata.plans.kpis_sql import CURRENT_TICKETS_CTE, STORED_USERS_CTE
+from deskdata.sql_text import utc_naive
 
 _AS_OF = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
 
-FACT_TICKET_SQL = f"""
+FACT_TICKET_SQL = utc_naive(
+    f"""
 WITH {CURRENT_TICKETS_CTE}
 SELECT c.id AS ticket_id, c.created_at, CAST(c.created_at AT TIME ZONE 'UTC' AS DATE) AS created_date, c.status,
   c.status IN ('solved', 'closed') AS is_resolved,
@@ -17,7 +19,9 @@ SELECT c.id AS ticket_id, c.created_at, CAST(c.created_at AT TIME ZONE 'UTC' AS
   c.metric_set.reopens AS reopens, c.metric_set.replies AS replies,
   CAST(coalesce(len(list_distinct(c.tags)), 0) AS INTEGER) AS tag_count
 FROM cur c
-"""
+""",
+    "created_at", "resolved_at",
+)
 
 DIM_USER_SQL = f"""
 WITH {CURRENT_TICKETS_CTE}, {STORED_USERS_CTE},
@@ -38,10 +42,13 @@ FROM (SELECT min(created_at AT TIME ZONE 'UTC') AS f FROM ticket_versions) s,
                      CAST(CAST({_AS_OF} AT TIME ZONE 'UTC' AS DATE) AS TIMESTAMP), INTERVAL 1 DAY) t(d)
 """
 
-DIM_CHANNEL_SQL = f"""
+DIM_CHANNEL_SQL = utc_naive(
+    f"""
 WITH {CURRENT_TICKETS_CTE}
 SELECT via.channel AS channel, min(created_at) AS first_created_at FROM cur GROUP BY via.channel
-"""
+""",
+    "first_created_at",
+)
 
 DIM_GROUP_SQL = f"""
 WITH {CURRENT_TICKETS_CTE},
@@ -66,7 +73,8 @@ UNION ALL SELECT 'dim_group', count(*) FROM dg
 UNION ALL SELECT 'tag_bridge', count(*) FROM tb
 """
 
-ATTACH_METRIC_SETS_SQL = f"""
+ATTACH_METRIC_SETS_SQL = utc_naive(
+    f"""
 WITH {CURRENT_TICKETS_CTE},
 m AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -80,7 +88,9 @@ m AS (
 )
 SELECT c.id AS ticket_id, m.mu AS metric_updated_at, m.reply_minutes, m.full_resolution_minutes
 FROM cur c LEFT JOIN m ON m.mt = c.id
-"""
+""",
+    "metric_updated_at",
+)
 
 REFERENTIAL_ORPHANS_SQL = f"""
 WITH {CURRENT_TICKETS_CTE}, {STORED_USERS_CTE},

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the warehouse tables, used to test them."""
 
+from deskdata.sql_text import utc_naive
+
 FEED_CTE = """
 runs AS (
   SELECT run_id, bool_or(status NOT IN (200, 429)) AS aborted,
@@ -42,7 +44,8 @@ ustored AS (
 )
 """
 
-TICKETS_TABLE_SQL = f"""
+TICKETS_TABLE_SQL = utc_naive(
+    f"""
 WITH {FEED_CTE}
 SELECT id, substring(url, 1, 255) AS url, substring(external_id, 1, 255) AS external_id,
   created_at, updated_at, generated_timestamp, substring(type, 1, 50) AS type,
@@ -52,9 +55,12 @@ SELECT id, substring(url, 1, 255) AS url, substring(external_id, 1, 255) AS exte
   group_id, forum_topic_id, problem_id, has_incidents, is_public, due_at, custom_status_id, brand_id,
   allow_channelback, allow_attachments, from_messaging_channel
 FROM stored
-"""
+""",
+    "created_at", "updated_at", "due_at",
+)
 
-TICKET_METRICS_TABLE_SQL = f"""
+TICKET_METRICS_TABLE_SQL = utc_naive(
+    f"""
 WITH {FEED_CTE}
 SELECT
   metric_set.agent_wait_time_in_minutes.business AS agent_wait_time_in_minutes_business,
@@ -85,7 +91,9 @@ SELECT
   metric_set.updated_at AS updated_at,
   substring(metric_set.url, 1, 255) AS url
 FROM stored
-"""
+""",
+    "assigned_at", "assignee_updated_at", "initially_assigned_at", "latest_comment_added_at", "requester_updated_at", "solved_at", "status_updated_at", "created_at", "updated_at",
+)
 
 TAGS_TABLE_SQL = f"""
 WITH {FEED_CTE}
@@ -108,13 +116,16 @@ SELECT id AS ticket_id,
 FROM stored
 """
 
-USERS_TABLE_SQL = f"""
+USERS_TABLE_SQL = utc_naive(
+    f"""
 WITH {FEED_CTE}
 SELECT id, substring(email, 1, 255) AS email, substring(name, 1, 255) AS name,
   substring(phone, 1, 50) AS phone, substring(photo.content_url, 1, 255) AS photo_url,
   substring(role, 1, 50) AS role, active, last_login_at
 FROM ustored
-"""
+""",
+    "last_login_at",
+)
 
 FULL_REFRESH_FROM_FEED_SQL = f"""
 WITH {FEED_CTE}

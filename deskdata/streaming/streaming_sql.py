@@ -6,8 +6,9 @@ once, whatever the micro-batch boundaries.
 
 from deskdata.plans.kpis_sql import CURRENT_TICKETS_CTE
 from deskdata.plans.snapshots_sql import SNAPSHOT_TICKET_SHRED_SQL
+from deskdata.sql_text import utc_naive
 
-STREAM_VERSION_DEDUP_SQL = "SELECT DISTINCT id, updated_at FROM ticket_versions"
+STREAM_VERSION_DEDUP_SQL = utc_naive("SELECT DISTINCT id, updated_at FROM ticket_versions", "updated_at")
 
 STREAM_TICKET_VOLUME_WINDOWS_SQL = """
 WITH first AS (
@@ -49,10 +50,13 @@ SELECT group_id, count(*) AS open_tickets FROM cur
 WHERE status IN ('new', 'open', 'pending', 'hold') GROUP BY group_id
 """
 
-CONTINUOUS_REFRESH_STREAM_SQL = f"""
+CONTINUOUS_REFRESH_STREAM_SQL = utc_naive(
+    f"""
 WITH {CURRENT_TICKETS_CTE}
 SELECT id, updated_at, status, run_id, page_no, pos FROM cur
-"""
+""",
+    "updated_at",
+)
 
 INCREMENTAL_FILE_INGEST_SQL = f"""
 WITH shred AS ({SNAPSHOT_TICKET_SHRED_SQL})
