@@ -23,7 +23,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskdata.config import fresh_dir
@@ -128,6 +128,95 @@ def apply_ticket_runs(spark: SparkSession, root: str, target: str) -> str:
     return target
 
 
+def catch_up_ticket_runs(spark: SparkSession, root: str, target: str) -> str:
+    """Apply every not-yet-applied ticket run in one batch, with the same per-run audit rows.
+
+    Used to work off a backlog of runs (a first load, an outage): instead of
+    one round of jobs per run, all pending runs are merged at once. The
+    state is the same as applying them one by one, because a stored row is
+    replaced only by a strictly newer version and ties go to the earlier
+    arrival. The audit rows per run come from the same pass: per ticket, a
+    window over its runs marks where its stored version changes (insert or
+    replace) and by how many tag rows; per-run sums of those changes,
+    accumulated in run order, give the rows after each run.
+    """
+    pages = landed.landed_pages(spark, root)
+    versions = landed.ticket_versions(spark, root)
+    done = _logged_runs(spark, target)
+    runs = ticket_run_bounds(pages).select("run_id", "aborted").orderBy("run_id").collect()
+    pending = [r for r in runs if r["run_id"] not in done]
+    if not pending:
+        return target
+    try:
+        stored = read_current(spark, target, "state")
+    except FileNotFoundError:
+        stored = None
+    pending_ids = spark.createDataFrame([(r["run_id"],) for r in pending if not r["aborted"]], "run_id string")
+    feed = ticket_page_scan(pages, versions).join(F.broadcast(pending_ids), "run_id", "left_semi")
+    per_run = latest_version(feed, keys=("id", "run_id"), order=("page_no", "pos"))
+    size = F.coalesce(F.when(F.col("tags").isNotNull(), F.size("tags")), F.lit(0))
+
+    base_rows = base_tags = 0
+    candidates = per_run.withColumn("_stored", F.lit(False))
+    if stored is not None:
+        stats = stored.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("t")).first()
+        base_rows, base_tags = stats["n"], stats["t"]
+        candidates = stored.withColumn("_stored", F.lit(True)).unionByName(candidates)
+    w = Window.partitionBy("id").orderBy(F.col("_stored").desc(), "run_id", "page_no", "pos")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    marked = (
+        candidates.withColumn("_prev_max", F.max("updated_at").over(before))
+        .withColumn("_changed", F.col("_prev_max").isNull() | (F.col("updated_at") > F.col("_prev_max")))
+        .withColumn("_size", size)
+        .withColumn("_prev_size", F.last(F.when(F.col("_changed"), F.col("_size")), ignorenulls=True).over(before))
+    )
+    changes = (
+        marked.filter(~F.col("_stored") & F.col("_changed"))
+        .groupBy("run_id")
+        .agg(
+            F.count_if(F.col("_prev_max").isNull()).alias("inserted"),
+            F.count_if(F.col("_prev_max").isNotNull()).alias("replaced"),
+            F.sum(F.col("_size") - F.coalesce(F.col("_prev_size"), F.lit(0))).alias("tag_delta"),
+        )
+        .collect()
+    )
+    by_run = {r["run_id"]: r for r in changes}
+    new_state = latest_version(candidates.drop("_stored"), order=("run_id", "page_no", "pos")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        tables = {
+            "state": new_state,
+            "tickets": shred.shred_tickets(new_state),
+            "ticket_metrics": shred.shred_ticket_metrics(new_state),
+            "via": shred.shred_via(new_state),
+            "tags": shred.explode_tags(new_state),
+        }
+        rows, tags = base_rows, base_tags
+        audit_rows = []
+        for r in pending:
+            c = by_run.get(r["run_id"])
+            ins, rep = (c["inserted"], c["replaced"]) if c and not r["aborted"] else (0, 0)
+            rows += ins
+            tags += (c["tag_delta"] or 0) if c and not r["aborted"] else 0
+            outcome = "skipped" if r["aborted"] else "applied"
+            after = {"tickets": rows, "ticket_metrics": rows, "via": rows, "tags": tags}
+            audit_rows += [(r["run_id"], t, outcome, int(ins), int(rep), int(after[t])) for t in TICKET_TABLES]
+        base = write_version(tables, target)
+        publish(spark, target, base, list(tables), {"state": rows, "tickets": rows, "ticket_metrics": rows, "via": rows, "tags": tags})
+        _append_audit(
+            spark,
+            target,
+            spark.createDataFrame(
+                audit_rows,
+                "run_id string, table_name string, outcome string, inserted bigint, replaced bigint, rows_after bigint",
+            ),
+        )
+    finally:
+        new_state.unpersist()
+    return target
+
+
 def apply_user_runs(spark: SparkSession, root: str, target: str) -> str:
     """Apply every not-yet-applied user run under ``target``; returns ``target``."""
     pages = landed.landed_pages(spark, root)

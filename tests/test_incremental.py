@@ -40,3 +40,25 @@ def test_restart_skips_applied_runs(spark, data_dir, tmp_path):
     assert read_current(spark, target, "state").count() == first
     removed = read_current(spark, target, "tags").filter(F.col("ticket_id").isNull()).count()
     assert removed == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_catch_up_equals_run_by_run(spark, data_dir, folder, tmp_path):
+    path = f"{data_dir}/{folder}"
+    target = str(tmp_path / "catch-up")
+    incremental.catch_up_ticket_runs(spark, path, target)
+    state = read_current(spark, target, "state").select("id", "updated_at", "status", "run_id", "page_no", "pos")
+    assert_matches(state, q.INCREMENTAL_UPSERT_TICKETS_SQL, path)
+    audit = spark.read.parquet(f"{target}/_audit").select("run_id", "table_name", "outcome", "rows_after")
+    assert_matches(audit, q.AUDIT_LOG_SQL, path)
+    incremental.catch_up_ticket_runs(spark, path, target)  # nothing pending: no new rows
+    assert spark.read.parquet(f"{target}/_audit").count() == audit.count()
+
+
+def test_catch_up_continues_after_run_by_run(spark, data_dir, tmp_path):
+    path = f"{data_dir}/sf0.01"
+    target = str(tmp_path / "mixed")
+    incremental.apply_ticket_runs(spark, path, target)
+    audit_before = spark.read.parquet(f"{target}/_audit").count()
+    incremental.catch_up_ticket_runs(spark, path, target)
+    assert spark.read.parquet(f"{target}/_audit").count() == audit_before
