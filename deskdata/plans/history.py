@@ -21,10 +21,6 @@ from deskdata.operators.versions import version_history
 from deskdata.sources import landed
 
 
-def ticket_versions_history(spark: SparkSession, root: str) -> DataFrame:
-    return version_history(landed.ticket_versions(spark, root))
-
-
 def ticket_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct ticket version with valid_from, exclusive valid_to and is_current."""
     h = version_history(
@@ -65,9 +61,18 @@ def historical_backlog(spark: SparkSession, root: str, as_of: datetime | str | N
     """
     a = as_of_literal(as_of)
     h = ticket_version_history(spark, root).filter(F.col("status").isin(*OPEN_STATUSES))
-    changes = h.select(F.col("valid_from").alias("t"), F.lit(1).alias("d")).unionByName(
-        h.filter(F.col("valid_to").isNotNull()).select(F.col("valid_to").alias("t"), F.lit(-1).alias("d"))
-    ).filter(F.col("t") <= a)
+    changes = (
+        h.select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("valid_from").alias("t"), F.lit(1).alias("d")),
+                    F.struct(F.col("valid_to").alias("t"), F.lit(-1).alias("d")),
+                )
+            ).alias("c")
+        )
+        .select("c.t", "c.d")
+        .filter(F.col("t").isNotNull() & (F.col("t") <= a))
+    )
     month_start = F.date_trunc("month", F.col("t"))
     moment_of = F.least(F.when(month_start == F.col("t"), F.col("t")).otherwise(F.add_months(month_start, 1).cast("timestamp")), a)
     deltas = changes.groupBy(moment_of.alias("moment")).agg(F.sum("d").alias("delta"))
@@ -130,3 +135,30 @@ def feed_freshness(spark: SparkSession, root: str, late_minutes: float = 1440.0)
     return stats.join(median, "run_id", "left").select(
         "run_id", "records", "median_lag_minutes", "max_lag_minutes", "late_records"
     )
+
+
+def agent_handle_time(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Per agent: tickets held in an open status and the time they were held, from version history.
+
+    A version counts while it is assigned to the agent and its status is
+    new, open, pending or hold, from its ``valid_from`` to the next version
+    (or ``as_of``), in whole seconds.
+    """
+    a = as_of_literal(as_of)
+    h = ticket_version_history(spark, root).filter(
+        F.col("assignee_id").isNotNull() & F.col("status").isin(*OPEN_STATUSES) & (F.col("valid_from") < a)
+    )
+    end = F.least(F.coalesce(F.col("valid_to"), a), a)
+    secs = F.floor(micros_between(F.col("valid_from"), end) / F.lit(1_000_000)).cast("bigint")
+    agg = h.groupBy("assignee_id").agg(
+        F.count_distinct("id").alias("tickets"),
+        F.sum(secs).cast("bigint").alias("handle_seconds"),
+        *[F.sum(F.when(F.col("status") == s, secs).otherwise(F.lit(0))).cast("bigint").alias(f"{s}_seconds") for s in OPEN_STATUSES],
+    )
+    return agg.select(
+        "assignee_id",
+        "tickets",
+        "handle_seconds",
+        *[f"{s}_seconds" for s in OPEN_STATUSES],
+        (F.col("handle_seconds") / F.col("tickets") / F.lit(3600.0)).alias("mean_handle_hours"),
+    )

@@ -87,3 +87,20 @@ SELECT run_id, count(*) AS records, quantile_cont(lag, 0.5) AS median_lag_minute
        max(lag) AS max_lag_minutes, count_if(lag > 1440) AS late_records
 FROM lagged GROUP BY run_id
 """
+
+AGENT_HANDLE_TIME_SQL = f"""
+WITH {_versions('ticket_versions')},
+held AS (
+  SELECT id, assignee_id, status,
+    CAST(floor((epoch_us(least(coalesce(valid_to, {_AS_OF}), {_AS_OF})) - epoch_us(valid_from)) / 1000000.0) AS BIGINT) AS s
+  FROM h
+  WHERE assignee_id IS NOT NULL AND status IN ('new', 'open', 'pending', 'hold') AND valid_from < {_AS_OF}
+)
+SELECT assignee_id, count(DISTINCT id) AS tickets, CAST(sum(s) AS BIGINT) AS handle_seconds,
+  CAST(sum(CASE WHEN status = 'new' THEN s ELSE 0 END) AS BIGINT) AS new_seconds,
+  CAST(sum(CASE WHEN status = 'open' THEN s ELSE 0 END) AS BIGINT) AS open_seconds,
+  CAST(sum(CASE WHEN status = 'pending' THEN s ELSE 0 END) AS BIGINT) AS pending_seconds,
+  CAST(sum(CASE WHEN status = 'hold' THEN s ELSE 0 END) AS BIGINT) AS hold_seconds,
+  sum(s) / count(DISTINCT id) / 3600.0 AS mean_handle_hours
+FROM held GROUP BY assignee_id
+"""

@@ -519,3 +519,30 @@ def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b")).agg(
         F.count(F.lit(1)).alias("tickets")
     )
+
+
+def sla_compliance_by_group(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Reply and resolution SLA outcomes per agent group and month of creation, with rates.
+
+    The view a team lead uses to see which queue misses its targets and since when.
+    """
+    outcomes = sla_outcomes(_base(spark, root), landed.sla_targets(spark, root), as_of_literal(as_of))
+    agg = outcomes.groupBy("group_id", period_start(F.col("created_at"), "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        *[
+            F.count_if(F.col(f"{t}_outcome") == o).alias(f"{t}_{o}")
+            for t in ("reply", "resolution")
+            for o in ("met", "breached")
+        ],
+    )
+    return agg.select(
+        "group_id",
+        "month_start",
+        "tickets",
+        "reply_met",
+        "reply_breached",
+        rate(F.col("reply_met"), F.col("reply_breached")).alias("reply_rate"),
+        "resolution_met",
+        "resolution_breached",
+        rate(F.col("resolution_met"), F.col("resolution_breached")).alias("resolution_rate"),
+    )

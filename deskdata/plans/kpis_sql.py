@@ -319,3 +319,20 @@ SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS tickets
 FROM t2 a JOIN t2 b ON a.ticket_id = b.ticket_id AND a.tag < b.tag
 GROUP BY a.tag, b.tag
 """
+
+SLA_COMPLIANCE_BY_GROUP_SQL = f"""
+WITH {CURRENT_TICKETS_CTE}, {SLA_OUTCOMES_CTE},
+g AS (
+  SELECT group_id, CAST(date_trunc('month', created_at) AS DATE) AS month_start, count(*) AS tickets,
+    count_if(reply_outcome = 'met') AS reply_met, count_if(reply_outcome = 'breached') AS reply_breached,
+    count_if(resolution_outcome = 'met') AS resolution_met,
+    count_if(resolution_outcome = 'breached') AS resolution_breached
+  FROM outcomes GROUP BY ALL
+)
+SELECT group_id, month_start, tickets, reply_met, reply_breached,
+  CASE WHEN reply_met + reply_breached > 0 THEN reply_met / (reply_met + reply_breached) END AS reply_rate,
+  resolution_met, resolution_breached,
+  CASE WHEN resolution_met + resolution_breached > 0
+       THEN resolution_met / (resolution_met + resolution_breached) END AS resolution_rate
+FROM g
+"""

@@ -11,6 +11,7 @@ CASES = [
     (history.historical_backlog, q.HISTORICAL_BACKLOG_SQL),
     (history.late_version_report, q.LATE_VERSION_REPORT_SQL),
     (history.feed_freshness, q.FEED_FRESHNESS_SQL),
+    (history.agent_handle_time, q.AGENT_HANDLE_TIME_SQL),
 ]
 
 

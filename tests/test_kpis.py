@@ -26,6 +26,7 @@ CASES = [
     (kpis.top_organizations, q.TOP_ORGANIZATIONS_SQL),
     (kpis.tag_trend, q.TAG_TREND_SQL),
     (kpis.tag_cooccurrence, q.TAG_COOCCURRENCE_SQL),
+    (kpis.sla_compliance_by_group, q.SLA_COMPLIANCE_BY_GROUP_SQL),
 ]
 
 
