@@ -71,3 +71,8 @@ def shred_all(tickets: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
         "via": shred_via(tickets),
         "users": shred_users(users),
     }
+
+
+def shred_groups(docs: DataFrame) -> DataFrame:
+    """The group dimension ``(id, name)`` from group documents; names kept as they are."""
+    return docs.select(F.col("id").cast("bigint").alias("id"), F.col("name").cast("string").alias("name"))

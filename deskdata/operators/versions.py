@@ -69,3 +69,13 @@ def version_history(
         .withColumn("valid_to", F.lead(version).over(w))
         .withColumn("is_current", F.col("valid_to").isNull())
     )
+
+
+def concat_batches(*batches: DataFrame) -> DataFrame:
+    """Bag union of record batches whose fields may differ (missing fields, nested too, are NULL)."""
+    if not batches:
+        raise ValueError("concat_batches needs at least one batch")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out

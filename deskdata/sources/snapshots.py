@@ -72,3 +72,16 @@ def parse_tickets(docs: DataFrame, on_error: str = "fail", keep=("file_path", "p
 
 def parse_users(docs: DataFrame, on_error: str = "fail", keep=("file_path", "pos")) -> DataFrame:
     return parse_documents(docs, USER_FIELDS_DDL, on_error, keep)
+
+
+def json_array_scan(spark, path: str, schema: str, lines: bool = False) -> DataFrame:
+    """Read snapshot files from storage: one row per array element, with a declared schema.
+
+    A file holding one JSON array is read whole (``multiLine``), which makes
+    it one task; JSON Lines (``lines=True``, as ``write_json_snapshot``
+    produces) splits across tasks.
+    """
+    reader = spark.read.schema(schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+    if not lines:
+        reader = reader.option("multiLine", True)
+    return reader.json(path)
