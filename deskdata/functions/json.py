@@ -37,14 +37,18 @@ def first_char(text: Column) -> Column:
     return F.regexp_extract(text, r"^[ \t\n\r]*([^ \t\n\r])", 1)
 
 
-def json_document_count(text: Column) -> Column:
-    """Elements of a valid JSON array (1 for a valid object); NULL when not valid JSON."""
-    first = first_char(text)
+def is_json_document(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON array or object (white space around allowed)."""
     as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
     as_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", STRICT)
-    valid = first.isin("[", "{") & (F.size(as_array) == 1) & as_field["v"].isNotNull()
-    elements = F.when(first == "[", F.size(F.from_json(text, "array<string>", STRICT))).otherwise(F.lit(1))
-    return F.when(F.coalesce(valid, F.lit(False)), elements.cast("bigint"))
+    valid = first_char(text).isin("[", "{") & (F.size(as_array) == 1) & as_field["v"].isNotNull()
+    return F.coalesce(valid, F.lit(False))
+
+
+def json_document_count(text: Column) -> Column:
+    """Elements of a valid JSON array (1 for a valid object); NULL when not valid JSON."""
+    elements = F.when(first_char(text) == "[", F.size(F.from_json(text, "array<string>", STRICT))).otherwise(F.lit(1))
+    return F.when(is_json_document(text), elements.cast("bigint"))
 
 
 def json_documents(text: Column) -> Column:

@@ -16,12 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskdata.functions.json import json_document_count, json_documents, typed_field
+from deskdata.functions.json import is_json_document, json_document_count, json_documents, typed_field
 from deskdata.schemas import TICKET_FIELDS_DDL, USER_FIELDS_DDL
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give whole-file parsing one task per file when the file table is in fewer splits than cores.
+
+    A small table of large files is often a single split; parsing its files
+    one after another in one task leaves the cluster idle. A table already
+    in at least as many splits as cores is left alone (no shuffle).
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "file_path")
+
+
 def validity_gate(files: DataFrame) -> DataFrame:
     """Per file: whether its text is exactly one JSON array or object, and its documents."""
+    files = spread_files(files)
     n = json_document_count(F.col("content"))
     return files.select(
         "file_path", "entity", n.isNotNull().alias("valid"), n.alias("elements")
@@ -31,7 +45,7 @@ def validity_gate(files: DataFrame) -> DataFrame:
 def snapshot_documents(files: DataFrame, entity: str | None = None) -> DataFrame:
     """One row per document of every valid file: file_path, pos (0-based), doc (JSON text)."""
     f = files if entity is None else files.filter(F.col("entity") == entity)
-    valid = f.filter(json_document_count(F.col("content")).isNotNull())
+    valid = spread_files(f).filter(is_json_document(F.col("content")))
     return valid.select(
         "file_path", "landed_at", F.posexplode(json_documents(F.col("content"))).alias("pos", "doc")
     ).withColumn("pos", F.col("pos").cast("bigint"))
