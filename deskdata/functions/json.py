@@ -127,3 +127,26 @@ def write_json_snapshot(df: DataFrame, path: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
+
+
+def write_json_array_snapshots(
+    df: DataFrame, path: str, partition_col: str = "run_id", max_records: int = 5_000
+) -> None:
+    """Write each ``partition_col`` value's records as JSON array files, keys sorted, nulls kept.
+
+    A value's records are spread over ``ceil(n / max_records)`` buckets by a
+    hash of the record (about ``max_records`` each), and each bucket becomes
+    one file holding one JSON array, so only bounded groups are gathered in a
+    task and a run of any size is written in parallel.
+    """
+    fields = sorted(df.drop(partition_col).schema.fields, key=lambda f: f.name)
+    doc = F.struct(*[sorted_keys(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in fields])
+    options = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT}
+    records = df.select(partition_col, F.to_json(doc, options).alias("j"))
+    sizes = records.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_n"))
+    buckets = F.greatest(F.ceil(F.col("_n") / F.lit(max_records)), F.lit(1))
+    keyed = records.join(sizes, partition_col).withColumn("_b", F.pmod(F.xxhash64("j"), buckets))
+    files = keyed.groupBy(partition_col, "_b").agg(
+        F.concat(F.lit("[\n"), F.array_join(F.collect_list("j"), ",\n"), F.lit("\n]")).alias("value")
+    )
+    files.select(partition_col, "value").write.mode("overwrite").option("maxRecordsPerFile", 1).partitionBy(partition_col).text(path)

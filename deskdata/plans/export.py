@@ -8,9 +8,9 @@ found and the record count. A failed ticket run writes nothing and reports
 ``failed``. Users are not deduplicated; a run stopped by a failed page keeps
 what arrived before it.
 
-Snapshots are JSON Lines partitioned by ``run_id`` (one folder per run),
-written in parallel; ``sources.snapshots`` reads them as well as single
-JSON-array files.
+A run's snapshot is a folder of JSON-array files (each at most a few
+thousand records), written in parallel; ``sources.snapshots.json_array_scan``
+reads a folder or a single file.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskdata.config import DEFAULT_START_TIME, fresh_dir
-from deskdata.functions.json import flattened_paths, with_sorted_keys, write_json_snapshot
+from deskdata.functions.json import flattened_paths, write_json_array_snapshots
 from deskdata.operators.versions import first_arrival
 from deskdata.sources import landed
 from deskdata.sources.pages import page_chain_audit as audit_pages
@@ -74,9 +74,9 @@ def run_export(spark: SparkSession, root: str, target: str, start_time: int = DE
     """
     runs = audit_pages(landed.landed_pages(spark, root)).cache()
     tickets = exported_tickets(spark, root, start_time)
-    write_json_snapshot(with_sorted_keys(tickets.drop("page_no", "pos")), f"{target}/tickets", ["run_id"])
+    write_json_array_snapshots(tickets.drop("page_no", "pos"), f"{target}/tickets")
     users = exported_users(spark, root)
-    write_json_snapshot(with_sorted_keys(users.drop("page_no", "pos")), f"{target}/users", ["run_id"])
+    write_json_array_snapshots(users.drop("page_no", "pos"), f"{target}/users")
     report = _export_report(tickets, runs, "tickets").unionByName(_export_report(users, runs, "users"))
     report.write.mode("overwrite").parquet(f"{target}/report")
     runs.unpersist()

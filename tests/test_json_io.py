@@ -14,15 +14,19 @@ def test_snapshot_round_trip_keeps_records_sorted_keys_and_nulls(spark, data_dir
     path = f"{data_dir}/sf0.01"
     target = str(tmp_path / "export")
     export.run_export(spark, path, target)
-    written = json_array_scan(spark, f"{target}/tickets", TICKET_FIELDS_DDL + ", run_id string", lines=True)
+    written = json_array_scan(spark, f"{target}/tickets", TICKET_FIELDS_DDL + ", run_id string")
     expected = export.exported_tickets(spark, path)
     assert written.count() == expected.count()
     key = ["run_id", "id", "updated_at"]
     diff = written.select(*key, "subject", "tags").exceptAll(expected.select(*key, "subject", "tags"))
     assert diff.count() == 0
-    line = open(next((tmp_path / "export" / "tickets").rglob("*.json"))).readline()
-    keys = list(json.loads(line).keys())
-    assert keys == sorted(keys) and "external_id" in keys  # NULLs are written, keys sorted
+    files = [p for p in (tmp_path / "export" / "tickets").rglob("*.txt")]
+    assert files
+    for f in files:
+        docs = json.loads(f.read_text())  # every file is one JSON array
+        assert isinstance(docs, list) and docs
+        keys = list(docs[0].keys())
+        assert keys == sorted(keys) and "external_id" in keys  # NULLs are written, keys sorted
 
 
 def test_json_array_file_reads_one_row_per_element(spark, tmp_path):
