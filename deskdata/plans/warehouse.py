@@ -163,6 +163,7 @@ def full_refresh(
             "users": shred.shred_users(users),
         }
         require_unique_keys(tables["tickets"], ["id"], "tickets")
+        require_unique_keys(tables["via"], ["ticket_id"], "via")
         require_unique_keys(tables["users"], ["id"], "users")
         base = write_version(tables, target)
         written = {n: spark.read.parquet(f"{base}/{n}") for n in WAREHOUSE_TABLES}
