@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskdata.functions.time import as_of_literal, period_start
@@ -49,11 +49,21 @@ def approx_reply_percentiles(spark: SparkSession, root: str, accuracy: int = 10_
 
 
 def approx_top_tags(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
-    """Tags carried by at least ``support`` of tickets, with their ticket counts."""
-    base = _base(spark, root)
-    n = base.select(F.count(F.lit(1))).scalar()
-    counts = base.select(F.explode(distinct_tags()).alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("approx_tickets"))
-    return counts.filter(F.col("approx_tickets") >= F.lit(support) * n)
+    """Tags carried by at least ``support`` of tickets, with their ticket counts, in one pass.
+
+    Each ticket contributes one NULL marker row besides its distinct tags, so
+    the same aggregate counts tickets (the NULL group) and tags together.
+    """
+    marked = _base(spark, root).select(
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), distinct_tags())).alias("tag")
+    )
+    counts = marked.groupBy("tag").agg(F.count(F.lit(1)).alias("approx_tickets"))
+    n = F.max(F.when(F.col("tag").isNull(), F.col("approx_tickets"))).over(Window.partitionBy())
+    return (
+        counts.withColumn("_n", n)
+        .filter(F.col("tag").isNotNull() & (F.col("approx_tickets") >= F.lit(support) * F.col("_n")))
+        .select("tag", "approx_tickets")
+    )
 
 
 def sample_tickets(versions: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
