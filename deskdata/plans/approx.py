@@ -55,7 +55,9 @@ def approx_top_tags(spark: SparkSession, root: str, support: float = 0.01) -> Da
     the same aggregate counts tickets (the NULL group) and tags together.
     """
     marked = _base(spark, root).select(
-        F.explode(F.concat(F.array(F.lit(None).cast("string")), distinct_tags())).alias("tag")
+        F.explode(
+            F.concat(F.array(F.lit(None).cast("string")), F.coalesce(distinct_tags(), F.array().cast("array<string>")))
+        ).alias("tag")
     )
     counts = marked.groupBy("tag").agg(F.count(F.lit(1)).alias("approx_tickets"))
     n = F.max(F.when(F.col("tag").isNull(), F.col("approx_tickets"))).over(Window.partitionBy())

@@ -73,3 +73,19 @@ def test_sample_is_near_exact(spark, data_dir):
     got = {r.priority: r.estimated_rate for r in approx.sampled_sla_estimate(spark, path, fraction=0.5).collect()}
     for k, v in got.items():
         assert abs(v - exact[k]) <= 0.1
+
+
+def test_top_tags_counts_tickets_without_tags(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from landing import ticket, write_landing
+
+    t0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    # Made-up tickets: 1 of 3 carries "a" (a third), two have no tag list at all.
+    root = write_landing(
+        spark,
+        str(tmp_path / "l"),
+        {"ticket_versions": [ticket("r", 0, 0, 1, t0, tags=["a"]), ticket("r", 0, 1, 2, t0), ticket("r", 0, 2, 3, t0)]},
+    )
+    assert {r.tag: r.approx_tickets for r in approx.approx_top_tags(spark, root, support=0.34).collect()} == {}
+    assert {r.tag: r.approx_tickets for r in approx.approx_top_tags(spark, root, support=0.33).collect()} == {"a": 1}
