@@ -36,18 +36,22 @@ from deskdata.sources.pages import ticket_page_scan, user_page_scan
 
 
 def feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket records of non-aborted runs on pages up to each run's first terminal page."""
     return ticket_page_scan(landed.landed_pages(spark, root), landed.ticket_versions(spark, root))
 
 
 def user_rows(spark: SparkSession, root: str) -> DataFrame:
+    """User records of each run's pages before its first failed response, through has_more false."""
     return user_page_scan(landed.landed_pages(spark, root), landed.user_records(spark, root), require_first_ok=False)
 
 
 def stored_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """The stored ticket per id: newest feed row, earliest arrival on ties."""
     return latest_version(feed_rows(spark, root))
 
 
 def stored_users(spark: SparkSession, root: str) -> DataFrame:
+    """The stored user per id: newest user row, earliest arrival on ties."""
     return latest_version(user_rows(spark, root))
 
 
