@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskdata.functions.time import as_of_literal, micros_between
@@ -51,58 +51,84 @@ def status_durations(spark: SparkSession, root: str, as_of: datetime | str | Non
     )
 
 
-def historical_backlog(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
-    """Open tickets at each month start after the first update, and at ``as_of``, as they stood then.
+def _report_moments(first: Column, a: Column) -> Column:
+    """Month starts after ``first`` up to ``a``, plus ``a`` itself, as an array of timestamps."""
+    start = F.add_months(F.date_trunc("month", first), 1).cast("timestamp")
+    last = F.date_trunc("month", a)
+    months = F.when(start <= last, F.sequence(start, last, F.expr("INTERVAL 1 MONTH"))).otherwise(
+        F.array().cast("array<timestamp>")
+    )
+    return F.array_union(months, F.array(a))
 
-    An open-status version adds +1 from its ``valid_from`` and -1 from its
-    ``valid_to``. Each change is assigned to the first reporting moment at or
-    after it; per-moment sums accumulate in time order, so ticket rows are
-    aggregated once and only the moments reach the window.
-    """
-    a = as_of_literal(as_of)
+
+def _open_changes(spark: SparkSession, root: str, a: Column, keys=()) -> DataFrame:
+    """+1 when an open-status version starts and -1 when it ends, up to ``a``, per reporting moment."""
     h = ticket_version_history(spark, root).filter(F.col("status").isin(*OPEN_STATUSES))
     changes = (
         h.select(
+            *keys,
             F.explode(
                 F.array(
                     F.struct(F.col("valid_from").alias("t"), F.lit(1).alias("d")),
                     F.struct(F.col("valid_to").alias("t"), F.lit(-1).alias("d")),
                 )
-            ).alias("c")
+            ).alias("c"),
         )
-        .select("c.t", "c.d")
+        .select(*keys, "c.t", "c.d")
         .filter(F.col("t").isNotNull() & (F.col("t") <= a))
     )
     month_start = F.date_trunc("month", F.col("t"))
-    moment_of = F.least(F.when(month_start == F.col("t"), F.col("t")).otherwise(F.add_months(month_start, 1).cast("timestamp")), a)
-    deltas = changes.groupBy(moment_of.alias("moment")).agg(F.sum("d").alias("delta"))
+    moment_of = F.least(
+        F.when(month_start == F.col("t"), F.col("t")).otherwise(F.add_months(month_start, 1).cast("timestamp")), a
+    )
+    return changes.groupBy(*keys, moment_of.alias("moment")).agg(F.sum("d").alias("delta"))
 
-    first = landed.ticket_versions(spark, root).agg(F.min("updated_at").alias("first"))
-    spine = first.filter(F.col("first").isNotNull()).select(
-        F.explode(
-            F.array_union(
-                F.filter(
-                    F.sequence(
-                        F.add_months(F.date_trunc("month", F.col("first")), 1).cast("timestamp"),
-                        F.greatest(F.add_months(F.date_trunc("month", F.col("first")), 1).cast("timestamp"), F.date_trunc("month", a)),
-                        F.expr("INTERVAL 1 MONTH"),
-                    ),
-                    lambda m: m <= a,
-                ),
-                F.array(a),
-            )
-        ).alias("moment")
-    ).withColumn("spine", F.lit(True))
-    keyed = spine.unionByName(deltas.select("moment", F.lit(False).alias("spine")), allowMissingColumns=False)
-    keyed = keyed.groupBy("moment").agg(F.max("spine").alias("spine")).join(deltas, "moment", "left")
-    running = Window.orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
+
+def _accumulate(spine: DataFrame, deltas: DataFrame, keys=()) -> DataFrame:
+    keyed = spine.withColumn("spine", F.lit(True)).unionByName(
+        deltas.select(*keys, "moment", F.lit(False).alias("spine"))
+    )
+    keyed = keyed.groupBy(*keys, "moment").agg(F.max("spine").alias("spine"))
+    on = [keyed[k].eqNullSafe(deltas[k]) for k in keys] + [keyed["moment"] == deltas["moment"]]
+    joined = keyed.join(deltas, on, "left").select(*[keyed[k] for k in keys], keyed["moment"], "spine", "delta")
+    running = Window.partitionBy(*keys).orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        keyed.withColumn("open_tickets", F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint"))
+        joined.withColumn("open_tickets", F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint"))
         .filter("spine")
-        .select("moment", "open_tickets")
+        .select(*keys, "moment", "open_tickets")
     )
 
 
+def historical_backlog(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Open tickets at each month start after the first update, and at ``as_of``, as they stood then.
+
+    An open-status version adds +1 from its ``valid_from`` and -1 from its
+    ``valid_to``. Each change is assigned to the first reporting moment at or
+    after it; per-moment sums accumulate in time order, so ticket rows are
+    aggregated once and only the moments reach the window.
+    """
+    a = as_of_literal(as_of)
+    deltas = _open_changes(spark, root, a)
+    first = landed.ticket_versions(spark, root).agg(F.min("updated_at").alias("first"))
+    spine = first.filter(F.col("first").isNotNull()).select(F.explode(_report_moments(F.col("first"), a)).alias("moment"))
+    return _accumulate(spine, deltas)
+
+
+def backlog_by_group_history(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Open tickets per group at each month start after the first update, and at ``as_of``, from history.
+
+    A ticket counts in the group of its version in force at the moment, so
+    queue growth and moves between groups show as they happened. Every group
+    with an open version gets the full series of moments (zero where empty).
+    """
+    a = as_of_literal(as_of)
+    deltas = _open_changes(spark, root, a, keys=("group_id",))
+    first = landed.ticket_versions(spark, root).select(F.min("updated_at")).scalar()
+    groups = deltas.select("group_id").distinct()
+    spine = groups.select("group_id", F.explode(_report_moments(first, a)).alias("moment"))
+    return _accumulate(spine, deltas, keys=("group_id",))
+
+
 def late_version_report(spark: SparkSession, root: str) -> DataFrame:
     """Per run: records, and those older than a version of the same ticket from an earlier run."""
     v = landed.ticket_versions(spark, root).select("run_id", "id", "updated_at")

@@ -58,7 +58,7 @@ moments AS (
   ) x
 ),
 inforce AS (
-  SELECT m, id, arg_max(status, updated_at) AS st
+  SELECT m, id, arg_max_null(status, updated_at) AS st
   FROM moments JOIN v ON v.updated_at <= m
   GROUP BY m, id
 )
@@ -104,3 +104,32 @@ SELECT assignee_id, count(DISTINCT id) AS tickets, CAST(sum(s) AS BIGINT) AS han
   sum(s) / count(DISTINCT id) / 3600.0 AS mean_handle_hours
 FROM held GROUP BY assignee_id
 """
+
+BACKLOG_BY_GROUP_HISTORY_SQL = utc_naive(
+    f"""
+WITH {_versions('ticket_versions')},
+moments AS (
+  SELECT DISTINCT m FROM (
+    SELECT g AS m
+    FROM (SELECT min(updated_at) AS f FROM ticket_versions) s,
+         generate_series(date_trunc('month', s.f) + INTERVAL 1 MONTH, {_AS_OF}, INTERVAL 1 MONTH) t(g)
+    UNION ALL SELECT {_AS_OF}
+  ) x
+),
+groups AS (
+  SELECT DISTINCT group_id FROM v
+  WHERE status IN ('new', 'open', 'pending', 'hold') AND updated_at <= {_AS_OF}
+),
+inforce AS (
+  SELECT m, id, arg_max_null(status, updated_at) AS st, arg_max_null(group_id, updated_at) AS g
+  FROM moments JOIN v ON v.updated_at <= m
+  GROUP BY m, id
+)
+SELECT groups.group_id, moments.m AS moment,
+  (SELECT count(*) FROM inforce i
+   WHERE i.m = moments.m AND i.g IS NOT DISTINCT FROM groups.group_id
+     AND i.st IN ('new', 'open', 'pending', 'hold')) AS open_tickets
+FROM groups, moments
+""",
+    "moment",
+)

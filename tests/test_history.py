@@ -12,6 +12,7 @@ CASES = [
     (history.late_version_report, q.LATE_VERSION_REPORT_SQL),
     (history.feed_freshness, q.FEED_FRESHNESS_SQL),
     (history.agent_handle_time, q.AGENT_HANDLE_TIME_SQL),
+    (history.backlog_by_group_history, q.BACKLOG_BY_GROUP_HISTORY_SQL),
 ]
 
 
