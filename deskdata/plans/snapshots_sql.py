@@ -56,3 +56,23 @@ SNAPSHOT_USER_SHRED_SQL = (
     + ",\n  ".join(f"{_field(c.path, c.type, c.width)} AS {c.name}" for c in USER_COLUMNS)
     + "\nFROM docs"
 )
+
+LOAD_SNAPSHOT_FILES_SQL = """
+WITH newest AS (
+  SELECT entity, arg_max(content, (landed_at, file_path)) AS content
+  FROM snapshot_files GROUP BY entity
+),
+t AS (SELECT unnest(CAST(json_extract(content, '$[*]') AS JSON[])) AS doc FROM newest WHERE entity = 'tickets'),
+u AS (SELECT unnest(CAST(json_extract(content, '$[*]') AS JSON[])) AS doc FROM newest WHERE entity = 'users'),
+n AS (
+  SELECT (SELECT count(*) FROM t) AS tickets,
+         (SELECT coalesce(sum(CASE WHEN json_type(doc, '$.tags') = 'ARRAY' THEN json_array_length(doc, '$.tags') END), 0)
+          FROM t) AS tags,
+         (SELECT count(*) FROM u) AS users
+)
+SELECT 'tickets' AS table_name, CAST(tickets AS BIGINT) AS rows FROM n
+UNION ALL SELECT 'ticket_metrics', tickets FROM n
+UNION ALL SELECT 'tags', tags FROM n
+UNION ALL SELECT 'via', tickets FROM n
+UNION ALL SELECT 'users', users FROM n
+"""

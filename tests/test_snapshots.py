@@ -11,6 +11,7 @@ CASES = [
     (snapshots.snapshot_validity_gate, q.SNAPSHOT_VALIDITY_GATE_SQL),
     (snapshots.snapshot_ticket_shred, q.SNAPSHOT_TICKET_SHRED_SQL),
     (snapshots.snapshot_user_shred, q.SNAPSHOT_USER_SHRED_SQL),
+    (snapshots.load_snapshot_files, q.LOAD_SNAPSHOT_FILES_SQL),
 ]
 
 
