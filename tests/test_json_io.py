@@ -46,3 +46,14 @@ def test_flatten_nested_and_concat_batches(spark):
     both = concat_batches(a, b).orderBy("id").collect()
     assert both[1].via is None and len(both) == 2
     assert with_sorted_keys(a.select(F.struct("via.source", "via.channel").alias("z"), "id")).columns == ["id", "z"]
+
+
+def test_json_lines_writer_round_trip(spark, tmp_path):
+    # Made-up records with a NULL field and a nested struct.
+    df = spark.createDataFrame([(1, None, (2, "x")), (2, "b", None)], "id long, b string, s struct<z: int, a: string>")
+    out = str(tmp_path / "lines")
+    write_json_snapshot(with_sorted_keys(df), out)
+    back = json_array_scan(spark, out, "b string, id long, s struct<a: string, z: int>", lines=True)
+    assert sorted((r.id, r.b, r.s.a if r.s else None) for r in back.collect()) == [(1, None, "x"), (2, "b", None)]
+    first = json.loads(next(p for p in (tmp_path / "lines").glob("*.json") if p.stat().st_size).read_text().splitlines()[0])
+    assert list(first) == sorted(first) and "b" in first
