@@ -59,8 +59,11 @@ def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 def dedup_versions(stream: DataFrame, delay: str | None = None) -> DataFrame:
     """Drop records whose ``(id, updated_at)`` was already delivered, across the whole stream.
 
-    With ``delay`` the state is bounded by a watermark on ``updated_at`` and
-    records older than it are dropped; without it nothing is dropped.
+    With ``delay`` a watermark on ``updated_at`` bounds the state: a key is
+    remembered for ``delay`` past the newest version seen, so a repeat
+    arriving later than that may pass again. Spark does not drop records
+    older than the watermark here, so nothing is lost either way. Without
+    ``delay`` every key is remembered and nothing is dropped for lateness.
     """
     keys = ["id", "updated_at"]
     if delay:

@@ -72,3 +72,26 @@ def test_restart_adds_nothing(spark, data_dir, tmp_path):
     a = jobs.continuous_refresh_stream(spark, path, work=refresh_work).count()
     b = jobs.continuous_refresh_stream(spark, path, work=refresh_work).count()
     assert a == b
+
+
+def test_dedup_across_batches_and_watermark_delay(spark, tmp_path):
+    from datetime import datetime, timedelta, timezone
+
+    from landing import ticket, write_landing
+
+    t0 = datetime(2024, 6, 1, tzinfo=timezone.utc)
+    root = str(tmp_path / "l")
+    # Made-up batches: the second repeats a key and adds a version far older than the watermark allows.
+    write_landing(spark, root + "/b1", {"ticket_versions": [ticket("r1", 0, 0, 1, t0), ticket("r1", 0, 1, 2, t0 + timedelta(days=10))]})
+    write_landing(spark, root + "/b2", {"ticket_versions": [ticket("r2", 0, 0, 1, t0), ticket("r2", 0, 1, 3, t0 - timedelta(days=30))]})
+    folder = tmp_path / "l" / "ticket_versions.parquet"
+    folder.mkdir(parents=True)
+    for i, b in enumerate(("b1", "b2")):
+        for f in (tmp_path / "l" / b / "ticket_versions.parquet").glob("*.parquet"):
+            target = folder / f"part-{i}.parquet"
+            target.write_bytes(f.read_bytes())
+            os.utime(target, (1_000_000 + i, 1_000_000 + i))
+    keep_all = {(r.id, r.updated_at) for r in jobs.stream_version_dedup(spark, root, max_files_per_trigger=1).collect()}
+    assert len(keep_all) == 3  # the repeat is dropped, the old version kept
+    bounded = [(r.id, r.updated_at) for r in jobs.stream_version_dedup(spark, root, delay="1 day", max_files_per_trigger=1).collect()]
+    assert set(bounded) == keep_all  # bounded state loses no version; an old repeat may pass again
