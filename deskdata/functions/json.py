@@ -118,10 +118,9 @@ def flatten_nested(df: DataFrame, sep: str = ".") -> DataFrame:
 
 
 def write_json_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write records as JSON with keys sorted and explicit nulls, replacing ``path``."""
+    """Write records as JSON Lines with keys sorted and explicit nulls to a new ``path``."""
     writer = (
-        df.write.mode("overwrite")
-        .option("ignoreNullFields", "false")
+        df.write.option("ignoreNullFields", "false")
         .option("timestampFormat", TIME_FORMAT)
     )
     if partition_by:
@@ -149,4 +148,4 @@ def write_json_array_snapshots(
     files = keyed.groupBy(partition_col, "_b").agg(
         F.concat(F.lit("[\n"), F.array_join(F.collect_list("j"), ",\n"), F.lit("\n]")).alias("value")
     )
-    files.select(partition_col, "value").write.mode("overwrite").option("maxRecordsPerFile", 1).partitionBy(partition_col).text(path)
+    files.select(partition_col, "value").write.option("maxRecordsPerFile", 1).partitionBy(partition_col).text(path)

@@ -78,7 +78,7 @@ def run_export(spark: SparkSession, root: str, target: str, start_time: int = DE
     users = exported_users(spark, root)
     write_json_array_snapshots(users.drop("page_no", "pos"), f"{target}/users")
     report = _export_report(tickets, runs, "tickets").unionByName(_export_report(users, runs, "users"))
-    report.write.mode("overwrite").parquet(f"{target}/report")
+    report.write.parquet(f"{target}/report")
     runs.unpersist()
     return target
 

@@ -6,9 +6,9 @@ with ``min_by`` over a total order (arrival, or newest version then
 arrival), so the state after any sequence of micro-batches equals the same
 reduction over all records: batch boundaries cannot change the result.
 
-Sinks are written with ``foreachBatch`` into one folder per batch id,
-replacing that folder on a replay, so a restart from the checkpoint never
-adds a row twice. Results are read back by re-applying the same reduction
+Sinks are written with ``foreachBatch`` into one folder per batch id; a
+replayed batch finds its folder already written and leaves it, so a restart
+from the checkpoint never adds a row twice. Results are read back by re-applying the same reduction
 over everything the sink holds.
 
 Without a watermark no record is ever dropped as late, which the ticket
@@ -36,10 +36,10 @@ def newest_first_key() -> Column:
 
 
 def write_batches(stream: DataFrame, sink: str, checkpoint: str, mode: str = "update", trigger: dict | None = None) -> StreamingQuery:
-    """Start ``stream``, writing each micro-batch to ``sink/batch=<id>`` (replaced on replay)."""
+    """Start ``stream``, writing each micro-batch to ``sink/batch=<id>`` (kept as first written on replay)."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        batch.write.mode("ignore").parquet(f"{sink}/batch={batch_id}")
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(emit)
     writer = writer.trigger(**(trigger or {"availableNow": True}))

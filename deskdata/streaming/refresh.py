@@ -4,7 +4,7 @@ snapshot-file ingest.
 Both use ``foreachBatch`` with a checkpoint. A micro-batch is applied at
 most once: its id is recorded in the audit (refresh) or in the per-batch
 output folder (ingest) in the same step that publishes its result, and a
-replayed batch id is skipped or overwrites its own output.
+replayed batch id is skipped or keeps the output its first attempt committed.
 """
 
 from __future__ import annotations
@@ -115,11 +115,11 @@ def ingest_file_batch(spark: SparkSession, files: DataFrame, batch_id: int, targ
         bad = tickets.filter(F.col("_n").isNull()).select(
             "file_path", "landed_at", quarantine_reason(F.col("content")).alias("reason"), F.lit(batch_id).alias("batch_id")
         )
-        bad.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
+        bad.write.mode("ignore").parquet(f"{target}/quarantine/batch={batch_id}")
         docs = snapshot_documents(tickets.filter(F.col("_n").isNotNull()).drop("_n"))
         rows = parse_tickets(docs, on_error="null").select("file_path", "pos", "id", "updated_at")
-        rows.write.mode("overwrite").parquet(f"{target}/landing/batch={batch_id}")
-        tickets.select("file_path", F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(
+        rows.write.mode("ignore").parquet(f"{target}/landing/batch={batch_id}")
+        tickets.select("file_path", F.lit(batch_id).alias("batch_id")).write.mode("ignore").parquet(
             f"{target}/ingested/batch={batch_id}"
         )
     finally:
