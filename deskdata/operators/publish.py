@@ -96,3 +96,18 @@ def require_unique_keys(df: DataFrame, keys, what: str) -> None:
     bad = key_violations(df, keys).limit(5).collect()
     if bad:
         raise CheckFailed(f"{what}: NULL or repeated keys {[tuple(r) for r in bad]}")
+
+
+def require_unique_keys_all(tables: dict) -> None:
+    """Check several single-column keys in one job: ``{name: (df, key_column)}``."""
+    parts = [df.select(F.lit(name).alias("_t"), F.col(key).cast("string").alias("_k")) for name, (df, key) in tables.items()]
+    bad = (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("_t", "_k")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .filter((F.col("occurrences") > 1) | F.col("_k").isNull())
+        .limit(5)
+        .collect()
+    )
+    if bad:
+        raise CheckFailed(f"NULL or repeated keys: {[tuple(r) for r in bad]}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskdata.config import fresh_dir, shared_root
 from deskdata.operators import shred
-from deskdata.operators.publish import CheckFailed, publish, require_unique_keys, write_version
+from deskdata.operators.publish import CheckFailed, publish, require_unique_keys_all, write_version
 from deskdata.operators.versions import latest_version
 from deskdata.schemas import WAREHOUSE_TABLES
 from deskdata.sources import landed
@@ -121,8 +121,7 @@ def load_snapshots(
         tickets = tickets.persist(StorageLevel.MEMORY_AND_DISK)
         held.append(tickets)
         tables = shred.shred_all(tickets, users)
-        require_unique_keys(tables["tickets"], ["id"], "tickets")
-        require_unique_keys(tables["users"], ["id"], "users")
+        require_unique_keys_all({"tickets": (tables["tickets"], "id"), "users": (tables["users"], "id")})
         base = write_version(tables, target)
         return publish(spark, target, base, WAREHOUSE_TABLES)
     finally:

@@ -26,7 +26,7 @@ from deskdata.operators.publish import (
     CheckFailed,
     publish,
     read_current,
-    require_unique_keys,
+    require_unique_keys_all,
     write_version,
 )
 from deskdata.operators.versions import latest_version
@@ -99,9 +99,19 @@ def reconcile(
     ``change`` is the difference to ``previous`` (an earlier result). Each
     figure is one aggregate or anti-join; only the numbers reach the driver.
     """
-    distinct_tickets = source_tickets.select(F.count_distinct("id")).first()[0]
-    tag_entries = stored.select(F.coalesce(F.sum(F.when(F.col("tags").isNotNull(), F.size("tags"))), F.lit(0))).first()[0]
-    distinct_users = source_users.select(F.count_distinct("id")).first()[0]
+    size = F.when(F.col("tags").isNotNull(), F.size("tags"))
+    expect = (
+        source_tickets.select(F.lit("tickets").alias("k"), F.col("id"), F.lit(None).cast("int").alias("s"))
+        .unionByName(source_users.select(F.lit("users").alias("k"), F.col("id"), F.lit(None).cast("int").alias("s")))
+        .unionByName(stored.select(F.lit("tags").alias("k"), F.lit(None).cast("bigint").alias("id"), size.alias("s")))
+        .groupBy("k")
+        .agg(F.count_distinct("id").alias("ids"), F.coalesce(F.sum("s"), F.lit(0)).alias("sizes"))
+        .collect()
+    )
+    got = {r["k"]: r for r in expect}
+    distinct_tickets = got["tickets"]["ids"] if "tickets" in got else 0
+    distinct_users = got["users"]["ids"] if "users" in got else 0
+    tag_entries = got["tags"]["sizes"] if "tags" in got else 0
     ticket_ids = tables["tickets"].select(F.col("id").alias("_tid"))
 
     def orphan_rows(name: str) -> DataFrame:
@@ -166,9 +176,7 @@ def full_refresh(
             "via": shred.shred_via(stored),
             "users": shred.shred_users(users),
         }
-        require_unique_keys(tables["tickets"], ["id"], "tickets")
-        require_unique_keys(tables["via"], ["ticket_id"], "via")
-        require_unique_keys(tables["users"], ["id"], "users")
+        require_unique_keys_all({"tickets": (tables["tickets"], "id"), "via": (tables["via"], "ticket_id"), "users": (tables["users"], "id")})
         base = write_version(tables, target)
         written = {n: spark.read.parquet(f"{base}/{n}") for n in WAREHOUSE_TABLES}
         checks = reconcile(spark, source, users_src, stored, written, previous)
