@@ -6,17 +6,16 @@ latest ``updated_at`` (earliest ``run_id, page_no, pos`` on ties); the
 stored user per id likewise over the user runs' pages before their first
 failed response and through their first page with ``has_more`` false.
 
-``full_refresh`` deduplicates once, persists that result, projects the five
-tables from it, checks keys, writes all five as a new version, reconciles
-counts against the source, and publishes the version only when every check
-passes. Any failure leaves the previously published tables current.
+``full_refresh`` deduplicates once and writes that result as the version's
+``state`` table, projects the five tables from it, checks keys, writes all
+five into the same new version, reconciles counts against the source, and
+publishes the version only when every check passes. Any failure leaves the previously published tables current.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from deskdata.config import fresh_dir
 from deskdata.operators import shred
 from deskdata.operators.publish import (
     CheckFailed,
+    new_version,
     publish,
     read_current,
     require_unique_keys_all,
@@ -163,33 +163,38 @@ def full_refresh(
     target: str,
     previous: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Rebuild, check and publish the five tables; return (rows per table, checks)."""
+    """Rebuild, check and publish the five tables; return (rows per table, checks).
+
+    The deduplicated feed is written once as ``state`` inside the new version
+    and the five tables are projected from that written table: the lineage
+    is cut there, so a lost executor never repeats the deduplication shuffle,
+    and each projection reads only its own columns.
+    """
     source = feed_rows(spark, root)
     users_src = user_rows(spark, root)
-    stored = latest_version(source).persist(StorageLevel.MEMORY_AND_DISK)
+    version = new_version()
+    base = write_version({"state": latest_version(source)}, target, version)
+    stored = spark.read.parquet(f"{base}/state")
     users = latest_version(users_src)
-    try:
-        tables = {
-            "tickets": shred.shred_tickets(stored),
-            "ticket_metrics": shred.shred_ticket_metrics(stored),
-            "tags": shred.explode_tags(stored),
-            "via": shred.shred_via(stored),
-            "users": shred.shred_users(users),
-        }
-        require_unique_keys_all({"tickets": (tables["tickets"], "id"), "via": (tables["via"], "ticket_id"), "users": (tables["users"], "id")})
-        base = write_version(tables, target)
-        written = {n: spark.read.parquet(f"{base}/{n}") for n in WAREHOUSE_TABLES}
-        checks = reconcile(spark, source, users_src, stored, written, previous)
-        results = checks.collect()
-        checks.write.mode("append").parquet(f"{target}/_audit_checks")
-        failed = [r["check"] for r in results if not r["ok"]]
-        if failed:
-            raise CheckFailed(f"reconciliation failed: {failed}")
-        actual = {r["check"].removesuffix("_rows"): r["actual"] for r in results if r["check"].endswith("_rows")}
-        counts = publish(spark, target, base, WAREHOUSE_TABLES, actual)
-        return counts, checks
-    finally:
-        stored.unpersist()
+    tables = {
+        "tickets": shred.shred_tickets(stored),
+        "ticket_metrics": shred.shred_ticket_metrics(stored),
+        "tags": shred.explode_tags(stored),
+        "via": shred.shred_via(stored),
+        "users": shred.shred_users(users),
+    }
+    require_unique_keys_all({"tickets": (tables["tickets"], "id"), "via": (tables["via"], "ticket_id"), "users": (tables["users"], "id")})
+    write_version(tables, target, version)
+    written = {n: spark.read.parquet(f"{base}/{n}") for n in WAREHOUSE_TABLES}
+    checks = reconcile(spark, source, users_src, stored, written, previous)
+    results = checks.collect()
+    checks.write.mode("append").parquet(f"{target}/_audit_checks")
+    failed = [r["check"] for r in results if not r["ok"]]
+    if failed:
+        raise CheckFailed(f"reconciliation failed: {failed}")
+    actual = {r["check"].removesuffix("_rows"): r["actual"] for r in results if r["check"].endswith("_rows")}
+    counts = publish(spark, target, base, WAREHOUSE_TABLES, actual)
+    return counts, checks
 
 
 def full_refresh_from_feed(spark: SparkSession, root: str) -> DataFrame:
