@@ -9,7 +9,8 @@ failed response and through their first page with ``has_more`` false.
 ``full_refresh`` deduplicates once and writes that result as the version's
 ``state`` table, projects the five tables from it, checks keys, writes all
 five into the same new version, reconciles counts against the source, and
-publishes the version only when every check passes. Any failure leaves the previously published tables current.
+publishes the version only when every check passes. Any failure leaves
+the previously published tables current.
 """
 
 from __future__ import annotations
