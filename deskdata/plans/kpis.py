@@ -546,3 +546,24 @@ def sla_compliance_by_group(spark: SparkSession, root: str, as_of: datetime | st
         "resolution_breached",
         rate(F.col("resolution_met"), F.col("resolution_breached")).alias("resolution_rate"),
     )
+
+
+def first_reply_by_hour(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Reply SLA outcomes by ISO weekday (1 = Monday) and UTC hour of creation, for staffing.
+
+    Shows the hours whose tickets wait longest for a first reply. Only
+    weekday/hour cells with tickets appear.
+    """
+    outcomes = sla_outcomes(_base(spark, root), landed.sla_targets(spark, root), as_of_literal(as_of))
+    agg = outcomes.groupBy(
+        (F.weekday("created_at") + 1).cast("int").alias("day_of_week"), F.hour("created_at").cast("int").alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(F.col("reply_outcome") == "met").alias("reply_met"),
+        F.count_if(F.col("reply_outcome") == "breached").alias("reply_breached"),
+        F.avg("reply_minutes").alias("mean_reply_minutes"),
+    )
+    return agg.select(
+        "day_of_week", "hour", "tickets", "reply_met", "reply_breached",
+        rate(F.col("reply_met"), F.col("reply_breached")).alias("reply_rate"), "mean_reply_minutes",
+    )

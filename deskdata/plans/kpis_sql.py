@@ -336,3 +336,17 @@ SELECT group_id, month_start, tickets, reply_met, reply_breached,
        THEN resolution_met / (resolution_met + resolution_breached) END AS resolution_rate
 FROM g
 """
+
+FIRST_REPLY_BY_HOUR_SQL = f"""
+WITH {CURRENT_TICKETS_CTE}, {SLA_OUTCOMES_CTE},
+g AS (
+  SELECT CAST(isodow(created_at) AS INTEGER) AS day_of_week, CAST(hour(created_at) AS INTEGER) AS hour,
+    count(*) AS tickets, count_if(reply_outcome = 'met') AS reply_met,
+    count_if(reply_outcome = 'breached') AS reply_breached, avg(reply_minutes) AS mean_reply_minutes
+  FROM outcomes GROUP BY ALL
+)
+SELECT day_of_week, hour, tickets, reply_met, reply_breached,
+  CASE WHEN reply_met + reply_breached > 0 THEN reply_met / (reply_met + reply_breached) END AS reply_rate,
+  mean_reply_minutes
+FROM g
+"""

@@ -27,6 +27,7 @@ CASES = [
     (kpis.tag_trend, q.TAG_TREND_SQL),
     (kpis.tag_cooccurrence, q.TAG_COOCCURRENCE_SQL),
     (kpis.sla_compliance_by_group, q.SLA_COMPLIANCE_BY_GROUP_SQL),
+    (kpis.first_reply_by_hour, q.FIRST_REPLY_BY_HOUR_SQL),
 ]
 
 
