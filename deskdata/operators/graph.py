@@ -10,11 +10,10 @@ keeps plans small.
   finds the root (a node without parent) and the depth. Nodes on a cycle,
   or leading into one, never reach a root; they get the smallest id on the
   cycle they end in and no depth.
-* ``connected_components``: min-label propagation with pointer jumping over
-  undirected edges; every node gets the smallest id of its component.
-  Hub nodes (one problem ticket linked to a third of all incidents) only
-  appear in aggregates and equi-joins on the node id, which AQE splits when
-  skewed.
+* ``connected_components``: alternating star contraction over undirected
+  edges; every node gets the smallest id of its component. Hub nodes (one
+  problem ticket linked to a third of all incidents) only appear in
+  aggregates and equi-joins on the node id, which AQE splits when skewed.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def chase_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chase_roots(links: DataFrame) -> DataFrame:
     """Roots and depths for a forest given as ``(node, parent)`` rows (one parent per node).
 
     Returns ``node, root, depth``; ``depth`` is NULL for nodes that end in a
@@ -42,9 +41,7 @@ def chase_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     state = _checkpoint(state)
     unresolved = state.filter(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if unresolved == 0:
-            break
+    while unresolved:
         nxt = state.alias("s").join(
             state.select(
                 F.col("node").alias("_a"), F.col("anc").alias("_aa"), F.col("dist").alias("_ad"), F.col("done").alias("_adone")
@@ -92,31 +89,40 @@ def _cycle_minimum(nodes: DataFrame, parents: DataFrame, size: int) -> DataFrame
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``node, component`` (smallest id in the component) for undirected ``(src, dst)`` edges."""
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).filter(F.col("a") != F.col("b")).distinct()
-    both = _checkpoint(both)
-    label = _checkpoint(
-        both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("l")).select(F.col("a").alias("node"), "l")
-    )
-    for _ in range(max_rounds):
-        # propagate: each node takes the smallest label among itself and its neighbours
-        nb = both.join(label.select(F.col("node").alias("_b"), F.col("l").alias("_lb")), both["b"] == F.col("_b"))
-        cand = nb.groupBy("a").agg(F.min("_lb").alias("_m"))
-        prop = label.join(cand, label["node"] == cand["a"], "left").select(
-            "node", F.least("l", F.coalesce("_m", "l")).alias("l")
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
+    """One star step: link each node's neighbours on one side of it to the smallest id it knows."""
+    around = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))) if larger else edges
+    least = around.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("_u"), F.least("_u", "m").alias("m"))
+    linked = around.join(least, F.col("u") == F.col("_u"))
+    if larger:
+        out = linked.filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        out = linked.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+            least.select(F.col("_u").alias("u"), F.col("m").alias("v"))
         )
-        # jump: take the label of one's label
-        jumped = prop.join(
-            prop.select(F.col("node").alias("_n2"), F.col("l").alias("_l2")), prop["l"] == F.col("_n2"), "left"
-        ).select("node", F.least("l", F.coalesce("_l2", "l")).alias("l"))
-        jumped = _checkpoint(jumped)
-        changed = jumped.join(label.select(F.col("node").alias("_o"), F.col("l").alias("_ol")), F.col("node") == F.col("_o")).filter(
-            F.col("l") != F.col("_ol")
-        ).limit(1).count()
-        label = jumped
-        if changed == 0:
+    return out.filter("u > v").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` (smallest id in the component) for undirected ``(src, dst)`` edges.
+
+    Alternates large-star and small-star steps until the edges no longer
+    change; then every node points at the smallest id of its component. Each
+    round hooks whole neighbourhoods together, so a path of n nodes takes
+    about log(n) rounds. A node whose only edges lead to itself is its own
+    component. Edges with a NULL end are ignored.
+    """
+    given = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).dropna()
+    given = _checkpoint(given.distinct())
+    state = given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u > v").distinct()
+    seen = None
+    while True:
+        state = _checkpoint(_star(_star(state, larger=True), larger=False))
+        now = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == seen:
             break
-    return label.select("node", F.col("l").alias("component"))
+        seen = now
+    roots = state.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    alone = given.filter("u = v").select(F.col("u").alias("node"), F.col("u").alias("component"))
+    joined = state.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+    return joined.unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
