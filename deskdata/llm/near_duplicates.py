@@ -7,11 +7,12 @@ among the first n - ceil(similarity * n) + 1 (their prefix). The join filters by
 several such orders, one after the other:
 
 1. Documents with equal sets are one candidate, so copies cost nothing more.
-2. In the first order shingles that many documents share come last. Sets that
-   share a prefix shingle with another are joined to classes; a set that
-   shares none, as most do, is done.
-3. Each further order splits the classes: linked sets share a prefix shingle
-   in that order too, within their class.
+2. In the first order shingles that only one set has come first. A set whose
+   whole prefix consists of them, as most do, links with nothing. That takes
+   a count of each set's shared shingles, no more.
+3. Further orders put the most shared shingles last, the others by different
+   hashes. Sets that share a prefix shingle are joined to classes, and each
+   order splits the classes of the one before.
 4. What still shares a class is verified by exact intersection, in blocks of
    bounded size, each returning only edges of its spanning forest.
 
@@ -26,16 +27,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskdata.llm.text import mix, ragged, shingle_sets, slices, words
+from deskdata.config import fresh_dir
+from deskdata.llm.text import mix, shingle_sets, slices, words
 from deskdata.operators.graph import connected_components
-from deskdata.operators.reuse import materialize
 
 #: How many of the most shared shingles the orders know. They only make filters sharper.
-COMMON = 1 << 17
+COMMON = 1 << 19
+#: Shingles whose owners one task counts.
+RANGE_SHINGLES = 4_000_000
 #: Shingles in a block of sets that one task compares.
 BLOCK_SHINGLES = 400_000
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back, which cuts lineage and tells Spark its size."""
+    path = f"{fresh_dir(df.sparkSession, 'shingle-join')}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _set_ids(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A 64-bit id of each set (0 for an empty one)."""
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles), dtype=np.uint64)])
@@ -60,36 +70,67 @@ def _prefixes(
 
 
 def _described(documents: DataFrame, width: int) -> DataFrame:
-    """Per document: its set's id and size. Also, without a document, shingles that recur among some texts."""
+    """``doc_id, set_id, n_shingles`` of every document."""
 
     def describe(batches):
-        for batch in slices(batches, size=8 << 20):
-            recurring = []
-            for part in slices([batch]):
-                shingles, first = shingle_sets(words(part["text"]), width)
-                recurring.append(shingles)
-                none = pa.nulls(part.num_rows, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(_set_ids(shingles, first)), pa.array(np.diff(first)), none, none],
-                    ["doc_id", "set_id", "n_shingles", "shingle", "times"],
-                )
-            recurring = np.sort(np.concatenate(recurring))
-            at = np.flatnonzero(np.diff(recurring, prepend=~recurring[:1]) != 0)
-            times = np.diff(at, append=len(recurring))
-            recurring, times = recurring[at[times > 2]], times[times > 2]
-            none = pa.nulls(len(times), pa.int64())
+        for batch in slices(batches):
+            shingles, first = shingle_sets(words(batch["text"]), width)
             yield pa.RecordBatch.from_arrays(
-                [none, none, none, pa.array(recurring.view(np.int64)), pa.array(times)],
-                ["doc_id", "set_id", "n_shingles", "shingle", "times"],
+                [batch["doc_id"], pa.array(_set_ids(shingles, first)), pa.array(np.diff(first))], ["doc_id", "set_id", "n_shingles"]
             )
 
-    return documents.mapInArrow(describe, "doc_id long, set_id long, n_shingles long, shingle long, times long")
+    return documents.mapInArrow(describe, "doc_id long, set_id long, n_shingles long")
 
 
-def _common(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The ``COMMON`` most shared shingles, sorted, with the logarithm of how often they were seen."""
-    seen = described.filter("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
-    top = seen.orderBy(F.desc("times"), "shingle").limit(COMMON).toPandas()
+def _shared_counts(documents: DataFrame, width: int, ranges: int) -> DataFrame:
+    """``set_id, shared``: how many of a set's shingles another set has too (a few more, by 32-bit hashes).
+
+    Shingles are dealt out by ranges of their hash, packed per slice of documents; a set travels once per task.
+    """
+
+    def deal(batches):
+        seen: set[int] = set()
+        for batch in slices(batches, size=4 << 20):
+            parts = [shingle_sets(words(part["text"]), width) for part in slices([batch])]
+            ids = np.concatenate([_set_ids(*part) for part in parts])
+            sizes = np.concatenate([np.diff(first) for _, first in parts])
+            new = np.array([i not in seen and not seen.add(i) for i in ids.tolist()], bool) & (sizes > 0)
+            shingles = np.concatenate([shingles for shingles, _ in parts])[np.repeat(new, sizes)]
+            owner = np.repeat(np.arange(new.sum()), sizes[new])
+            part = ((shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+            counts = np.bincount(part * new.sum() + owner, minlength=ranges * new.sum()).reshape(ranges, -1)
+            short = shingles[np.argsort(part, kind="stable")].astype(np.uint32)
+            ends = np.cumsum(counts.sum(1))
+            rows = [
+                (r, ids[new][counts[r] > 0].tobytes(), counts[r][counts[r] > 0].astype(np.uint32).tobytes(), short[a:b].tobytes())
+                for r, (a, b) in enumerate(zip(ends - counts.sum(1), ends, strict=True))
+            ]
+            yield pa.RecordBatch.from_pylist([dict(zip(("range", "ids", "sizes", "shingles"), row, strict=True)) for row in rows], schema)
+
+    def count(table: pa.Table) -> pa.Table:
+        ids, sizes, shingles = (
+            np.frombuffer(b"".join(table[name].to_pylist()), kind)
+            for name, kind in (("ids", np.int64), ("sizes", np.uint32), ("shingles", np.uint32))
+        )
+        once = np.zeros(len(ids), bool)
+        once[np.unique(ids, return_index=True)[1]] = True  # copies of a set are one
+        shingles = shingles[np.repeat(once, sizes)]
+        ids, sizes = ids[once], sizes[once].astype(np.int64)
+        ordered = np.sort(shingles)
+        known = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        hit = known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles if len(known) else np.zeros(len(shingles), bool)
+        shared = np.bincount(np.repeat(np.arange(len(ids)), sizes), hit, len(ids)).astype(np.int64)
+        return pa.table({"set_id": ids[shared > 0], "shared": shared[shared > 0]})
+
+    schema = pa.schema([("range", pa.int32()), ("ids", pa.binary()), ("sizes", pa.binary()), ("shingles", pa.binary())])
+    dealt = documents.select("text").mapInArrow(deal, "range int, ids binary, sizes binary, shingles binary")
+    return dealt.groupBy("range").applyInArrow(count, "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared"))
+
+
+def _common(kept: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ``COMMON`` most shared shingles, sorted, with the logarithm of how many sets have them."""
+    counts = kept.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("times"))
+    top = counts.filter("times > 1").orderBy(F.desc("times"), "shingle").limit(COMMON).toPandas()
     known = top["shingle"].to_numpy(np.int64).view(np.uint64)
     at = np.argsort(known)
     return known[at], (8 * np.log2(top["times"].to_numpy(np.float64)[at])).astype(np.uint64)
@@ -144,27 +185,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
     shingles only, and never names a component.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    described = materialize(_described(texts, width))
-    common = documents.sparkSession.sparkContext.broadcast(_common(described))
-    sets = described.filter("shingle is null").select("doc_id", "set_id", "n_shingles")
-
-    def first_order(batches):
-        seen: set[int] = set()  # a set that returns in this task has been sent
-        for batch in slices(batches):
-            shingles, first = shingle_sets(words(batch["text"]), width)
-            ids = _set_ids(shingles, first)
-            prefix, counts = _prefixes(shingles, first, similarity, 0, common.value)
-            new = np.array([i not in seen and not seen.add(i) for i in ids.tolist()], bool)
-            keep = np.repeat(new, counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(prefix[keep].view(np.int64)), pa.array(np.repeat(ids, counts)[keep])], ["shingle", "set_id"]
-            )
-
-    entries = texts.mapInArrow(first_order, "shingle long, set_id long")
-    classes = materialize(_candidates(entries).select(F.col("node").alias("set_id"), F.col("component").alias("class")))
-
-    holders = sets.filter("n_shingles > 0").join(classes, "set_id").groupBy("set_id")
-    chosen = holders.agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    sets = _stored(_described(texts, width))
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    shared = _shared_counts(texts, width, -(-total // RANGE_SHINGLES) or 1)
+    linkable = sets.join(shared, "set_id").filter(F.col("shared") >= similarity * F.col("n_shingles") - 1e-9)
+    chosen = _stored(linkable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
 
     def whole_sets(batches):
         for batch in slices(batches):
@@ -172,29 +197,27 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
             lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, first)), lists], ["set_id", "shingles"])
 
-    kept = texts.join(chosen, "doc_id", "left_semi").select("text")
-    kept = kept.mapInArrow(whole_sets, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
-    kept = materialize(kept.join(classes, "set_id"))
+    kept = texts.join(chosen, "doc_id", "left_semi").select("text").mapInArrow(whole_sets, "set_id long, shingles array<long>")
+    kept = _stored(kept.filter("size(shingles) > 0").dropDuplicates(["set_id"]))
+    common = documents.sparkSession.sparkContext.broadcast(_common(kept))
+    classes = kept.select("set_id", F.lit(0).cast("long").alias("class"))
 
     for order in range(1, orders):
 
-        def further_order(batches, order=order):
+        def prefixes(batches, order=order):
             for batch in batches:
                 lists = batch["shingles"]
                 shingles = lists.flatten().to_numpy().view(np.uint64)
                 first = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
                 prefix, counts = _prefixes(shingles, first, similarity, order, common.value)
-                of = np.repeat(np.arange(len(counts)), counts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["class"].take(pa.array(of)), pa.array(prefix.view(np.int64)), batch["set_id"].take(pa.array(of))],
-                    ["class", "shingle", "set_id"],
-                )
+                of = pa.array(np.repeat(np.arange(len(counts)), counts))
+                yield pa.RecordBatch.from_arrays([pa.array(prefix.view(np.int64)), batch["set_id"].take(of)], ["shingle", "set_id"])
 
-        found = _candidates(kept.mapInArrow(further_order, "class long, shingle long, set_id long"))
-        found = materialize(found.select(F.col("node").alias("set_id"), F.col("component").alias("_class")))
-        classes = found.withColumnRenamed("_class", "class")
-        kept = kept.drop("class").join(classes, "set_id")
+        entries = kept.mapInArrow(prefixes, "shingle long, set_id long").join(classes, "set_id")
+        found = _candidates(_stored(entries.select("class", "shingle", "set_id")))
+        classes = _stored(found.select(F.col("node").alias("set_id"), F.col("component").alias("class")))
 
+    kept = kept.join(classes, "set_id")
     links = _verified(kept, similarity)
     components = connected_components(links)
     named = sets.join(components, sets["set_id"] == components["node"], "left").select(
@@ -227,4 +250,4 @@ def _verified(kept: DataFrame, similarity: float) -> DataFrame:
         return pa.table({"src": ids, "dst": ids[label]})
 
     groups = dealt.select("class", "low", "high", "set_id", "shingles").groupBy("class", "low", "high")
-    return materialize(groups.applyInArrow(compare, "src long, dst long").filter("src <> dst"))
+    return groups.applyInArrow(compare, "src long, dst long").filter("src <> dst")
