@@ -32,7 +32,7 @@ from deskdata.llm.text import mix, shingle_sets, slices, words
 from deskdata.operators.graph import connected_components
 
 #: How many of the most shared shingles the orders know. They only make filters sharper.
-COMMON = 1 << 19
+COMMON = 1 << 16
 #: Shingles whose owners one task counts.
 RANGE_SHINGLES = 4_000_000
 #: Shingles in a block of sets that one task compares.
@@ -130,10 +130,10 @@ def _shared_counts(documents: DataFrame, width: int, ranges: int) -> DataFrame:
 def _common(kept: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The ``COMMON`` most shared shingles, sorted, with the logarithm of how many sets have them."""
     counts = kept.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("times"))
-    top = counts.filter("times > 1").orderBy(F.desc("times"), "shingle").limit(COMMON).toPandas()
-    known = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    top = counts.filter("times > 1").orderBy(F.desc("times"), "shingle").limit(COMMON).toArrow()
+    known = top["shingle"].to_numpy().view(np.uint64)
     at = np.argsort(known)
-    return known[at], (8 * np.log2(top["times"].to_numpy(np.float64)[at])).astype(np.uint64)
+    return known[at], (8 * np.log2(top["times"].to_numpy()[at])).astype(np.uint64)
 
 
 def _candidates(entries: DataFrame) -> DataFrame:
