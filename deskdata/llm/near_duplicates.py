@@ -120,11 +120,24 @@ def _shared_counts(documents: DataFrame, width: int, ranges: int) -> DataFrame:
         known = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
         hit = known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles if len(known) else np.zeros(len(shingles), bool)
         shared = np.bincount(np.repeat(np.arange(len(ids)), sizes), hit, len(ids)).astype(np.int64)
-        return pa.table({"set_id": ids[shared > 0], "shared": shared[shared > 0]})
+        ids, shared = ids[shared > 0], shared[shared > 0]
+        bucket = (ids.view(np.uint64) % np.uint64(ranges)).astype(np.int32)
+        buckets = [(b, np.flatnonzero(bucket == b)) for b in np.unique(bucket)]
+        return pa.table({
+            "bucket": pa.array([b for b, _ in buckets], pa.int32()),
+            "ids": pa.array([ids[at].tobytes() for _, at in buckets], pa.binary()),
+            "counts": pa.array([shared[at].tobytes() for _, at in buckets], pa.binary()),
+        })
+
+    def add(table: pa.Table) -> pa.Table:
+        ids, counts = (np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("ids", "counts"))
+        own, index = np.unique(ids, return_inverse=True)
+        return pa.table({"set_id": own, "shared": np.bincount(index, counts, len(own)).astype(np.int64)})
 
     schema = pa.schema([("range", pa.int32()), ("ids", pa.binary()), ("sizes", pa.binary()), ("shingles", pa.binary())])
     dealt = documents.select("text").mapInArrow(deal, "range int, ids binary, sizes binary, shingles binary")
-    return dealt.groupBy("range").applyInArrow(count, "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    counted = dealt.groupBy("range").applyInArrow(count, "bucket int, ids binary, counts binary")
+    return counted.groupBy("bucket").applyInArrow(add, "set_id long, shared long")
 
 
 def _common(kept: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -55,7 +55,8 @@ def pattern_spans(text: Column) -> dict[str, Column]:
     text = F.coalesce(text, F.lit(""))
     out = {}
     for kind, (pattern, group, least) in PATTERNS.items():
-        long = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda v, n=least: F.length(v) >= n)
+        enough = F.lit(least)
+        long = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda v: F.length(v) >= enough)
         out[kind] = _matches(text, pattern, KINDS.index(kind), long)
     return out
 
