@@ -41,6 +41,8 @@ def shared_root(spark: SparkSession) -> str:
         jdir = sc._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="deskdata-")
     jdir = sc._jsc.sc().getCheckpointDir()
     if not jdir.isDefined():

@@ -15,6 +15,7 @@ import uuid
 from datetime import datetime, timezone
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,34 @@ class CheckFailed(RuntimeError):
     """A refresh found data that must not be published."""
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A stored table, or None before its first rows were written.
+
+    Only a missing or still empty folder counts as "not yet"; any other
+    failure to read is raised, so that an unreadable store is never taken for
+    an empty one.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` unless a complete write of ``path`` exists.
+
+    A write that failed leaves a folder without the marker of success, and is
+    done again. Nothing is deleted.
+    """
+    spark = df.sparkSession
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        df.write.mode("append").parquet(path)
+
+
 def new_version() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
@@ -68,11 +97,8 @@ def publish(spark: SparkSession, target: str, base: str, names, counts: dict[str
 
 def current_version(spark: SparkSession, target: str) -> str | None:
     """The newest published version under ``target`` (None before the first)."""
-    try:
-        row = spark.read.parquet(f"{target}/_manifest").agg(F.max("version")).first()
-    except Exception:
-        return None
-    return row[0] if row else None
+    manifest = read_if_present(spark, f"{target}/_manifest")
+    return None if manifest is None else manifest.agg(F.max("version")).first()[0]
 
 
 def read_current(spark: SparkSession, target: str, name: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from deskdata.config import fresh_dir
 from deskdata.operators import shred
-from deskdata.operators.publish import publish, read_current, write_version
+from deskdata.operators.publish import publish, read_current, read_if_present, write_version
 from deskdata.operators.upsert import upsert
 from deskdata.operators.versions import latest_version
 from deskdata.sources import landed
@@ -38,11 +38,8 @@ TICKET_TABLES = ("tickets", "ticket_metrics", "via", "tags")
 
 
 def _logged_runs(spark: SparkSession, target: str) -> set[str]:
-    try:
-        rows = spark.read.parquet(f"{target}/_audit").select("run_id").distinct().collect()
-    except Exception:
-        return set()
-    return {r[0] for r in rows}
+    audit = read_if_present(spark, f"{target}/_audit")
+    return set() if audit is None else {r[0] for r in audit.select("run_id").distinct().collect()}
 
 
 def _tag_entries(state: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from deskdata.operators.publish import read_if_present, write_once
 from deskdata.operators.tickets import OPEN_STATUSES, RESOLVED_STATUSES, normalised_priority
 from deskdata.operators.sla import FALLBACK_PRIORITY
 
@@ -36,10 +37,10 @@ def newest_first_key() -> Column:
 
 
 def write_batches(stream: DataFrame, sink: str, checkpoint: str, mode: str = "update", trigger: dict | None = None) -> StreamingQuery:
-    """Start ``stream``, writing each micro-batch to ``sink/batch=<id>`` (kept as first written on replay)."""
+    """Start ``stream``, writing each micro-batch to ``sink/batch=<id>`` (kept on replay once complete)."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{sink}/batch={batch_id}")
+        write_once(batch, f"{sink}/batch={batch_id}")
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(emit)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -47,10 +48,8 @@ def write_batches(stream: DataFrame, sink: str, checkpoint: str, mode: str = "up
 
 
 def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    written = read_if_present(spark, sink, schema)
+    return spark.createDataFrame([], schema) if written is None else written
 
 
 # --------------------------------------------------------------------------- version dedup

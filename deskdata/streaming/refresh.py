@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskdata.functions.json import first_char, json_document_count
 from deskdata.operators import shred
-from deskdata.operators.publish import publish, read_current, write_version
+from deskdata.operators.publish import publish, read_current, read_if_present, write_once, write_version
 from deskdata.operators.versions import ARRIVAL, latest_version
 from deskdata.plans.warehouse import reconcile
 from deskdata.sources.snapshots import parse_tickets, snapshot_documents
@@ -25,10 +25,8 @@ REFRESH_EVERY = "45 minutes"
 
 
 def _applied_batches(spark: SparkSession, target: str) -> set[int]:
-    try:
-        return {r[0] for r in spark.read.parquet(f"{target}/_audit").select("batch_id").distinct().collect()}
-    except Exception:
-        return set()
+    audit = read_if_present(spark, f"{target}/_audit")
+    return set() if audit is None else {r[0] for r in audit.select("batch_id").distinct().collect()}
 
 
 def apply_record_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
@@ -105,23 +103,20 @@ def ingest_file_batch(spark: SparkSession, files: DataFrame, batch_id: int, targ
     contributes twice even if it is delivered again.
     """
     tickets = files.filter(F.col("entity") == "tickets")
-    try:
-        seen = spark.read.parquet(f"{target}/ingested").filter(F.col("batch_id") != batch_id).select("file_path")
+    ingested = read_if_present(spark, f"{target}/ingested", "file_path string, batch_id int, batch int")
+    if ingested is not None:
+        seen = ingested.filter(F.col("batch") != batch_id).select("file_path")
         tickets = tickets.join(seen, "file_path", "left_anti")
-    except Exception:
-        pass
     tickets = tickets.withColumn("_n", json_document_count(F.col("content"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = tickets.filter(F.col("_n").isNull()).select(
             "file_path", "landed_at", quarantine_reason(F.col("content")).alias("reason"), F.lit(batch_id).alias("batch_id")
         )
-        bad.write.mode("ignore").parquet(f"{target}/quarantine/batch={batch_id}")
+        write_once(bad, f"{target}/quarantine/batch={batch_id}")
         docs = snapshot_documents(tickets.filter(F.col("_n").isNotNull()).drop("_n"))
         rows = parse_tickets(docs, on_error="null").select("file_path", "pos", "id", "updated_at")
-        rows.write.mode("ignore").parquet(f"{target}/landing/batch={batch_id}")
-        tickets.select("file_path", F.lit(batch_id).alias("batch_id")).write.mode("ignore").parquet(
-            f"{target}/ingested/batch={batch_id}"
-        )
+        write_once(rows, f"{target}/landing/batch={batch_id}")
+        write_once(tickets.select("file_path", F.lit(batch_id).alias("batch_id")), f"{target}/ingested/batch={batch_id}")
     finally:
         tickets.unpersist()
 
