@@ -211,7 +211,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
             yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, first)), lists], ["set_id", "shingles"])
 
     kept = texts.join(chosen, "doc_id", "left_semi").select("text").mapInArrow(whole_sets, "set_id long, shingles array<long>")
-    kept = _stored(kept.filter("size(shingles) > 0").dropDuplicates(["set_id"]))
+    kept = kept.withColumn("size", F.size("shingles")).filter("size > 0")
+    kept = _stored(kept.dropDuplicates(["set_id"]))
     common = documents.sparkSession.sparkContext.broadcast(_common(kept))
     classes = kept.select("set_id", F.lit(0).cast("long").alias("class"))
 
@@ -226,12 +227,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
                 of = pa.array(np.repeat(np.arange(len(counts)), counts))
                 yield pa.RecordBatch.from_arrays([pa.array(prefix.view(np.int64)), batch["set_id"].take(of)], ["shingle", "set_id"])
 
-        entries = kept.mapInArrow(prefixes, "shingle long, set_id long").join(classes, "set_id")
+        entries = kept.select("set_id", "shingles").mapInArrow(prefixes, "shingle long, set_id long").join(classes, "set_id")
         found = _candidates(_stored(entries.select("class", "shingle", "set_id")))
         classes = _stored(found.select(F.col("node").alias("set_id"), F.col("component").alias("class")))
 
-    kept = kept.join(classes, "set_id")
-    links = _verified(kept, similarity)
+    links = _verified(kept, classes, similarity)
     components = connected_components(links)
     named = sets.join(components, sets["set_id"] == components["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("_set")
@@ -242,14 +242,15 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
     )
 
 
-def _verified(kept: DataFrame, similarity: float) -> DataFrame:
+def _verified(kept: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Edges (src, dst) of a spanning forest of the exact links within each class.
 
     A class too large for one block is cut into several, and every two blocks meet in one group.
+    Shingles are only ever dealt out by set or by block, never by a whole class.
     """
-    size = F.size("shingles")
-    totals = kept.groupBy("class").agg(F.ceil(F.sum(size) / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    dealt = kept.join(totals, "class").withColumn("own", F.pmod(F.hash("set_id"), F.col("blocks")))
+    sizes = kept.select("set_id", "size").join(classes, "set_id")
+    totals = sizes.groupBy("class").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    dealt = kept.join(classes.join(totals, "class"), "set_id").withColumn("own", F.pmod(F.hash("set_id"), F.col("blocks")))
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("own"))))
     dealt = dealt.withColumn("other", other)
