@@ -4,7 +4,8 @@ Validity (RFC 8259, one array or object, nothing after it) is decided with
 two strict ``from_json`` parses of the text wrapped as ``[text]`` and as
 ``{"v": text}``. The array wrap fails on anything after the value except a
 ``]``; the object wrap fails on a ``]``; so only text that is exactly one
-value (plus white space) passes both. Duplicate object keys are accepted.
+value (plus white space) passes both. An object may repeat a key; the last
+value counts.
 
 Typed extraction reads documents as ``VARIANT``: a path that is missing,
 JSON null, or an object or array where a scalar belongs gives NULL; numbers
@@ -13,7 +14,7 @@ sent as strings convert; text is cut to its column width in characters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,9 +52,16 @@ def json_document_count(text: Column) -> Column:
     return F.when(is_json_document(text), elements.cast("bigint"))
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects repeat a key, as JSON does, wherever this session reads ``VARIANT`` values."""
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_documents(text: Column) -> Column:
-    """The documents of valid JSON text as an array of JSON strings (a lone object is one)."""
-    return F.when(first_char(text) == "[", F.from_json(text, "array<string>", STRICT)).otherwise(F.array(text))
+    """The documents of valid JSON text as an array of ``VARIANT`` (a lone object is one)."""
+    as_array = F.when(first_char(text) == "[", text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    return F.from_json(as_array, "array<variant>", STRICT)
 
 
 def _scalar(v: Column, path: str) -> Column:

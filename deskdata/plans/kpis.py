@@ -444,6 +444,13 @@ def _sliced(base: DataFrame, tag: str | None) -> DataFrame:
     return base if tag is None else base.filter(F.array_contains("tags", tag))
 
 
+def _with_grand_total(drilldown: DataFrame) -> DataFrame:
+    """Add the grand total (level 3) that grouping sets leave out when a slice has no tickets."""
+    *keys, tickets, resolved, mean = drilldown.columns
+    none = drilldown.sparkSession.createDataFrame([(3, None, None, 0, 0, None)], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in drilldown.schema))
+    return drilldown.unionByName(none).groupBy(*keys).agg(*[F.max(c).alias(c) for c in (tickets, resolved, mean)])
+
+
 def kpi_drilldown_rollup(spark: SparkSession, root: str, tag: str | None = None) -> DataFrame:
     """Tickets, resolved and mean reply by group and priority with group subtotals and a total."""
     base = _sliced(_base(spark, root), tag)
@@ -453,7 +460,7 @@ def kpi_drilldown_rollup(spark: SparkSession, root: str, tag: str | None = None)
         F.count_if("is_resolved").alias("resolved"),
         F.avg("reply_minutes").alias("mean_reply_minutes"),
     )
-    return out.select("level", "group_id", "priority", "tickets", "resolved", "mean_reply_minutes")
+    return _with_grand_total(out.select("level", "group_id", "priority", "tickets", "resolved", "mean_reply_minutes"))
 
 
 def kpi_drilldown_cube(spark: SparkSession, root: str, tag: str | None = None) -> DataFrame:
@@ -465,7 +472,7 @@ def kpi_drilldown_cube(spark: SparkSession, root: str, tag: str | None = None) -
         F.count_if("is_resolved").alias("resolved"),
         F.avg(F.when(F.col("is_resolved"), F.col("full_resolution_minutes"))).alias("mean_resolution_minutes"),
     )
-    return out.select("level", "channel", "priority", "tickets", "resolved", "mean_resolution_minutes")
+    return _with_grand_total(out.select("level", "channel", "priority", "tickets", "resolved", "mean_resolution_minutes"))
 
 
 # --------------------------------------------------------------------------- organisations, tags

@@ -5,18 +5,25 @@ one user file.
 
 from __future__ import annotations
 
+import json
+import logging
+from collections import Counter
+
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskdata.config import fresh_dir, shared_root
+from deskdata.config import fresh_dir
 from deskdata.operators import shred
-from deskdata.operators.publish import CheckFailed, publish, require_unique_keys_all, write_version
+from deskdata.operators.publish import CheckFailed, key_violations, publish, require_unique_keys_all, write_version
 from deskdata.operators.versions import latest_version
 from deskdata.schemas import WAREHOUSE_TABLES
 from deskdata.sources import landed
 from deskdata.sources.snapshots import parse_tickets, parse_users, snapshot_documents, validity_gate
 
+log = logging.getLogger(__name__)
+
 
 def snapshot_validity_gate(spark: SparkSession, root: str) -> DataFrame:
     """For every landed snapshot file: is it exactly one JSON array or object, and how many documents."""
@@ -35,43 +42,55 @@ def snapshot_user_shred(spark: SparkSession, root: str, on_error: str = "null")
     return shred.shred_users(parse_users(docs, on_error), keep=("file_path", "pos"))
 
 
-def column_profile(spark: SparkSession, root: str, max_depth: int = 64) -> DataFrame:
+def field_paths(document) -> set[str]:
+    """Dotted path of every value in a document that is not itself an object."""
+    found, objects = set(), [("", document)] if isinstance(document, dict) else []
+    while objects:
+        prefix, fields = objects.pop()
+        for key, value in fields.items():
+            if isinstance(value, dict):
+                objects.append((f"{prefix}{key}.", value))
+            else:
+                found.add(prefix + key)
+    return found
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per valid file: every flattened field path found in its documents and how many carry it.
 
-    Objects are walked level by level with ``variant_explode``: a key whose
-    value is an object is descended into; any other value (scalar, null,
-    array) makes its path present. Each level is persisted and the walk ends
-    when no objects remain.
+    Each document is walked once, to any depth; a key whose value is an object
+    is descended into, any other value (scalar, null, array) makes its path
+    present. Tasks count per file before the shuffle.
     """
-    docs = snapshot_documents(landed.snapshot_files(spark, root))
-    level = docs.select(
-        "file_path", F.col("pos").alias("doc"), F.lit(None).cast("string").alias("path"),
-        F.try_parse_json("doc").alias("v"),
-    ).filter(F.schema_of_variant("v").startswith("OBJECT"))
-    found = []
-    held = []
-    for _ in range(max_depth):
-        children = level.lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).select(
-            "file_path", "doc", F.concat_ws(".", F.col("path"), F.col("key")).alias("path"), F.col("value").alias("v")
-        )
-        is_object = F.schema_of_variant("v").startswith("OBJECT")
-        children = children.withColumn("_obj", is_object).persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(children)
-        found.append(children.filter(~F.col("_obj")).select("file_path", "doc", "path"))
-        level = children.filter(F.col("_obj")).drop("_obj")
-        if level.isEmpty():
-            break
-    present = found[0]
-    for f in found[1:]:
-        present = present.unionByName(f)
-    out = present.groupBy("file_path", F.col("path").alias("column_path")).agg(
-        F.count_distinct("doc").alias("documents")
-    )
-    shared_root(spark)
-    out = out.checkpoint(eager=True)
-    for h in held:
-        h.unpersist()
-    return out
+    docs = snapshot_documents(landed.snapshot_files(spark, root)).select("file_path", F.to_json("doc").alias("doc"))
+
+    def count(batches):
+        for batch in batches:
+            times = Counter()
+            for name, doc in zip(batch["file_path"].to_pylist(), batch["doc"].to_pylist(), strict=True):
+                times.update((name, path) for path in field_paths(json.loads(doc)))
+            files, paths = zip(*times, strict=True) if times else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(files, pa.string()), pa.array(paths, pa.string()), pa.array(times.values(), pa.int64())],
+                ["file_path", "column_path", "documents"],
+            )
+
+    counted = docs.mapInArrow(count, "file_path string, column_path string, documents long")
+    return counted.groupBy("file_path", "column_path").agg(F.sum("documents").alias("documents"))
+
+
+def _loadable_file(files: DataFrame, entity: str, parse) -> str | None:
+    """The newest file of ``entity`` that passes the validity gate and has one document per id."""
+    of_entity = files.filter(F.col("entity") == entity)
+    newest_first = of_entity.select("file_path", "landed_at").orderBy(F.desc("landed_at"), F.desc("file_path"))
+    for row in newest_first.toLocalIterator():
+        file = of_entity.filter(F.col("file_path") == row["file_path"])
+        if validity_gate(file).first()["valid"]:
+            ids = parse(snapshot_documents(file), "null").select("id")
+            if key_violations(ids, ["id"]).isEmpty():
+                return row["file_path"]
+        log.warning("%s cannot be loaded as it is: invalid JSON, or missing or repeated ids", row["file_path"])
+    return None
 
 
 def _newest_file(files: DataFrame, entity: str) -> str | None:
@@ -94,7 +113,8 @@ def load_snapshots(
 ) -> DataFrame:
     """Validate a ticket and a user snapshot, then replace the five tables from them.
 
-    Both files must pass the validity gate before anything is written. Under
+    Without a file name, the newest file that can be loaded is taken. Both
+    files must pass the validity gate before anything is written. Under
     ``on_duplicate='fail'`` a repeated or NULL ticket or user id fails the
     load; under ``'latest'`` NULL ids are dropped and the document with the
     latest ``updated_at`` per id stays (earlier in the array on ties). The
@@ -102,8 +122,13 @@ def load_snapshots(
     succeed. Returns rows written per table.
     """
     files = landed.snapshot_files(spark, root)
-    ticket_file = ticket_file or _newest_file(files, "tickets")
-    user_file = user_file or _newest_file(files, "users")
+    if on_duplicate == "fail":
+        ticket_file = ticket_file or _loadable_file(files, "tickets", parse_tickets)
+        user_file = user_file or _loadable_file(files, "users", parse_users)
+    else:
+        ticket_file = ticket_file or _newest_file(files, "tickets")
+        user_file = user_file or _newest_file(files, "users")
+    log.info("loading %s and %s", ticket_file, user_file)
     chosen = files.filter(F.col("file_path").isin(ticket_file, user_file))
     gate = validity_gate(chosen).collect()
     if len(gate) != 2 or not all(r["valid"] for r in gate):

@@ -57,10 +57,17 @@ SNAPSHOT_USER_SHRED_SQL = (
     + "\nFROM docs"
 )
 
-LOAD_SNAPSHOT_FILES_SQL = """
-WITH newest AS (
+LOAD_SNAPSHOT_FILES_SQL = f"""
+WITH valid AS (SELECT * FROM snapshot_files WHERE coalesce({_VALID}, false)),
+ids AS (
+  SELECT file_path, TRY_CAST(json_extract_string(doc, '$.id') AS BIGINT) AS id
+  FROM (SELECT file_path, unnest(CAST(json_extract(content, '$[*]') AS JSON[])) AS doc FROM valid)
+),
+newest AS (
   SELECT entity, arg_max(content, (landed_at, file_path)) AS content
-  FROM snapshot_files GROUP BY entity
+  FROM valid
+  WHERE file_path NOT IN (SELECT file_path FROM ids GROUP BY file_path HAVING count(*) > count(DISTINCT id))
+  GROUP BY entity
 ),
 t AS (SELECT unnest(CAST(json_extract(content, '$[*]') AS JSON[])) AS doc FROM newest WHERE entity = 'tickets'),
 u AS (SELECT unnest(CAST(json_extract(content, '$[*]') AS JSON[])) AS doc FROM newest WHERE entity = 'users'),

@@ -238,6 +238,8 @@ def attach_metric_sets(spark: SparkSession, root: str) -> DataFrame:
 def referential_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Per reference kind: current tickets with a value, those pointing at nothing known, distinct such values."""
     state = _state(spark, root)
+    kinds = ("requester", "submitter", "assignee", "group", "problem", "follow_up")
+    every_kind = spark.createDataFrame([(k, None, 0) for k in kinds], "reference string, value long, tickets long")
     refs = state.select(
         F.explode(
             F.array(
@@ -250,6 +252,8 @@ def referential_orphans(spark: SparkSession, root: str) -> DataFrame:
             )
         ).alias("r")
     ).select("r.reference", "r.value").filter(F.col("value").isNotNull())
+    # many tickets share a value: count them first, then look up each value once
+    refs = refs.groupBy("reference", "value").agg(F.count(F.lit(1)).alias("tickets")).unionByName(every_kind)
     user_ids = _users(spark, root).select(F.col("id").alias("_id"))
     group_ids = landed.ticket_groups(spark, root).select(F.col("id").alias("_id"))
     ticket_ids = state.select(F.col("ticket_id").alias("_id"))
@@ -262,9 +266,9 @@ def referential_orphans(spark: SparkSession, root: str) -> DataFrame:
     joined = refs.join(known, (refs["reference"] == known["_ref"]) & (refs["value"] == known["_id"]), "left")
     orphan = F.col("_hit").isNull()
     return joined.groupBy("reference").agg(
-        F.count(F.lit(1)).alias("checked"),
-        F.count_if(orphan).alias("orphans"),
-        F.count_distinct(F.when(orphan, F.col("value"))).alias("orphan_ids"),
+        F.sum("tickets").alias("checked"),
+        F.sum(F.when(orphan, F.col("tickets")).otherwise(0)).alias("orphans"),
+        F.count(F.when(orphan, F.col("value"))).alias("orphan_ids"),
     )
 
 

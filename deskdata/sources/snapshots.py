@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskdata.functions.json import is_json_document, json_document_count, json_documents, typed_field
+from deskdata.functions.json import allow_repeated_keys, is_json_document, json_document_count, json_documents, typed_field
 from deskdata.schemas import TICKET_FIELDS_DDL, USER_FIELDS_DDL
 
 
@@ -43,7 +43,8 @@ def validity_gate(files: DataFrame) -> DataFrame:
 
 
 def snapshot_documents(files: DataFrame, entity: str | None = None) -> DataFrame:
-    """One row per document of every valid file: file_path, pos (0-based), doc (JSON text)."""
+    """One row per document of every valid file: file_path, landed_at, pos (0-based), doc (``VARIANT``)."""
+    allow_repeated_keys(files.sparkSession)
     f = files if entity is None else files.filter(F.col("entity") == entity)
     valid = spread_files(f).filter(is_json_document(F.col("content")))
     return valid.select(
@@ -68,15 +69,14 @@ def _typed(v: Column, dtype: T.DataType, path: str, on_error: str) -> Column:
 
 
 def parse_documents(docs: DataFrame, ddl: str, on_error: str = "fail", keep=("file_path", "pos")) -> DataFrame:
-    """Typed columns from each document's JSON text, as declared by ``ddl``.
+    """Typed columns from each document, as declared by ``ddl``.
 
     Keys match exactly (an ``ID`` key is not ``id``); unknown keys are ignored.
+    A document that is not an object has no keys.
     """
     schema = T._parse_datatype_string(ddl)
-    parse = F.try_parse_json if on_error == "null" else F.parse_json
-    v = docs.select(*keep, parse(F.col("doc")).alias("_v"))
-    return v.select(
-        *keep, *[_typed(F.col("_v"), f.dataType, f.name, on_error).alias(f.name) for f in schema.fields]
+    return docs.select(
+        *keep, *[_typed(F.col("doc"), f.dataType, f.name, on_error).alias(f.name) for f in schema.fields]
     )
 
 
