@@ -80,16 +80,16 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _loadable_file(files: DataFrame, entity: str, parse) -> str | None:
-    """The newest file of ``entity`` that passes the validity gate and has one document per id."""
+    """The newest file of ``entity`` that passes the validity gate and holds documents, one per id."""
     of_entity = files.filter(F.col("entity") == entity)
     newest_first = of_entity.select("file_path", "landed_at").orderBy(F.desc("landed_at"), F.desc("file_path"))
     for row in newest_first.toLocalIterator():
         file = of_entity.filter(F.col("file_path") == row["file_path"])
         if validity_gate(file).first()["valid"]:
             ids = parse(snapshot_documents(file), "null").select("id")
-            if key_violations(ids, ["id"]).isEmpty():
+            if not ids.isEmpty() and key_violations(ids, ["id"]).isEmpty():
                 return row["file_path"]
-        log.warning("%s cannot be loaded as it is: invalid JSON, or missing or repeated ids", row["file_path"])
+        log.warning("%s cannot be loaded as it is: invalid JSON, no documents, or missing or repeated ids", row["file_path"])
     return None
 
 

@@ -66,7 +66,7 @@ ids AS (
 newest AS (
   SELECT entity, arg_max(content, (landed_at, file_path)) AS content
   FROM valid
-  WHERE file_path NOT IN (SELECT file_path FROM ids GROUP BY file_path HAVING count(*) > count(DISTINCT id))
+  WHERE file_path IN (SELECT file_path FROM ids GROUP BY file_path HAVING count(*) = count(DISTINCT id))
   GROUP BY entity
 ),
 t AS (SELECT unnest(CAST(json_extract(content, '$[*]') AS JSON[])) AS doc FROM newest WHERE entity = 'tickets'),

@@ -39,7 +39,7 @@ def test_profile_of_deeply_nested_documents(spark, tmp_path):
 def test_default_load_takes_the_newest_loadable_files(spark, tmp_path):
     root = _files(
         spark, tmp_path,
-        tickets_a='[{"id": 1}]', tickets_b='[{"id": 1}, {"id": 2}]', tickets_no_id='[{"ID": 1}]', tickets_cut='[{"id": 1}',
+        tickets_a='[{"id": 1}]', tickets_b='[{"id": 1}, {"id": 2}]', tickets_no_id='[{"ID": 1}]', tickets_cut='[{"id": 1}', tickets_none="[]",
         users_a='[{"id": 1}, {"id": 2}, {"id": 3}]', users_twice='[{"id": 1}, {"id": 1}]',
     )
     rows = {r.table_name: r.rows for r in snapshots.load_snapshot_files(spark, root).collect()}
