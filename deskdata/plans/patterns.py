@@ -81,6 +81,28 @@ def duplicate_ticket_candidates(
     )
 
 
+def recurring_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Subjects that came back in two or more tickets, with their cost and how many lack a problem ticket.
+
+    An issue is the subject's words in order, lower-cased, without punctuation
+    and without words that hold a number (order numbers, host names).
+    """
+    base = _base(spark, root).withColumn("_words", F.split(F.lower(_nfc(F.col("subject"))), r"[^\p{L}\p{M}\p{N}]+"))
+    words = F.filter("_words", lambda w: (w != "") & ~w.rlike(r"\p{N}"))
+    issues = base.withColumn("issue", F.array_join(words, " ")).filter("issue <> ''")
+    minutes = F.when(F.col("is_resolved"), F.col("full_resolution_minutes"))
+    found = issues.groupBy("issue").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_distinct("requester_id").alias("requesters"),
+        F.min("created_at").alias("first_created_at"),
+        F.max("created_at").alias("last_created_at"),
+        F.count_if(~F.col("is_resolved")).alias("open_tickets"),
+        F.count_if(F.col("problem_id").isNull()).alias("unlinked"),
+        F.coalesce(F.sum(minutes), F.lit(0)).cast("bigint").alias("resolution_minutes"),
+    )
+    return found.filter("tickets >= 2")
+
+
 def _current_links(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     state = ticket_state(landed.ticket_versions(spark, root)).select(
         "ticket_id", "via_rel", "source_ticket_id", "problem_id"

@@ -82,3 +82,20 @@ SELECT node AS ticket_id, component AS component_id,
        count(*) OVER (PARTITION BY component) AS component_size
 FROM comp
 """
+
+RECURRING_ISSUES_SQL = rf"""
+WITH {CURRENT_TICKETS_CTE},
+issues AS (
+  SELECT *, array_to_string(list_filter(
+      string_split_regex(lower(nfc_normalize(subject)), '[^\p{{L}}\p{{M}}\p{{N}}]+'),
+      lambda w: w <> '' AND NOT regexp_matches(w, '\p{{N}}')), ' ') AS issue
+  FROM cur WHERE status <> 'deleted'
+)
+SELECT issue, count(*) AS tickets, count(DISTINCT requester_id) AS requesters,
+  min(created_at) AT TIME ZONE 'UTC' AS first_created_at, max(created_at) AT TIME ZONE 'UTC' AS last_created_at,
+  count(*) FILTER (status NOT IN ('solved', 'closed')) AS open_tickets,
+  count(*) FILTER (problem_id IS NULL) AS unlinked,
+  CAST(coalesce(sum(metric_set.full_resolution_time_in_minutes.calendar)
+    FILTER (status IN ('solved', 'closed')), 0) AS BIGINT) AS resolution_minutes
+FROM issues WHERE issue <> '' GROUP BY issue HAVING count(*) >= 2
+"""

@@ -11,14 +11,15 @@ from collections import Counter
 
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskdata.config import fresh_dir
 from deskdata.operators import shred
 from deskdata.operators.publish import CheckFailed, key_violations, publish, require_unique_keys_all, write_version
-from deskdata.operators.versions import latest_version
-from deskdata.schemas import WAREHOUSE_TABLES
+from deskdata.operators.reuse import materialize
+from deskdata.operators.versions import first_arrival, latest_version
+from deskdata.schemas import TICKET_COLUMNS, WAREHOUSE_TABLES
 from deskdata.sources import landed
 from deskdata.sources.snapshots import parse_tickets, parse_users, snapshot_documents, validity_gate
 
@@ -42,6 +43,32 @@ def snapshot_user_shred(spark: SparkSession, root: str, on_error: str = "null")
     return shred.shred_users(parse_users(docs, on_error), keep=("file_path", "pos"))
 
 
+def snapshot_feed_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Where ticket documents in snapshot files differ from the landed feed, one row per differing column.
+
+    A document is compared with the first delivery of the same ticket version.
+    ``no_key`` marks documents without an id or update time, ``unknown`` those
+    whose version never arrived; both name no column.
+    """
+    docs = materialize(snapshot_ticket_shred(spark, root))
+    key = ["id", "updated_at"]
+    feed = landed.ticket_versions(spark, root).join(docs.select(key).distinct(), key, "left_semi")
+    feed = shred.shred_tickets(first_arrival(feed))
+    both = docs.alias("d").join(feed.withColumn("found", F.lit(True)).alias("f"), [F.col(f"d.{k}") == F.col(f"f.{k}") for k in key], "left")
+
+    def whole(issue: str) -> Column:
+        return F.array(F.struct(F.lit(issue).alias("issue"), F.lit(None).cast("string").alias("column_name")))
+
+    names = [c.name for c in TICKET_COLUMNS if c.name not in key]
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"d.{n}").eqNullSafe(F.col(f"f.{n}")), F.lit(n)) for n in names]))
+    issues = (
+        F.when(F.col("d.id").isNull() | F.col("d.updated_at").isNull(), whole("no_key"))
+        .when(F.col("found").isNull(), whole("unknown"))
+        .otherwise(F.transform(differing, lambda n: F.struct(F.lit("differs").alias("issue"), n.alias("column_name"))))
+    )
+    return both.select("file_path", "d.pos", "d.id", F.explode(issues).alias("i")).select("file_path", "pos", "id", "i.issue", "i.column_name")
+
+
 def field_paths(document) -> set[str]:
     """Dotted path of every value in a document that is not itself an object."""
     found, objects = set(), [("", document)] if isinstance(document, dict) else []

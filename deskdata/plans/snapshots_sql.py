@@ -83,3 +83,30 @@ UNION ALL SELECT 'tags', tags FROM n
 UNION ALL SELECT 'via', tickets FROM n
 UNION ALL SELECT 'users', users FROM n
 """
+
+
+def _landed(path: str, dtype: str, width: int | None) -> str:
+    if dtype == "timestamp":
+        return f"{path} AT TIME ZONE 'UTC'"
+    return f"substring({path}, 1, {width})" if width else path
+
+
+SNAPSHOT_FEED_AUDIT_SQL = (
+    f"WITH d AS ({SNAPSHOT_TICKET_SHRED_SQL}),\nf AS (SELECT "
+    + ", ".join(f"{_landed(c.path, c.type, c.width)} AS {c.name}" for c in TICKET_COLUMNS)
+    + """ FROM (
+  SELECT * FROM ticket_versions
+  QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY run_id, page_no, pos) = 1) x)
+SELECT file_path, pos, id, 'no_key' AS issue, NULL AS column_name FROM d WHERE id IS NULL OR updated_at IS NULL
+UNION ALL
+SELECT file_path, pos, id, 'unknown', NULL FROM d
+WHERE id IS NOT NULL AND updated_at IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM f WHERE f.id = d.id AND f.updated_at = d.updated_at)
+"""
+    + "".join(
+        f"UNION ALL SELECT d.file_path, d.pos, d.id, 'differs', '{c.name}' FROM d JOIN f USING (id, updated_at) "
+        f"WHERE d.{c.name} IS DISTINCT FROM f.{c.name}\n"
+        for c in TICKET_COLUMNS
+        if c.name not in ("id", "updated_at")
+    )
+)
