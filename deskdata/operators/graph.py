@@ -100,7 +100,7 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
         out = linked.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
             least.select(F.col("_u").alias("u"), F.col("m").alias("v"))
         )
-    return out.filter("u > v").distinct()
+    return out.filter("u > v")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u > v").distinct()
     seen = None
     while True:
-        state = _checkpoint(_star(_star(state, larger=True), larger=False))
+        state = _checkpoint(_star(_star(state, larger=True), larger=False).distinct())
         now = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == seen:
             break
