@@ -123,6 +123,7 @@ def breach_rows(stream: DataFrame, policy: DataFrame) -> DataFrame:
         F.col("id").alias("ticket_id"),
         prio.alias("priority"),
         arrival().alias("arrival"),
+        F.current_timestamp().alias("batch_at"),
         F.explode(
             F.array(
                 F.struct(F.lit("reply").alias("target"), F.when(reply > reply_target, (reply - reply_target).cast("bigint")).alias("over")),
@@ -134,16 +135,24 @@ def breach_rows(stream: DataFrame, policy: DataFrame) -> DataFrame:
         ).alias("b"),
     )
     return rows.filter(F.col("b.over").isNotNull()).select(
-        "ticket_id", F.col("b.target").alias("target"), "priority", F.col("b.over").alias("minutes_over"), "arrival"
+        "ticket_id", F.col("b.target").alias("target"), "priority", F.col("b.over").alias("minutes_over"), "arrival", "batch_at"
     )
 
 
 def first_breaches(breaches: DataFrame) -> DataFrame:
-    """Per (ticket, target): the earliest-arriving breaching record (state: one row per alert)."""
-    return breaches.groupBy("ticket_id", "target").agg(
+    """Each (ticket, target) once, in the micro-batch of its first breach (state: one row per alert).
+
+    In a stream ``current_timestamp`` is the time of the micro-batch, and stays
+    that when the batch is run again. A key updated by a later batch holds two
+    such times, which tells it from a new one.
+    """
+    found = breaches.groupBy("ticket_id", "target").agg(
         F.min("arrival").alias("arrival"),
         F.min_by(F.struct("priority", "minutes_over"), F.col("arrival")).alias("first"),
+        F.min("batch_at").alias("_first_batch"),
+        F.max("batch_at").alias("_last_batch"),
     )
+    return found.filter("_first_batch = _last_batch").drop("_first_batch", "_last_batch")
 
 
 ALERT_SCHEMA = (
@@ -153,15 +162,12 @@ ALERT_SCHEMA = (
 
 
 def alerts(emitted: DataFrame) -> DataFrame:
-    per_key = emitted.groupBy("ticket_id", "target").agg(
-        F.min_by(F.struct("first", "arrival"), F.col("arrival")).alias("a")
-    )
-    return per_key.select(
+    return emitted.select(
         "ticket_id",
         "target",
-        F.col("a.first.priority").alias("priority"),
-        F.col("a.first.minutes_over").alias("minutes_over"),
-        F.col("a.arrival.run_id").alias("run_id"),
+        F.col("first.priority").alias("priority"),
+        F.col("first.minutes_over").alias("minutes_over"),
+        F.col("arrival.run_id").alias("run_id"),
     )
 
 

@@ -54,12 +54,35 @@ def split_root(data_dir, tmp_path_factory):
     return str(out)
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+# An alert that went out is not taken back, so alerts follow the order of arrival (tested below).
+ANY_ORDER = [c for c in CASES if c[0] is not jobs.stream_sla_breach_alerts]
+
+
+@pytest.mark.parametrize("job,sql", ANY_ORDER, ids=[c[0].__name__ for c in ANY_ORDER])
 def test_stream_result_is_independent_of_batches(spark, data_dir, split_root, job, sql):
     result = job(spark, split_root, max_files_per_trigger=3)
     assert_matches(result, sql, f"{data_dir}/sf0.01")
 
 
+def test_each_alert_is_written_once(spark, data_dir, tmp_path):
+    source = f"{data_dir}/sf0.01"
+    feed = pq.read_table(f"{source}/ticket_versions.parquet").sort_by([("run_id", "ascending"), ("page_no", "ascending"), ("pos", "ascending")])
+    root, work = tmp_path / "landed", str(tmp_path / "work")
+    (root / "ticket_versions.parquet").mkdir(parents=True)
+    pq.write_table(pq.read_table(f"{source}/sla_targets.parquet"), str(root / "sla_targets.parquet"))
+    size = -(-feed.num_rows // 6)
+    for i in range(6):
+        target = root / "ticket_versions.parquet" / f"part-{i}.parquet"
+        pq.write_table(feed.slice(i * size, size), str(target))
+        os.utime(target, (1_000_000 + i, 1_000_000 + i))
+        if i in (3, 5):  # the second call starts again from the checkpoint
+            result = jobs.stream_sla_breach_alerts(spark, str(root), max_files_per_trigger=1, work=work)
+    assert_matches(result, q.STREAM_SLA_BREACH_ALERTS_SQL, source)
+    written = spark.read.parquet(f"{work}/out")
+    assert written.select("batch").distinct().count() > 2
+    assert written.count() == written.select("ticket_id", "target").distinct().count()
+
+
 def test_restart_adds_nothing(spark, data_dir, tmp_path):
     path = f"{data_dir}/sf0.01"
     work = str(tmp_path / "work")
