@@ -8,23 +8,27 @@ of the corpus finds the likeliest path. The restored words are scored together
 with the plain ones.
 
 The scorer is a list of words and word beginnings, learned from labelled
-documents: each entry was taken because it explains toxic documents that no
-stronger entry explains, and carries the share of toxic documents among those
-that hold it. A text's score is that of its strongest entry, or the rate of
-toxic documents without any. Null and empty texts score that rate.
+documents: every one that toxic documents hold more often than chance explains
+is an entry, and carries the share of toxic documents among those that hold it
+and no stronger one.
+The same is asked again of the toxic documents left without an entry, where
+rarer words stand out. A text's score is that of its strongest entry, or the
+rate of toxic documents without any. Null and empty texts score that rate.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from math import log
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskdata.llm.labelled import labelled_sample
-from deskdata.llm.text import Words, buffers, slices, span_hashes, words
+from deskdata.llm.text import Words, buffers, mix, shingle_sets, slices, span_hashes, words
 from deskdata.operators.reuse import materialize
 
 #: Letters that a disguising character may stand for.
@@ -149,6 +153,35 @@ def _features(texts: pa.Array, model: list, known: dict[str, str]) -> tuple[np.n
     return np.concatenate(out), np.concatenate(owners)
 
 
+def _without_copies(sample: DataFrame) -> pd.DataFrame:
+    """``doc_id, label`` of the sample, with one document of each group of copies and near copies.
+
+    All words of a text that was copied often would else look like signs of its label.
+    Near copies agree in most of their shingles, so also in the smallest by one of three orders.
+    """
+
+    def sign(batches):
+        for batch in slices(batches):
+            shingles, first = shingle_sets(words(batch["text"]))
+            least = np.zeros((3, batch.num_rows), np.int64)
+            some = np.diff(first) > 0
+            for k in range(3 if some.any() else 0):
+                least[k, some] = np.minimum.reduceat(mix(shingles + np.uint64(k)), first[:-1][some]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], *map(pa.array, least)], ["doc_id", "label", "a", "b", "c"])
+
+    found = sample.mapInArrow(sign, "doc_id long, label int, a long, b long, c long").toPandas().sort_values(["doc_id", "a"])
+    for order in "abc":
+        found = found.drop_duplicates(["label", order])
+    return found[["doc_id", "label"]]
+
+
+def _evidence(toxic, clean, rate: float):
+    """How much likelier (as a logarithm) these counts are at their own share of toxic documents than at ``rate``; 0 below it."""
+    share = toxic / (toxic + clean)
+    value = toxic * np.log(share / rate) + clean * np.log(np.maximum(1 - share, 1e-300) / (1 - rate))
+    return value.where(share > rate, 0.0)
+
+
 def learn_entries(sample: DataFrame, model: list, support: int = 3, precision: float = 0.8, most: int = 20_000) -> tuple:
     """(sorted feature hashes, their scores, score without any) from ``doc_id, text, label`` rows.
 
@@ -166,30 +199,37 @@ def learn_entries(sample: DataFrame, model: list, support: int = 3, precision: f
                 ["doc_id", "label", "feature"],
             )
 
-    held = materialize(sample.mapInArrow(explode, "doc_id long, label int, feature long"))
-    sizes = {r[0]: r[1] for r in sample.groupBy("label").count().collect()}
-    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    kept = _without_copies(sample)
+    toxic, clean = int((kept["label"] == 1).sum()), int((kept["label"] == 0).sum())
     if not toxic or not clean:
         return np.empty(0, np.uint64), np.empty(0), 0.0 if not toxic else 1.0
+    ids = sample.sparkSession.createDataFrame([(i,) for i in kept["doc_id"].tolist()], "doc_id long")
+    sample = sample.join(F.broadcast(ids), "doc_id", "left_semi")
+    held = materialize(sample.mapInArrow(explode, "doc_id long, label int, feature long"))
     counts = held.groupBy("feature").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    tried = log(counts.filter(F.col("toxic") + F.col("clean") >= support).count() + 1)
     strong = counts.filter((F.col("toxic") >= support) & (F.col("toxic") >= precision * (F.col("toxic") + F.col("clean"))))
     strong = strong.orderBy(F.desc("toxic"), "clean", "feature").limit(most)
-    table = held.filter("label = 1").join(F.broadcast(strong), "feature").toPandas()
-    left = table
-    chosen, scores = [], []
+    table = held.join(F.broadcast(strong), "feature").toPandas()
+    left, rest = table[table["label"] == 1], toxic
+    chosen = []
     while len(left):
-        gains = left.groupby("feature").agg(gain=("doc_id", "size"), toxic=("toxic", "first"), clean=("clean", "first"))
-        gains["value"] = gains["gain"] * (gains["toxic"] / (gains["toxic"] + gains["clean"] + 1)) ** 8
-        top = gains.sort_values(["value", "toxic"], ascending=False).iloc[0]
-        if top["gain"] < support:
+        found = left.groupby("feature").agg(gain=("doc_id", "size"), toxic=("toxic", "first"), clean=("clean", "first"))
+        found = found[(found["gain"] >= support) & (_evidence(found["gain"], found["clean"], rest / (rest + clean)) > tried)]
+        if not len(found):
             break
-        chosen.append(top.name)
-        scores.append(top["toxic"] / (top["toxic"] + top["clean"] + 1))
-        left = left[~left["doc_id"].isin(left.loc[left["feature"] == top.name, "doc_id"])]
-    explained = table.loc[table["feature"].isin(chosen), "doc_id"].nunique()
-    keys = np.array(chosen, np.int64).view(np.uint64)
+        chosen += found.index.tolist()
+        explained = left.loc[left["feature"].isin(found.index), "doc_id"].unique()
+        left, rest = left[~left["doc_id"].isin(explained)], rest - len(explained)
+    table = table[table["feature"].isin(chosen)]
+    table = table.assign(share=table["toxic"] / (table["toxic"] + table["clean"] + 1))
+    # a doubtful entry is judged by the documents that hold no stronger one
+    decided = table.sort_values(["share", "feature"], ascending=[False, True]).drop_duplicates("doc_id").groupby("feature")["label"]
+    entries = table.groupby("feature")[["share"]].first().join(decided.agg(["sum", "size"])).fillna(0)
+    scores = (entries["sum"] + entries["share"]) / (entries["size"] + 1)
+    keys = entries.index.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], np.array(scores)[order], (toxic - explained) / (toxic - explained + clean + 1)
+    return keys[order], scores.to_numpy(float)[order], rest / (rest + clean + 1)
 
 
 def _score(batches, columns: list[str], model: list, entries: tuple):
