@@ -5,7 +5,7 @@ channel: digits and symbols for letters ("1d10t"), spaces or dots between them
 ("i d i o t"), letters repeated at will. Each disguised word is a lattice of
 the letters it may stand for; a Viterbi search under a character trigram model
 of the corpus finds the likeliest path. The restored words are scored together
-with the plain ones.
+with the plain ones, and so are words without their repeated letters.
 
 The scorer is a list of words and word beginnings, learned from labelled
 documents: every one that toxic documents hold more often than chance explains
@@ -18,6 +18,7 @@ rate of toxic documents without any. Null and empty texts score that rate.
 
 from __future__ import annotations
 
+import re
 from functools import partial
 from math import log
 
@@ -49,6 +50,10 @@ _CLASS = np.full(256, 27)
 _CLASS[_LETTER] = 26
 _CLASS[65:91] = _CLASS[97:123] = np.arange(26)
 _REMEMBERED = 200_000
+_SIGNS = np.zeros(256, bool)
+_SIGNS[[ord(c) for c in STANDS_FOR if c < "\x80"]] = True
+_SIGN = re.compile("[" + re.escape("".join(STANDS_FOR) + FILLERS) + "]")
+_REPEATED = re.compile(r"([^\W\d_])\1+")
 
 
 def letter_model(texts: DataFrame) -> np.ndarray:
@@ -74,63 +79,99 @@ def letter_model(texts: DataFrame) -> np.ndarray:
 
 
 def restore(word: str, model: list) -> str:
-    """The likeliest intended letters of a disguised word."""
-    best = {(27, 27): (0.0, "")}
+    """The likeliest intended letters of a disguised word. White space in it may part words or not."""
+    best = {(27, 27): (0.0, None)}
     before = ""
     for char in word.lower():
         if "a" <= char <= "z" or ord(char) > 127 and char not in STANDS_FOR:
             arcs = [(char, 0.0)] + ([("", -1.0)] if char == before else [])
+            before = char
         elif char in STANDS_FOR:
             arcs = [(c, -0.5) for c in STANDS_FOR[char]] + ([("", -4.0)] if char in "!|+(" else [])
+            before = char
         else:
-            arcs = [("", 0.0)]
-        before = char
+            arcs = [("", 0.0)] + ([(" ", 0.0)] if char == " " else [])
         reached: dict = {}
         for (a, b), (score, said) in best.items():
             for letter, cost in arcs:
-                c = min(ord(letter) - 97, 26) if letter else -1
+                c = 27 if letter == " " else min(ord(letter) - 97, 26) if letter else -1
                 state = (b, c) if letter else (a, b)
                 value = score + cost + (model[a][b][c] if letter else 0.0)
                 if state not in reached or value > reached[state][0]:
-                    reached[state] = (value, said + letter)
+                    reached[state] = (value, (said, letter) if letter else said)
         best = reached
-    return max((score + model[a][b][27], said) for (a, b), (score, said) in best.items())[1]
+    said = max(((score + model[a][b][27], said) for (a, b), (score, said) in best.items()), key=lambda end: end[0])[1]
+    letters = []
+    while said:
+        said, letter = said
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+def _readings(span: str, model: list) -> str:
+    """All that a span may say, one after the other.
+
+    A spaced word is also read without the single letters next to it ("a" in
+    "a l o s e r"), and repeated letters as two and as one.
+    """
+    parts = span.split()
+    said = {span.lower()} if len(parts) == 1 else set()
+    if len(parts) > 1:
+        said |= {restore(" ".join(some), model) for some in (parts, parts[1:], parts[:-1], parts[1:-1])}
+    elif _SIGN.search(span):
+        said.add(restore(span, model))
+    said |= {_REPEATED.sub(r"\1\1", s) for s in said} | {_REPEATED.sub(r"\1", s) for s in said}
+    return " ".join(sorted(said))
 
 
 def _disguised(found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First and last word of every span that may hide a word: one mixed word, or three or more single letters in a row."""
+    """First and last word of every span that may hide a word.
+
+    That is one word with signs or repeated letters, or three or more single characters in a row.
+    """
     data, starts, ends = found.data, found.starts, found.ends
-    letter = _LETTER[data]
-    inside = np.zeros(len(data) + 1, np.int64)
-    odd = _DISGUISE[data]
+    if not len(starts):
+        return starts, starts
+    money = np.zeros(len(data), bool)
+    for sign in ("€".encode(), "£".encode()):
+        at = np.flatnonzero(data[len(sign) - 1 :] == sign[-1])
+        for k in range(len(sign)):
+            at = at[data[at + k] == sign[k]]
+        for k in range(len(sign)):
+            money[at + k] = True
+    letter = _LETTER[data] & ~money
+    digit = (data >= 48) & (data < 58)
+    odd = _DISGUISE[data] | money
     odd[1:-1] &= letter[2:] | letter[:-2] | odd[:-2] & odd[2:]
-    odd[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
-    np.cumsum(odd, out=inside[1:])
-    letters = np.concatenate([[0], np.cumsum(letter)])
-    # what follows the last letter is punctuation
-    last = np.maximum.accumulate(np.where(letter | (data >= 48) & (data < 58), np.arange(len(data)), -1)) if len(data) else data
-    end = np.maximum(last[ends - 1] + 1, starts) if len(ends) else ends
+    odd[1:] |= letter[1:] & (data[1:] < 128) & (data[1:] | 32 == data[:-1] | 32)
+    inside, letters, signs, chars = (
+        np.concatenate([[0], np.cumsum(flags)])
+        for flags in (odd, letter, (letter | digit) & (data & 192 != 128), data & 192 != 128)
+    )
+    # fillers and other marks behind the last character that can be a letter are punctuation
+    last = np.maximum.accumulate(np.where(letter | digit | money | _SIGNS[data], np.arange(len(data)), -1))
+    end = np.maximum(last[ends - 1] + 1, starts)
     mixed = np.flatnonzero((inside[end] > inside[starts]) & (letters[end] > letters[starts]))
-    single = (ends - starts == 1) & letter[starts] if len(starts) else np.zeros(0, bool)
+    single = (signs[ends] - signs[starts] == 1) | (chars[ends] - chars[starts] == 1)
     doc = np.searchsorted(found.first, np.arange(len(starts)), "right")
     change = np.flatnonzero(np.diff(np.where(single, doc, 0), prepend=0, append=0))
-    runs = [(a, b - 1) for a, b in zip(change[:-1], change[1:], strict=True) if single[a] and b - a >= 3]
-    low, high = np.array(runs, np.int64).reshape(-1, 2).T
-    return np.concatenate([mixed, low]), np.concatenate([mixed, high])
+    low, high = change[:-1], change[1:] - 1
+    spaced = single[low] & (high - low >= 2) & (letters[ends[high]] > letters[starts[low]])
+    return np.concatenate([mixed, low[spaced]]), np.concatenate([mixed, high[spaced]])
 
 
-def _features(texts: pa.Array, model: list, known: dict[str, str]) -> tuple[np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, model: list, known: dict[int, str]) -> tuple[np.ndarray, np.ndarray]:
     """Feature hashes of each text's words, plain and restored, and the text each belongs to."""
     found = words(texts)
     low, high = _disguised(found)
     restored, owner = [], np.searchsorted(found.first, low, "right") - 1
-    for a, b in zip(found.starts[low].tolist(), found.ends[high].tolist(), strict=True):
-        word = found.data[a:b].tobytes().decode()
-        if word not in known:
+    keys = np.where(low == high, found.hashes[low], span_hashes(found.data, found.starts[low], found.ends[high], fold=True))
+    for key, a, b in zip(keys.tolist(), found.starts[low].tolist(), found.ends[high].tolist(), strict=True):
+        if key not in known:
             if len(known) >= _REMEMBERED:
                 known.clear()
-            known[word] = restore("".join(word.split()), model)
-        restored.append(known[word])
+            known[key] = _readings(found.data[a:b].tobytes().decode(), model)
+        restored.append(known[key])
     out, owners = [], []
     for part, of in ((texts, None), (pa.array(restored, pa.string()), owner)):
         data, offsets = buffers(part)
@@ -189,7 +230,7 @@ def learn_entries(sample: DataFrame, model: list, support: int = 3, precision: f
     """
 
     def explode(batches):
-        known: dict[str, str] = {}
+        known: dict[int, str] = {}
         for batch in slices(batches):
             features, owners = _features(batch["text"], model, known)
             pairs = np.unique(np.stack([owners.astype(np.uint64), features]), axis=1)
@@ -234,7 +275,7 @@ def learn_entries(sample: DataFrame, model: list, support: int = 3, precision: f
 
 def _score(batches, columns: list[str], model: list, entries: tuple):
     keys, scores, otherwise = entries
-    known: dict[str, str] = {}
+    known: dict[int, str] = {}
     for batch in slices(batches):
         out = np.full(batch.num_rows, otherwise)
         if len(keys):
