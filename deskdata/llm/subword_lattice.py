@@ -223,7 +223,8 @@ def score_documents(documents: DataFrame, train, model_file: str | None = None,
     def judge(batches):
         for batch in batches:
             times = batch["times"].to_numpy()
-            whole = np.log(np.where(times > 0, times - DISCOUNT, 1e-300)) - log(total + 1)
+            whole = np.full(len(times), -np.inf)  # only a training word has this path
+            whole[times > 0] = np.log(times[times > 0] - DISCOUNT) - log(total + 1)
             pieces = lattice.log_probabilities(batch["word"]) + log(DISCOUNT * (distinct - (texts > 0)) + 0.5) - log(total + 1)
             scores = np.logaddexp(whole, pieces)
             yield pa.RecordBatch.from_arrays([batch["word"], batch["times"], pa.array(scores)], ["word", "times", "score"])
