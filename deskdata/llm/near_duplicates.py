@@ -37,6 +37,8 @@ COMMON = 1 << 16
 RANGE_SHINGLES = 4_000_000
 #: Shingles in a block of sets that one task compares.
 BLOCK_SHINGLES = 400_000
+#: Pairs of sets whose shared shingles are counted at once.
+STRIP_PAIRS = 4_000_000
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -170,21 +172,30 @@ def linked(sizes: np.ndarray, shingles: np.ndarray, similarity: float) -> np.nda
     column = np.cumsum(new) - 1
     shared = np.bincount(column)[column] > 1
     owners, column = owners[shared], np.cumsum(new[shared]) - 1
-    common = np.zeros((n, n), np.float32)
-    step = max(1, 8_000_000 // n)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, step):
-        a, b = np.searchsorted(column, [start, start + step])
-        held = np.zeros((n, int(column[b - 1]) - start + 1), np.float32)
-        held[owners[a:b], column[a:b] - start] = 1
-        common += held @ held.T
-    union = sizes[:, None] + sizes[None, :] - common
-    near = common >= similarity * union - 1e-6
-    near[np.arange(n), np.arange(n)] = True
     label = np.arange(n)
-    for row in near:
-        met = np.unique(label[row])
-        if len(met) > 1:
-            label[np.isin(label, met)] = met[0]
+    strip = max(1, STRIP_PAIRS // n)
+    for a in range(0, n, strip):  # these rows against themselves and all later sets
+        if not label.any():  # all are linked already
+            break
+        rows, rest = min(strip, n - a), n - a
+        held_here = np.zeros(int(column[-1]) + 1 if len(column) else 0, bool)
+        held_here[column[(owners >= a) & (owners < a + rows)]] = True
+        use = held_here[column] & (owners >= a)
+        of, place = owners[use] - a, (np.cumsum(held_here) - 1)[column[use]]
+        common = np.zeros((rows, rest), np.float32)
+        step = max(1, STRIP_PAIRS // rest)
+        for start in range(0, int(held_here.sum()), step):
+            low, high = np.searchsorted(place, [start, start + step])
+            held = np.zeros((rest, int(place[high - 1]) - start + 1), np.float32)
+            held[of[low:high], place[low:high] - start] = 1
+            common += held[:rows] @ held.T
+        union = sizes[a : a + rows, None] + sizes[None, a:] - common
+        near = common >= similarity * union - 1e-6
+        near[np.arange(rows), np.arange(rows)] = True
+        for row in near:
+            met = label[a:][row]
+            if met.max() > met.min():
+                label[np.isin(label, met)] = met.min()
     return label
 
 
