@@ -26,8 +26,11 @@ from deskdata.llm.boosting import Trees, fit
 from deskdata.llm.page_layouts import page
 from deskdata.llm.text import slices
 
+#: What holds no text of the page, and tags. A head may lack its end tag, so only its title is left out, not all up to an end.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|head)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^>"']|"[^"]*"|'[^']*')*(?<=/)>"""
+    r"|<title\b(?:(?!</(?:title|head)\b|<(?:meta|link|script|style|body)\b).)*(?:</title\s*>)?"
+    r"|<(script|style|template|noscript|noframes|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
     re.S | re.I,
 )
@@ -99,7 +102,7 @@ class Page:
                 text.append(" ")
                 continue
             flush()
-            if tag in VOID or tag in ("html", "body"):
+            if tag in VOID or tag in ("html", "head", "body"):
                 continue
             if closing:
                 for k in range(len(open_nodes) - 1, 0, -1):
