@@ -18,6 +18,8 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskdata.operators.reuse import materialize
+
 #: Kinds in the order in which spans of one start are listed.
 KINDS = ("assign", "access", "hex", "random")
 #: Pattern, the group that must be long enough, and its least length.
@@ -73,8 +75,8 @@ def _pair(before: Column, code: Column) -> Column:
 def train_models(documents: DataFrame, sample: int = 2_000) -> list[float]:
     """Log-likelihood ratio (random against ordinary) of every character pair.
 
-    Learned from ``sample`` documents that hold credentials of known form and
-    as many that hold none, chosen by a hash of their text. Each model starts
+    Learned from ``sample`` different texts that hold credentials of known form
+    and as many that hold none, chosen by a hash of the text. Each model starts
     from even chances, so missing examples leave a usable ratio.
     """
     text = F.col("text")
@@ -83,12 +85,12 @@ def train_models(documents: DataFrame, sample: int = 2_000) -> list[float]:
         holds = holds | text.rlike(pattern)
     value, access, found = (F.regexp_extract_all("text", F.lit(p), F.lit(g)) for p, g, _ in PATTERNS.values())
     ordinary = F.regexp_extract_all("text", F.lit("[A-Za-z0-9_-]{8,}"), F.lit(0))
-    held = documents.select("text").dropna().withColumn("random", holds)
-    tokens = None
-    for random, strings in ((True, F.concat(F.filter(value, lambda v: v.rlike("[0-9]")), access, found)), (False, ordinary)):
-        rows = held.filter(F.col("random") == random).orderBy(F.xxhash64("text")).limit(sample)
-        rows = rows.select("random", F.explode(strings).alias("token"))
-        tokens = rows if tokens is None else tokens.unionByName(rows)
+    texts = documents.select("text").dropna().withColumn("hash", F.xxhash64("text"))
+    marks = materialize(texts.select("hash", holds.alias("random")).distinct())  # copies of a text count once
+    first = [marks.filter(F.col("random") == random).orderBy("hash").limit(sample) for random in (True, False)]
+    rows = texts.join(F.broadcast(first[0].unionByName(first[1])), "hash").dropDuplicates(["hash"])
+    credentials = F.concat(F.filter(value, lambda v: v.rlike("[0-9]")), access, found)
+    tokens = rows.select("random", F.explode(F.when(F.col("random"), credentials).otherwise(ordinary)).alias("token"))
     codes = tokens.withColumn("codes", _codes(F.col("token")))
     pairs = F.zip_with(F.concat(F.array(F.lit(0)), "codes"), "codes", _pair)
     counts = codes.select("random", F.explode(pairs).alias("pair")).dropna().groupBy("random", "pair").count().collect()
