@@ -15,8 +15,10 @@ from deskdata.config import fresh_dir
 from deskdata.llm import (
     byte_bpe,
     contamination,
+    filter_audit,
     main_text,
     near_duplicates,
+    packing,
     quality,
     secrets,
     subword_lattice,
@@ -116,3 +118,15 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens stand in training sequences of 1,024."""
+    return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each step of every order of five document filters removes, by language, and the good and toxic documents among it."""
+    kinds = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    counts = filter_audit.document_failures(_table(spark, folder, "documents"), F.col("lang"), _table(spark, folder, "labels"), kinds)
+    return filter_audit.audit_filters(counts, "".join(filter_audit.FILTERS), list(kinds))
