@@ -32,7 +32,6 @@ from pyspark.sql import types as T
 from deskdata.llm.text import buffers, ragged, slices, span_hashes
 from deskdata.llm.token_cache import TokenCache
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LETTER, NUMBER, OTHER, SPACE, BLANK = range(5)  # BLANK: white space other than U+0020
 _BLANKS = [*range(9, 14), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: States: outside a contraction, one or two of its letters to come, and just after its last.
@@ -107,7 +106,8 @@ class ByteBPE:
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        merging = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        # slices are merged as they are: this pattern takes any text whole
+        merging = tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self.cache = TokenCache(lambda parts: [merging.encode_ordinary(part) for part in parts])
         pieces = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -139,8 +139,8 @@ class ByteBPE:
 
 
 @lru_cache(1)
-def _loaded(ranks_file: str | None) -> ByteBPE:
-    """The encoder of this process; tasks that run in it one after the other share what it remembers."""
+def loaded(ranks_file: str | None) -> ByteBPE:
+    """The encoder of this process. Tasks use it one after the other, and forget their slices when they end."""
     return ByteBPE(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
@@ -165,13 +165,14 @@ def encode_documents(
     schema = T.StructType([given.schema[c] for c in keep] + [T.StructField(*field) for field in extra])
 
     def encode(batches):
-        model = _loaded(ranks_file)
+        model = loaded(ranks_file)
         for batch in slices(batches):
             ids, first = model.encode(batch["text"])
             out = [pa.array(np.diff(first)), _binary(ids, first).cast(pa.binary())]
             if decoded:
                 out.append(model.decode(ids, first).cast(pa.binary()))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), *out], schema.names)
+        model.cache.forget()
 
     return given.mapInArrow(encode, schema)
 
@@ -180,7 +181,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str | None = None) -> DataF
     """``doc_id`` and ``text`` from ``doc_id`` and ``ids`` as ``encode_documents`` stores them."""
 
     def decode(batches):
-        model = _loaded(ranks_file)
+        model = loaded(ranks_file)
         for batch in slices(batches, "ids"):
             ids, offsets = buffers(batch["ids"].cast(pa.large_binary()))
             text = model.decode(np.ascontiguousarray(ids).view(np.uint32), offsets // 4)

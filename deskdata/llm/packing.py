@@ -11,10 +11,8 @@ and every round is written to the shared folder before the next one starts.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskdata.config import fresh_dir
-from deskdata.llm.byte_bpe import boundaries
-from deskdata.llm.text import buffers, ragged, slices, span_hashes
-from deskdata.llm.token_cache import TokenCache
+from deskdata.llm.byte_bpe import loaded
+from deskdata.llm.text import ragged, slices
 
 PIECE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int32()), ("ids_crc32", pa.int64())])
 #: A sequence under construction: how many tokens it holds, in which pieces.
@@ -95,33 +92,6 @@ def _packed(parts: Iterator[tuple[np.ndarray, np.ndarray, pa.StructArray]], capa
         yield packed()
 
 
-class _Encoder:
-    """Ids of whole texts; recurring slices between boundaries are encoded once."""
-
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_file(tokenizer_file)
-        model.encode_special_tokens = True  # their names in a text are ordinary text
-        self.cache = TokenCache(lambda parts: [e.ids for e in model.encode_batch_fast(parts, add_special_tokens=False)], most=200_000)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = buffers(texts)
-        if not len(data):
-            return np.empty(0, np.int32), np.zeros(len(offsets), np.int64)
-        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-        at = np.concatenate([np.flatnonzero((data & 0xC0) != 0x80), [len(data)]])
-        edges = np.concatenate([at[boundaries(points, np.searchsorted(at, offsets[:-1]))], [len(data)]])
-        spans = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data)))
-        ids, counts = self.cache.ids(span_hashes(data, edges[:-1], edges[1:]), lambda i: spans.take(pa.array(i)))
-        return ids, np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(edges, offsets)]
-
-
-@lru_cache(1)
-def _encoder(tokenizer_file: str | None) -> _Encoder:
-    return _Encoder(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-
-
 def _cut(doc_ids: pa.Array, ids: np.ndarray, first: np.ndarray, capacity: int, end_id: int) -> pa.StructArray:
     """The pieces of each document with its end id: only the first one may be shorter than ``capacity``."""
     ids = np.insert(ids.astype("<u4"), first[1:], end_id)
@@ -140,7 +110,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, first: np.ndarray, capacity: int, e
 
 
 def pack_documents(
-    documents: DataFrame, capacity: int = 1024, end_id: int = 2, slack: int = 0, task_pieces: int = TASK_PIECES, tokenizer_file: str | None = None
+    documents: DataFrame, capacity: int = 1024, end_id: int = 2, slack: int = 0, task_pieces: int = TASK_PIECES, ranks_file: str | None = None
 ) -> DataFrame:
     """One row per piece of every document: its place in a sequence of at most ``capacity`` tokens.
 
@@ -159,7 +129,7 @@ def pack_documents(
     path = fresh_dir(spark, "packing")
 
     def encode_and_pack(batches):
-        model = _encoder(tokenizer_file)
+        model = loaded(ranks_file)
 
         def items():
             for batch in slices(batches):
@@ -167,6 +137,7 @@ def pack_documents(
                 yield pieces.field("length").to_numpy().astype(np.int64), np.ones(len(pieces), np.int64), pieces
 
         yield from _packed(items(), capacity, task_pieces, 0)
+        model.cache.forget()
 
     def merge(batches, turn):
         items = ((b["size"].to_numpy().astype(np.int64), b["pieces"].value_lengths().to_numpy().astype(np.int64), b["pieces"].flatten()) for b in batches)
