@@ -77,6 +77,24 @@ def _blocks(items: DataFrame, size: int) -> Iterator[list[Row]]:
         yield block
 
 
+def _matches(batch: pa.RecordBatch, index: ItemIndex, similarity: float) -> Iterator[tuple[int, int, int]]:
+    """Every row that holds an item of the index: (row, item, shingles shared), by exact containment."""
+    found = words(batch["text"])
+    for n in index.tables:
+        runs, first = ngrams(found, n)
+        at, hit = index.candidates(runs, n)
+        docs = np.searchsorted(first, at, "right") - 1
+        for d, i in sorted(set(zip(docs.tolist(), hit.tolist(), strict=True))):
+            wanted = index.sets[i]
+            shared = int(np.isin(wanted, runs[first[d] : first[d + 1]]).sum())
+            if shared >= similarity * len(wanted) - 1e-9:
+                yield d, i, shared
+
+
+def _given(items: DataFrame) -> DataFrame:
+    return items.select(F.col("item_id").cast("long"), "text").filter("length(text) > 0").distinct()
+
+
 def find_items(
     documents: DataFrame, items: DataFrame, width: int = 5, similarity: float = 0.8, block_chars: int = 8_000_000
 ) -> DataFrame:
@@ -88,25 +106,17 @@ def find_items(
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    given = items.select(F.col("item_id").cast("long"), "text").filter("length(text) > 0").distinct()
     out = spark.createDataFrame([], SCHEMA)
-    for block in _blocks(given, block_chars):
+    for block in _blocks(_given(items), block_chars):
         index = spark.sparkContext.broadcast(ItemIndex(block, width, similarity))
 
         def search(batches, index=index):
             own = index.value
             for batch in slices(batches):
-                found = words(batch["text"])
-                rows = []
-                for n in own.tables:
-                    runs, first = ngrams(found, n)
-                    at, hit = own.candidates(runs, n)
-                    docs = np.searchsorted(first, at, "right") - 1
-                    for d, i in sorted(set(zip(docs.tolist(), hit.tolist(), strict=True))):
-                        wanted = own.sets[i]
-                        shared = int(np.isin(wanted, runs[first[d] : first[d + 1]]).sum())
-                        if shared >= similarity * len(wanted) - 1e-9:
-                            rows.append((batch["doc_id"][d].as_py(), own.ids[i], shared, len(wanted), shared / len(wanted)))
+                rows = [
+                    (batch["doc_id"][d].as_py(), own.ids[i], shared, len(own.sets[i]), shared / len(own.sets[i]))
+                    for d, i, shared in _matches(batch, own, similarity)
+                ]
                 columns = list(zip(*rows, strict=True)) or [[]] * 5
                 kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
                 yield pa.RecordBatch.from_arrays(
@@ -116,3 +126,23 @@ def find_items(
 
         out = out.unionByName(texts.mapInArrow(search, SCHEMA))
     return out
+
+
+def without_items(
+    documents: DataFrame, items: DataFrame, width: int = 5, similarity: float = 0.8, block_chars: int = 8_000_000
+) -> DataFrame:
+    """The documents that hold no item, judged as in ``find_items`` but dropped in the same scan, whatever their ids.
+
+    Each block of items is one more filter on what the blocks before it left.
+    """
+    for block in _blocks(_given(items), block_chars):
+        index = documents.sparkSession.sparkContext.broadcast(ItemIndex(block, width, similarity))
+
+        def clean(batches, index=index):
+            for batch in slices(batches):
+                keep = np.ones(batch.num_rows, bool)
+                keep[[d for d, _, _ in _matches(batch, index.value, similarity)]] = False
+                yield batch.filter(pa.array(keep))
+
+        documents = documents.mapInArrow(clean, documents.schema)
+    return documents
