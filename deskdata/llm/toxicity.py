@@ -223,10 +223,10 @@ def _evidence(toxic, clean, rate: float):
     return value.where(share > rate, 0.0)
 
 
-def learn_entries(sample: DataFrame, model: list, support: int = 3, precision: float = 0.8, most: int = 20_000) -> tuple:
+def learn_entries(sample: DataFrame, model: list, support: int = 3, precision: float = 0.8) -> tuple:
     """(sorted feature hashes, their scores, score without any) from ``doc_id, text, label`` rows.
 
-    At most ``most`` candidate features, the most frequent in toxic documents, reach the driver.
+    The driver weighs every feature that passes ``support`` and ``precision``; the bounded sample bounds them.
     """
 
     def explode(batches):
@@ -250,7 +250,6 @@ def learn_entries(sample: DataFrame, model: list, support: int = 3, precision: f
     counts = held.groupBy("feature").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     tried = log(counts.filter(F.col("toxic") + F.col("clean") >= support).count() + 1)
     strong = counts.filter((F.col("toxic") >= support) & (F.col("toxic") >= precision * (F.col("toxic") + F.col("clean"))))
-    strong = strong.orderBy(F.desc("toxic"), "clean", "feature").limit(most)
     table = held.join(F.broadcast(strong), "feature").toPandas()
     left, rest = table[table["label"] == 1], toxic
     chosen = []
