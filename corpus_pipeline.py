@@ -5,7 +5,8 @@ where ``docs`` has the columns of the ``documents`` table, and returns what
 the next one works on: documents judged toxic are dropped, one document of
 each near-duplicate group stays, documents that hold benchmark items are
 dropped, secrets are masked, and the last stage encodes what is left.
-Documents without an id or a text pass every filter.
+Documents without a text pass every filter, and those without an id are never
+taken for copies.
 """
 
 from __future__ import annotations
@@ -19,10 +20,6 @@ from deskdata.llm import byte_bpe, contamination, near_duplicates, secrets, toxi
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.select(COLUMNS).join(ids.select("doc_id").distinct(), "doc_id", "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are likelier toxic than not, as learned from the ``labels`` table."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").cast("int").alias("label"))
@@ -31,13 +28,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies."""
-    groups = near_duplicates.near_duplicates(docs)
-    return _without(docs, groups.filter("component_id < doc_id"))
+    copies = near_duplicates.near_duplicates(docs).filter("component_id < doc_id").select("doc_id").distinct()
+    return docs.select(COLUMNS).join(copies, "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table."""
-    return _without(docs, contamination.find_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    return contamination.without_items(docs.select(COLUMNS), spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
