@@ -14,7 +14,7 @@ sent as strings convert; text is cut to its column width in characters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,9 @@ STRICT = {
     "mode": "PERMISSIVE",
 }
 
-TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+#: How records are written: nulls kept, times in UTC to the microsecond.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT}
 
 
 def first_char(text: Column) -> Column:
@@ -136,24 +138,33 @@ def write_json_snapshot(df: DataFrame, path: str, partition_by: list[str] | None
     writer.json(path)
 
 
-def write_json_array_snapshots(
-    df: DataFrame, path: str, partition_col: str = "run_id", max_records: int = 5_000
+def write_json_arrays(
+    df: DataFrame, path: str, runs: DataFrame, order: tuple[str, str] = ("page_no", "pos"), pages_per_file: int = 10_000
 ) -> None:
-    """Write each ``partition_col`` value's records as JSON array files, keys sorted, nulls kept.
-
-    A value's records are spread over ``ceil(n / max_records)`` buckets by a
-    hash of the record (about ``max_records`` each), and each bucket becomes
-    one file holding one JSON array, so only bounded groups are gathered in a
-    task and a run of any size is written in parallel.
+    """Write one JSON array per run to a new ``path``, its records in ``order``, keys sorted, nulls kept.
+
+    ``df`` has ``run_id``, the ``order`` columns, which are not written, and
+    the fields of the records; ``runs`` names every run to write, and one
+    without records becomes ``[]``. A run is one file,
+    ``run_id=<id>/part=0/...``, with one record to a line. A run of more than
+    ``pages_per_file`` pages is written as several parts in parallel; the
+    first opens the array, the last closes it, and together, in order of
+    ``part``, they are the text of one array. Nothing is gathered in memory.
     """
-    fields = sorted(df.drop(partition_col).schema.fields, key=lambda f: f.name)
-    doc = F.struct(*[sorted_keys(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in fields])
-    options = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT}
-    records = df.select(partition_col, F.to_json(doc, options).alias("j"))
-    sizes = records.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_n"))
-    buckets = F.greatest(F.ceil(F.col("_n") / F.lit(max_records)), F.lit(1))
-    keyed = records.join(sizes, partition_col).withColumn("_b", F.pmod(F.xxhash64("j"), buckets))
-    files = keyed.groupBy(partition_col, "_b").agg(
-        F.concat(F.lit("[\n"), F.array_join(F.collect_list("j"), ",\n"), F.lit("\n]")).alias("value")
+    page = order[0]
+    doc = with_sorted_keys(df.drop("run_id", *order)).columns
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    text = F.to_json(F.struct(*[sorted_keys(F.col(f"`{c}`"), fields[c]).alias(c) for c in doc]), JSON_OPTIONS)
+    run = F.coalesce(F.col("run_id").cast("string"), F.lit("")).alias("run_id")  # never null, so that writing keeps the order
+    part = F.coalesce(F.floor(F.col(page) / F.lit(pages_per_file)), F.lit(0)).cast("bigint").alias("part")
+    rows = df.select(run, part, *order, text.alias("value"))
+    ends = rows.groupBy("run_id").agg(F.min("part").alias("first"), F.max("part").alias("last"))
+    rows = runs.select(run).distinct().join(ends, "run_id", "left").join(rows, ["run_id"], "left")
+    in_part = Window.partitionBy("run_id", "part").orderBy(*order)
+    opens = (F.row_number().over(in_part) == 1) & (F.col("part") == F.col("first"))
+    closes = F.lead(F.lit(1)).over(in_part).isNull() & (F.col("part") == F.col("last"))
+    line = F.when(F.col("value").isNull(), "[]").otherwise(
+        F.concat(F.when(opens, "[").otherwise(""), "value", F.when(closes, "]").otherwise(","))
     )
-    files.select(partition_col, "value").write.option("maxRecordsPerFile", 1).partitionBy(partition_col).text(path)
+    lines = rows.withColumn("part", F.coalesce("part", F.lit(0))).withColumn("value", line)
+    lines.select("run_id", "part", "value").write.partitionBy("run_id", "part").text(path)

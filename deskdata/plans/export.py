@@ -8,9 +8,9 @@ found and the record count. A failed ticket run writes nothing and reports
 ``failed``. Users are not deduplicated; a run stopped by a failed page keeps
 what arrived before it.
 
-A run's snapshot is a folder of JSON-array files (each at most a few
-thousand records), written in parallel; ``sources.snapshots.json_array_scan``
-reads a folder or a single file.
+A run's snapshot is one JSON array in page order (``functions.json``), which
+``sources.snapshots.read_json_arrays`` reads back with each record's run and
+place.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskdata.config import DEFAULT_START_TIME, fresh_dir
-from deskdata.functions.json import flattened_paths, write_json_array_snapshots
-from deskdata.operators.versions import first_arrival
+from deskdata.functions.json import flattened_paths, write_json_arrays
+from deskdata.operators.reuse import materialize
+from deskdata.operators.versions import ARRIVAL, first_arrival
 from deskdata.sources import landed
+from deskdata.sources.pages import OK, ticket_page_scan, ticket_run_bounds, user_page_scan, user_run_bounds
 from deskdata.sources.pages import page_chain_audit as audit_pages
-from deskdata.sources.pages import ticket_page_scan, user_page_scan
 
 
 def since_filter(df: DataFrame, start_time: int, col: str = "updated_at") -> DataFrame:
@@ -49,9 +50,18 @@ def exported_users(spark: SparkSession, root: str) -> DataFrame:
     return user_page_scan(pages, landed.user_records(spark, root), require_first_ok=True)
 
 
-def _export_report(records: DataFrame, runs: DataFrame, entity: str) -> DataFrame:
-    columns = [p for p in flattened_paths(records.drop("run_id", "page_no", "pos").schema)]
-    counts = records.groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))
+def exporting_runs(pages: DataFrame, entity: str) -> DataFrame:
+    """The runs that yield a snapshot, if perhaps an empty one: one column, ``run_id``."""
+    if entity == "tickets":
+        return ticket_run_bounds(pages).filter(~F.col("aborted")).select("run_id")
+    return user_run_bounds(pages).filter(F.col("first_status") == OK).select("run_id")
+
+
+def export_report(records: DataFrame, runs: DataFrame, entity: str) -> DataFrame:
+    """Per run of ``entity``: verdict, records kept (NULL if failed), and the columns that hold a value in any of them."""
+    paths = flattened_paths(records.drop(*ARRIVAL).schema)
+    found = [F.when(F.count(F.col(".".join(f"`{x}`" for x in p.split(".")))) > 0, F.lit(p)) for p in paths]
+    counts = records.groupBy("run_id").agg(F.count(F.lit(1)).alias("records"), F.array_compact(F.array(*found)).alias("columns"))
     return (
         runs.filter(F.col("entity") == entity)
         .select("run_id", "verdict")
@@ -60,27 +70,28 @@ def _export_report(records: DataFrame, runs: DataFrame, entity: str) -> DataFram
             "run_id",
             F.lit(entity).alias("entity"),
             "verdict",
-            F.when(F.col("verdict") == "failed", F.lit(None)).otherwise(F.coalesce("records", F.lit(0))).alias("records"),
-            F.array(*[F.lit(c) for c in columns]).alias("columns"),
+            F.when(F.col("verdict") == "failed", F.col("records")).otherwise(F.coalesce("records", F.lit(0))).alias("records"),
+            F.coalesce("columns", F.array().cast("array<string>")).alias("columns"),
         )
     )
 
 
-def run_export(spark: SparkSession, root: str, target: str, start_time: int = DEFAULT_START_TIME) -> str:
+def run_export(spark: SparkSession, root: str, target: str, start_time: int = DEFAULT_START_TIME) -> dict[str, DataFrame]:
     """Run the ticket export, then the user export; write snapshots and a report.
 
     Writes ``tickets/run_id=*/``, ``users/run_id=*/`` and ``report/`` under
-    ``target`` and returns ``target``.
+    ``target``, and returns the records of each, as exported. They are stored
+    once and every output is made from that.
     """
-    runs = audit_pages(landed.landed_pages(spark, root)).cache()
-    tickets = exported_tickets(spark, root, start_time)
-    write_json_array_snapshots(tickets.drop("page_no", "pos"), f"{target}/tickets")
-    users = exported_users(spark, root)
-    write_json_array_snapshots(users.drop("page_no", "pos"), f"{target}/users")
-    report = _export_report(tickets, runs, "tickets").unionByName(_export_report(users, runs, "users"))
-    report.write.parquet(f"{target}/report")
-    runs.unpersist()
-    return target
+    pages = landed.landed_pages(spark, root)
+    runs = materialize(audit_pages(pages))
+    kept, reports = {}, []
+    for entity, records in (("tickets", exported_tickets(spark, root, start_time)), ("users", exported_users(spark, root))):
+        kept[entity] = materialize(records)
+        write_json_arrays(kept[entity], f"{target}/{entity}", exporting_runs(pages, entity))
+        reports.append(export_report(kept[entity], runs, entity))
+    reports[0].unionByName(reports[1]).write.parquet(f"{target}/report")
+    return kept
 
 
 def fetch_ticket_export(spark: SparkSession, root: str, start_time: int = DEFAULT_START_TIME) -> DataFrame:
@@ -88,14 +99,13 @@ def fetch_ticket_export(spark: SparkSession, root: str, start_time: int = DEFAUL
 
     Columns: run_id, id, updated_at and the (page_no, pos) of the kept arrival.
     """
-    run_export(spark, root, fresh_dir(spark, "export"), start_time)
-    return exported_tickets(spark, root, start_time).select("run_id", "id", "updated_at", "page_no", "pos")
+    kept = run_export(spark, root, fresh_dir(spark, "export"), start_time)
+    return kept["tickets"].select("run_id", "id", "updated_at", "page_no", "pos")
 
 
 def fetch_user_export(spark: SparkSession, root: str) -> DataFrame:
     """Run the export job and return the user records each user run kept."""
-    run_export(spark, root, fresh_dir(spark, "export"))
-    return exported_users(spark, root).select("run_id", "page_no", "pos", "id")
+    return run_export(spark, root, fresh_dir(spark, "export"))["users"].select("run_id", "page_no", "pos", "id")
 
 
 def user_key_collisions(spark: SparkSession, root: str) -> DataFrame:

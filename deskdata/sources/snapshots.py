@@ -99,3 +99,51 @@ def json_array_scan(spark, path: str, schema: str, lines: bool = False) -> DataF
     if not lines:
         reader = reader.option("multiLine", True)
     return reader.json(path)
+
+
+# --------------------------------------------------------------------------- arrays of export runs
+
+
+def read_json_arrays(spark, path: str) -> DataFrame:
+    """The records of run arrays as ``write_json_arrays`` wrote them: ``run_id, place, doc, opens, closes``.
+
+    ``doc`` is a record's text, ``place`` its order in the run, and ``opens``
+    and ``closes`` tell whether the array's brackets stand with it. As every
+    record is a line, files of any size are read by many tasks. An empty
+    array is one row with an empty ``doc``.
+    """
+    lines = spark.read.schema("value string, run_id string, part bigint").option("lineSep", "\n").text(path)
+    place = F.struct("part", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    opens, empty = F.col("value").startswith("["), F.col("value") == "[]"
+    doc = F.when(empty, "").otherwise(F.expr("substring(value, if(startswith(value, '['), 2, 1), length(value) - if(startswith(value, '['), 2, 1))"))
+    closes = F.col("value").endswith("]")
+    ends = closes | F.col("value").endswith(",")
+    return lines.select(
+        "run_id", place.alias("place"), F.when(ends, doc).otherwise(F.col("value")).alias("doc"), opens.alias("opens"), closes.alias("closes"),
+        ends.alias("ended"),
+    )
+
+
+def array_gate(records: DataFrame) -> DataFrame:
+    """Per run: whether its records form exactly one JSON array of objects, and how many there are."""
+    whole = F.col("ended") & (is_json_document(F.col("doc")) & F.col("doc").startswith("{") | (F.col("doc") == ""))
+    judged = records.select("run_id", "place", "opens", "closes", whole.alias("whole"), (F.col("doc") != "").alias("held"))
+    per_run = judged.groupBy("run_id").agg(
+        F.count("*").alias("lines"),
+        F.count_if("held").alias("documents"),
+        F.bool_and("whole").alias("whole"),
+        (F.count_if("opens") == 1).alias("one_start"),
+        (F.count_if("closes") == 1).alias("one_end"),
+        F.min_by("opens", "place").alias("first_opens"),
+        F.max_by("closes", "place").alias("last_closes"),
+    )
+    lone = (F.col("documents") == F.col("lines")) | (F.col("lines") == 1)  # an empty record only as an empty array
+    return per_run.select(
+        "run_id", (F.col("whole") & F.col("one_start") & F.col("one_end") & F.col("first_opens") & F.col("last_closes") & lone).alias("valid"), "documents"
+    )
+
+
+def typed_records(records: DataFrame, ddl: str) -> DataFrame:
+    """``run_id``, ``place`` and the fields declared by ``ddl``; a value of another type fails the job."""
+    options = {"mode": "FAILFAST", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+    return records.filter("doc <> ''").select("run_id", "place", F.from_json("doc", ddl, options).alias("d")).select("run_id", "place", "d.*")

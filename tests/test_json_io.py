@@ -23,8 +23,10 @@ def test_snapshot_round_trip_keeps_records_sorted_keys_and_nulls(spark, data_dir
     files = [p for p in (tmp_path / "export" / "tickets").rglob("*.txt")]
     assert files
     for f in files:
-        docs = json.loads(f.read_text())  # every file is one JSON array
-        assert isinstance(docs, list) and docs
+        docs = json.loads(f.read_text())  # every file is one JSON array, perhaps an empty one
+        assert isinstance(docs, list)
+        if not docs:
+            continue
         keys = list(docs[0].keys())
         assert keys == sorted(keys) and "external_id" in keys  # NULLs are written, keys sorted
 
