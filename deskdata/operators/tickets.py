@@ -33,7 +33,8 @@ def normalised_priority(priority: Column) -> Column:
     return F.lower(F.trim(priority))
 
 
-def _narrow(versions: DataFrame) -> DataFrame:
+def narrow_versions(versions: DataFrame) -> DataFrame:
+    """The columns of ticket records that the measures use."""
     m = "metric_set"
     return versions.select(
         "run_id",
@@ -77,7 +78,11 @@ def _narrow(versions: DataFrame) -> DataFrame:
 
 def ticket_state(versions: DataFrame) -> DataFrame:
     """One row per ticket id: its current version with derived columns, deleted included."""
-    current = latest_version(_narrow(versions), keys=("ticket_id",))
+    return derived(latest_version(narrow_versions(versions), keys=("ticket_id",)))
+
+
+def derived(current: DataFrame) -> DataFrame:
+    """Current tickets in narrow columns, with the shared business rules as columns."""
     resolved = is_resolved(F.col("status"))
     return (
         current.withColumn("is_resolved", resolved)

@@ -4,6 +4,7 @@ A stream's final result must equal the same rule applied to all records at
 once, whatever the micro-batch boundaries.
 """
 
+from deskdata.plans.dashboards_sql import AGENT_PERFORMANCE_SQL, EXECUTIVE_OVERVIEW_SQL, OPERATIONS_CONTROL_SQL
 from deskdata.plans.kpis_sql import CURRENT_TICKETS_CTE
 from deskdata.plans.snapshots_sql import SNAPSHOT_TICKET_SHRED_SQL
 from deskdata.sql_text import utc_naive
@@ -62,3 +63,10 @@ INCREMENTAL_FILE_INGEST_SQL = f"""
 WITH shred AS ({SNAPSHOT_TICKET_SHRED_SQL})
 SELECT file_path, pos, id, updated_at FROM shred
 """
+
+#: Rows and tickets of the three dashboard datasets over all records.
+DASHBOARD_REFRESH_SQL = f"""
+SELECT 'executive_overview' AS dataset, count(*) AS rows, coalesce(sum(created), 0)::BIGINT AS tickets FROM ({EXECUTIVE_OVERVIEW_SQL})
+UNION ALL SELECT 'operations_control', count(*), coalesce(sum(tickets), 0)::BIGINT FROM ({OPERATIONS_CONTROL_SQL})
+UNION ALL SELECT 'agent_performance', count(*), coalesce(sum(handled), 0)::BIGINT FROM ({AGENT_PERFORMANCE_SQL})
+"""
