@@ -54,11 +54,16 @@ def stream_ticket_volume_windows(
 def stream_sla_breach_alerts(
     spark: SparkSession, root: str, max_files_per_trigger: int | None = None, work: str | None = None
 ) -> DataFrame:
-    """One alert per ticket and target, from the first record showing a recorded time over target."""
+    """One alert per ticket and target, from the first record showing a recorded time over target.
+
+    Alerts go out when the stream has caught up with what has landed, so call
+    this at the pace at which they are wanted.
+    """
     w = _work(spark, "stream-alerts", work)
     s = table_stream(spark, root, "ticket_versions", max_files_per_trigger)
     breaches = records.breach_rows(s, landed.sla_targets(spark, root))
-    records.write_batches(records.first_breaches(breaches), f"{w}/out", f"{w}/checkpoint").awaitTermination()
+    records.write_batches(breaches, f"{w}/breaches", f"{w}/checkpoint").awaitTermination()
+    records.raise_alerts(spark, f"{w}/breaches", f"{w}/out")
     return records.alerts(records.read_batches(spark, f"{w}/out", records.ALERT_SCHEMA))
 
 

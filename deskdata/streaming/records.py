@@ -123,7 +123,6 @@ def breach_rows(stream: DataFrame, policy: DataFrame) -> DataFrame:
         F.col("id").alias("ticket_id"),
         prio.alias("priority"),
         arrival().alias("arrival"),
-        F.current_timestamp().alias("batch_at"),
         F.explode(
             F.array(
                 F.struct(F.lit("reply").alias("target"), F.when(reply > reply_target, (reply - reply_target).cast("bigint")).alias("over")),
@@ -135,32 +134,46 @@ def breach_rows(stream: DataFrame, policy: DataFrame) -> DataFrame:
         ).alias("b"),
     )
     return rows.filter(F.col("b.over").isNotNull()).select(
-        "ticket_id", F.col("b.target").alias("target"), "priority", F.col("b.over").alias("minutes_over"), "arrival", "batch_at"
+        "ticket_id", F.col("b.target").alias("target"), "priority", F.col("b.over").alias("minutes_over"), "arrival"
     )
 
 
 def first_breaches(breaches: DataFrame) -> DataFrame:
-    """Each (ticket, target) once, in the micro-batch of its first breach (state: one row per alert).
-
-    In a stream ``current_timestamp`` is the time of the micro-batch, and stays
-    that when the batch is run again. A key updated by a later batch holds two
-    such times, which tells it from a new one.
-    """
-    found = breaches.groupBy("ticket_id", "target").agg(
-        F.min("arrival").alias("arrival"),
-        F.min_by(F.struct("priority", "minutes_over"), F.col("arrival")).alias("first"),
-        F.min("batch_at").alias("_first_batch"),
-        F.max("batch_at").alias("_last_batch"),
+    """Each (ticket, target) once, as its earliest-arriving breach shows it."""
+    return breaches.groupBy("ticket_id", "target").agg(
+        F.min("arrival").alias("arrival"), F.min_by(F.struct("priority", "minutes_over"), F.col("arrival")).alias("first")
     )
-    return found.filter("_first_batch = _last_batch").drop("_first_batch", "_last_batch")
 
 
+BREACH_SCHEMA = (
+    "ticket_id bigint, target string, priority string, minutes_over bigint, "
+    "arrival struct<run_id: string, page_no: bigint, pos: int>"
+)
 ALERT_SCHEMA = (
     "ticket_id bigint, target string, arrival struct<run_id: string, page_no: bigint, pos: int>, "
     "first struct<priority: string, minutes_over: bigint>"
 )
 
 
+def raise_alerts(spark: SparkSession, found: str, sink: str) -> None:
+    """Write an alert for every breach under ``found`` whose ticket and target have none in ``sink`` yet.
+
+    Files may land in another order than their records arrived in, and an
+    alert that went out is not taken back. So breaches of all batches since
+    the last alerts are looked at together, once the stream has caught up.
+    The alerts take the number of the newest batch; doing it again for the
+    same batches adds nothing.
+    """
+    breaches = read_batches(spark, found, f"{BREACH_SCHEMA}, batch bigint")
+    raised = read_batches(spark, sink, f"{ALERT_SCHEMA}, batch bigint")
+    newest = breaches.agg(F.max("batch")).first()[0]
+    done = raised.agg(F.max("batch")).first()[0]
+    if newest is None or done == newest:
+        return
+    fresh = breaches if done is None else breaches.filter(F.col("batch") > done)
+    write_once(first_breaches(fresh).join(raised, ["ticket_id", "target"], "left_anti"), f"{sink}/batch={newest}")
+
+
 def alerts(emitted: DataFrame) -> DataFrame:
     return emitted.select(
         "ticket_id",

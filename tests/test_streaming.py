@@ -54,11 +54,7 @@ def split_root(data_dir, tmp_path_factory):
     return str(out)
 
 
-# An alert that went out is not taken back, so alerts follow the order of arrival (tested below).
-ANY_ORDER = [c for c in CASES if c[0] is not jobs.stream_sla_breach_alerts]
-
-
-@pytest.mark.parametrize("job,sql", ANY_ORDER, ids=[c[0].__name__ for c in ANY_ORDER])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_stream_result_is_independent_of_batches(spark, data_dir, split_root, job, sql):
     result = job(spark, split_root, max_files_per_trigger=3)
     assert_matches(result, sql, f"{data_dir}/sf0.01")
@@ -75,7 +71,7 @@ def test_each_alert_is_written_once(spark, data_dir, tmp_path):
         target = root / "ticket_versions.parquet" / f"part-{i}.parquet"
         pq.write_table(feed.slice(i * size, size), str(target))
         os.utime(target, (1_000_000 + i, 1_000_000 + i))
-        if i in (3, 5):  # the second call starts again from the checkpoint
+        if i in (1, 3, 5):  # later calls start again from the checkpoint
             result = jobs.stream_sla_breach_alerts(spark, str(root), max_files_per_trigger=1, work=work)
     assert_matches(result, q.STREAM_SLA_BREACH_ALERTS_SQL, source)
     written = spark.read.parquet(f"{work}/out")
