@@ -9,12 +9,14 @@ listing is one small write, so a batch counts either whole or not at all.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskdata.operators.publish import read_if_present
 
-LOG = "batch_id bigint, version string, bucket int"
+LOG = "turn bigint, batch string, version string, bucket int, figures map<string, bigint>"
 #: The listing of a batch that touched no bucket.
 NO_BUCKET = -1
 
@@ -24,25 +26,39 @@ def bucket_of(key: str, buckets: int) -> Column:
 
 
 def logged(spark: SparkSession, target: str) -> DataFrame:
-    """Every batch's version and buckets."""
+    """Every batch in the order applied (``turn``), with its version, buckets and figures."""
     found = read_if_present(spark, f"{target}/_log", LOG)
     return spark.createDataFrame([], LOG) if found is None else found
 
 
-def log_batch(spark: SparkSession, target: str, batch_id: int, version: str, buckets: list[int]) -> None:
-    """Make a written version count, with all its buckets at once."""
-    rows = [(batch_id, version, b) for b in buckets or [NO_BUCKET]]
+def log_batches(spark: SparkSession, target: str, version: str, buckets: list[int], batches: dict[str, dict[str, int]]) -> None:
+    """Make a written version count, all its buckets and the figures of its batches in one write."""
+    turn = (logged(spark, target).agg(F.max("turn")).first()[0] or 0) + 1
+    rows = [(turn + i, batch, version, NO_BUCKET, figures) for i, (batch, figures) in enumerate(batches.items())]
+    rows += [(rows[-1][0], rows[-1][1], version, b, None) for b in buckets]
     spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(f"{target}/_log")
 
 
+def write_buckets(df: DataFrame, target: str, name: str, version: str) -> None:
+    """Write the buckets of ``df`` (column ``bucket``), one file each; they count once their version is logged."""
+    df.repartition("bucket").write.partitionBy("bucket").parquet(f"{target}/{name}/v={version}")
+
+
+def read_version(spark: SparkSession, target: str, name: str, schema: str, version: str) -> DataFrame:
+    """The buckets that one version wrote, logged or not."""
+    return spark.read.schema(f"{schema}, bucket int").parquet(f"{target}/{name}/v={version}")
+
+
 def read_buckets(spark: SparkSession, target: str, name: str, schema: str, buckets: list[int] | None = None) -> DataFrame:
-    """The current rows of table ``name``, of all buckets or of some."""
+    """The current rows of table ``name``, of all buckets or of some, with their ``bucket``."""
     log = logged(spark, target).filter(F.col("bucket") != NO_BUCKET)
     if buckets is not None:
         log = log.filter(F.col("bucket").isin(buckets))
-    newest = log.groupBy("bucket").agg(F.max_by("version", "batch_id").alias("version")).collect()  # one row per bucket
-    if not newest:
+    newest = log.groupBy("bucket").agg(F.max_by("version", "turn").alias("version"))
+    held = {r["version"]: r["buckets"] for r in newest.groupBy("version").agg(F.collect_list("bucket").alias("buckets")).collect()}
+    if not held:
         return spark.createDataFrame([], f"{schema}, bucket int")
-    paths = [f"{target}/v={r['version']}/{name}/bucket={r['bucket']}" for r in newest]
-    rows = spark.read.schema(schema).parquet(*paths)
-    return rows.withColumn("bucket", F.regexp_extract(F.col("_metadata.file_path"), "bucket=([0-9]+)", 1).cast("int"))
+    base = f"{target}/{name}"
+    rows = spark.read.schema(f"{schema}, v string, bucket int").option("basePath", base).parquet(*[f"{base}/v={v}" for v in held])
+    current = reduce(lambda a, b: a | b, [(F.col("v") == v) & F.col("bucket").isin(own) for v, own in held.items()])
+    return rows.filter(current).drop("v")

@@ -9,162 +9,168 @@ back. Metrics, via and tag rows are projections of the stored ticket, so a
 changed ticket's child rows are replaced with its new version's and removed
 tags disappear.
 
-Every batch is published as a new table version only after all its tables
-are written, and appends one audit row per table (rows inserted, replaced,
-rows after, outcome). The audit log doubles as the job's progress record:
-a restarted job skips runs it already logged, so no batch applies twice.
-
-Each batch rewrites the stored tables; on a cluster with a table format
-that supports MERGE, the same ``upsert`` plan feeds a MERGE instead.
+The tables are stored in buckets by ticket (``operators.buckets``), and a batch
+reads and writes only the buckets its own tickets fall into. One write at the
+end makes the new buckets count and records the run with its figures (rows
+inserted, replaced, and after it). So a job that breaks off leaves either
+nothing of a run or all of it, and a restarted one skips what was recorded.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskdata.config import fresh_dir
 from deskdata.operators import shred
-from deskdata.operators.publish import publish, read_current, read_if_present, write_version
+from deskdata.operators.buckets import bucket_of, log_batches, logged, read_buckets, read_version, write_buckets
+from deskdata.operators.publish import new_version
+from deskdata.operators.reuse import materialize
 from deskdata.operators.upsert import upsert
 from deskdata.operators.versions import latest_version
+from deskdata.schemas import LANDED
 from deskdata.sources import landed
 from deskdata.sources.pages import ticket_page_scan, ticket_run_bounds, user_page_scan
 
-TICKET_TABLES = ("tickets", "ticket_metrics", "via", "tags")
+Project = Callable[..., DataFrame]
+
+#: The tables made of stored tickets and users, each by its projection of the stored records.
+TICKET_TABLES: dict[str, Project] = {
+    "tickets": shred.shred_tickets,
+    "ticket_metrics": shred.shred_ticket_metrics,
+    "via": shred.shred_via,
+    "tags": shred.explode_tags,
+}
+USER_TABLES: dict[str, Project] = {"users": shred.shred_users}
+STATES = {"tickets": LANDED["ticket_versions"], "users": LANDED["user_records"]}
+#: Buckets of a new store; enough that one of them is a small share of what a large store holds.
+BUCKETS = 16
+
+
+def _tag_rows(records: DataFrame) -> Column:
+    return F.size(F.coalesce("tags", F.array().cast("array<string>"))) if "tags" in records.columns else F.lit(0)
+
+
+def stored_state(spark: SparkSession, target: str, entity: str = "tickets") -> DataFrame:
+    """The stored record of every ticket or user, with its arrival."""
+    return read_buckets(spark, target, "state", STATES[entity]).drop("bucket")
+
+
+def stored_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A table as the last applied run left it."""
+    entity = "users" if name in USER_TABLES else "tickets"
+    project = (USER_TABLES | TICKET_TABLES)[name]
+    schema = project(spark.createDataFrame([], STATES[entity])).schema
+    return read_buckets(spark, target, name, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)).drop("bucket")
+
+
+def audit(spark: SparkSession, target: str) -> DataFrame:
+    """One row per applied or skipped run and table: rows inserted, replaced, and after the run."""
+    runs = logged(spark, target).filter(F.col("figures").isNotNull())
+    names = F.map_keys(F.map_filter("figures", lambda name, _: name.startswith("rows:")))
+    rows = runs.select("turn", F.col("batch").alias("run_id"), "figures", F.explode(names).alias("_name"))
+    return rows.select(
+        "run_id", F.substring("_name", 6, 100).alias("table_name"),
+        F.when(F.col("figures")["skipped"] == 1, "skipped").otherwise("applied").alias("outcome"),
+        F.col("figures")["inserted"].alias("inserted"), F.col("figures")["replaced"].alias("replaced"),
+        F.col("figures")[F.col("_name")].alias("rows_after"),
+    )
 
 
-def _logged_runs(spark: SparkSession, target: str) -> set[str]:
-    audit = read_if_present(spark, f"{target}/_audit")
-    return set() if audit is None else {r[0] for r in audit.select("run_id").distinct().collect()}
+def _rows_after(spark: SparkSession, target: str, tables) -> dict[str, int]:
+    """Rows per table after the last recorded run."""
+    last = logged(spark, target).filter(F.col("figures").isNotNull()).agg(F.max_by("figures", "turn")).first()[0] or {}
+    return {f"rows:{name}": last.get(f"rows:{name}", 0) for name in tables}
 
 
-def _tag_entries(state: DataFrame) -> DataFrame:
-    return state.select(F.coalesce(F.sum(F.when(F.col("tags").isNotNull(), F.size("tags"))), F.lit(0)).alias("n"))
+def _figures(before: dict[str, int], inserted: int = 0, replaced: int = 0, tags: int = 0, skipped: bool = False) -> dict[str, int]:
+    after = {name: rows + (tags if name == "rows:tags" else inserted) for name, rows in before.items()}
+    return {"inserted": inserted, "replaced": replaced, "skipped": int(skipped), **after}
 
 
-def _append_audit(spark: SparkSession, target: str, rows: DataFrame) -> None:
-    rows.write.mode("append").parquet(f"{target}/_audit")
+def _write_tables(spark: SparkSession, merged: DataFrame, target: str, version: str, entity: str) -> DataFrame:
+    """Write the merged records and every table made of them, by bucket; the records as written."""
+    write_buckets(merged, target, "state", version)
+    state = read_version(spark, target, "state", f"{STATES[entity]}, _action string", version)
+    for name, project in (TICKET_TABLES if entity == "tickets" else USER_TABLES).items():
+        write_buckets(project(state, keep=("bucket",)), target, name, version)
+    return state
 
 
-def apply_ticket_runs(spark: SparkSession, root: str, target: str) -> str:
+def apply_run(spark: SparkSession, target: str, run_id: str, rows: DataFrame, entity: str = "tickets", buckets: int = BUCKETS) -> None:
+    """Upsert one run's records into the store under ``target``."""
+    tables = TICKET_TABLES if entity == "tickets" else USER_TABLES
+    before = _rows_after(spark, target, tables)
+    batch = materialize(latest_version(rows, order=("page_no", "pos")).withColumn("bucket", bucket_of("id", buckets)))
+    touched = [r[0] for r in batch.select("bucket").distinct().collect()]
+    version = new_version()
+    if not touched:
+        log_batches(spark, target, version, [], {run_id: _figures(before)})
+        return
+    stored = read_buckets(spark, target, "state", STATES[entity], touched)
+    state = _write_tables(spark, upsert(stored, batch), target, version, entity)
+    was = stored.agg(F.coalesce(F.sum(_tag_rows(stored)), F.lit(0))).first()[0]
+    now = state.agg(
+        F.count_if(F.col("_action") == "inserted"), F.count_if(F.col("_action") == "replaced"), F.coalesce(F.sum(_tag_rows(state)), F.lit(0))
+    ).first()
+    log_batches(spark, target, version, touched, {run_id: _figures(before, now[0], now[1], now[2] - was)})
+
+
+def _applied(spark: SparkSession, target: str) -> set[str]:
+    return {r[0] for r in logged(spark, target).select("batch").distinct().collect()}
+
+
+def apply_ticket_runs(spark: SparkSession, root: str, target: str, buckets: int = BUCKETS) -> str:
     """Apply every not-yet-applied ticket run under ``target``; returns ``target``."""
     pages = landed.landed_pages(spark, root)
     versions = landed.ticket_versions(spark, root)
-    runs = ticket_run_bounds(pages).select("run_id", "aborted").orderBy("run_id").collect()
-    done = _logged_runs(spark, target)
-    for run in runs:
-        run_id, aborted = run["run_id"], run["aborted"]
-        if run_id in done:
+    done = _applied(spark, target)
+    for run in ticket_run_bounds(pages).select("run_id", "aborted").orderBy("run_id").collect():
+        if run["run_id"] in done:
             continue
-        try:
-            state = read_current(spark, target, "state")
-        except FileNotFoundError:
-            state = None
-        if aborted:
-            if state is None:
-                counts = {t: 0 for t in TICKET_TABLES}
-            else:
-                n = state.count()
-                counts = {"tickets": n, "ticket_metrics": n, "via": n, "tags": _tag_entries(state).first()[0]}
-            audit = reduce(
-                DataFrame.unionByName,
-                [
-                    spark.range(1).select(
-                        F.lit(run_id).alias("run_id"), F.lit(t).alias("table_name"), F.lit("skipped").alias("outcome"),
-                        F.lit(0).cast("bigint").alias("inserted"), F.lit(0).cast("bigint").alias("replaced"),
-                        F.lit(counts[t]).cast("bigint").alias("rows_after"),
-                    )
-                    for t in TICKET_TABLES
-                ],
-            )
-            _append_audit(spark, target, audit)
+        if run["aborted"]:
+            figures = _figures(_rows_after(spark, target, TICKET_TABLES), skipped=True)
+            log_batches(spark, target, new_version(), [], {run["run_id"]: figures})
             continue
-        batch_rows = ticket_page_scan(pages.filter(F.col("run_id") == run_id), versions.filter(F.col("run_id") == run_id))
-        batch = latest_version(batch_rows, order=("page_no", "pos"))
-        if state is None:
-            state = batch.limit(0)
-        merged = upsert(state, batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            new_state = merged.drop("_action")
-            tables = {
-                "state": new_state,
-                "tickets": shred.shred_tickets(new_state),
-                "ticket_metrics": shred.shred_ticket_metrics(new_state),
-                "via": shred.shred_via(new_state),
-                "tags": shred.explode_tags(new_state),
-            }
-            stats = merged.agg(
-                F.count_if(F.col("_action") == "inserted").alias("inserted"),
-                F.count_if(F.col("_action") == "replaced").alias("replaced"),
-                F.count(F.lit(1)).alias("rows"),
-                F.coalesce(F.sum(F.when(F.col("tags").isNotNull(), F.size("tags"))), F.lit(0)).alias("tag_rows"),
-            ).first()
-            n = stats["rows"]
-            after = {"tickets": n, "ticket_metrics": n, "via": n, "tags": stats["tag_rows"]}
-            base = write_version(tables, target)
-            publish(spark, target, base, list(tables), {"state": n, **after})
-            audit = reduce(
-                DataFrame.unionByName,
-                [
-                    spark.range(1).select(
-                        F.lit(run_id).alias("run_id"), F.lit(t).alias("table_name"), F.lit("applied").alias("outcome"),
-                        F.lit(stats["inserted"]).cast("bigint").alias("inserted"),
-                        F.lit(stats["replaced"]).cast("bigint").alias("replaced"),
-                        F.lit(after[t]).cast("bigint").alias("rows_after"),
-                    )
-                    for t in TICKET_TABLES
-                ],
-            )
-            _append_audit(spark, target, audit)
-        finally:
-            merged.unpersist()
+        own = F.col("run_id") == run["run_id"]
+        apply_run(spark, target, run["run_id"], ticket_page_scan(pages.filter(own), versions.filter(own)), buckets=buckets)
     return target
 
 
-def catch_up_ticket_runs(spark: SparkSession, root: str, target: str) -> str:
-    """Apply every not-yet-applied ticket run in one batch, with the same per-run audit rows.
+def catch_up_ticket_runs(spark: SparkSession, root: str, target: str, buckets: int = BUCKETS) -> str:
+    """Apply every not-yet-applied ticket run in one batch, recording the same figures per run.
 
     Used to work off a backlog of runs (a first load, an outage): instead of
     one round of jobs per run, all pending runs are merged at once. The
     state is the same as applying them one by one, because a stored row is
     replaced only by a strictly newer version and ties go to the earlier
-    arrival. The audit rows per run come from the same pass: per ticket, a
+    arrival. The figures per run come from the same pass: per ticket, a
     window over its runs marks where its stored version changes (insert or
     replace) and by how many tag rows; per-run sums of those changes,
     accumulated in run order, give the rows after each run.
     """
     pages = landed.landed_pages(spark, root)
-    versions = landed.ticket_versions(spark, root)
-    done = _logged_runs(spark, target)
+    done = _applied(spark, target)
     runs = ticket_run_bounds(pages).select("run_id", "aborted").orderBy("run_id").collect()
     pending = [r for r in runs if r["run_id"] not in done]
     if not pending:
         return target
-    try:
-        stored = read_current(spark, target, "state")
-    except FileNotFoundError:
-        stored = None
     pending_ids = spark.createDataFrame([(r["run_id"],) for r in pending if not r["aborted"]], "run_id string")
-    feed = ticket_page_scan(pages, versions).join(F.broadcast(pending_ids), "run_id", "left_semi")
-    per_run = latest_version(feed, keys=("id", "run_id"), order=("page_no", "pos"))
-    size = F.coalesce(F.when(F.col("tags").isNotNull(), F.size("tags")), F.lit(0))
-
-    base_rows = base_tags = 0
-    candidates = per_run.withColumn("_stored", F.lit(False))
-    if stored is not None:
-        stats = stored.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("t")).first()
-        base_rows, base_tags = stats["n"], stats["t"]
-        candidates = stored.withColumn("_stored", F.lit(True)).unionByName(candidates)
+    feed = ticket_page_scan(pages, landed.ticket_versions(spark, root)).join(F.broadcast(pending_ids), "run_id", "left_semi")
+    per_run = latest_version(feed, keys=("id", "run_id"), order=("page_no", "pos")).withColumn("bucket", bucket_of("id", buckets))
+    per_run = materialize(per_run.withColumn("_stored", F.lit(False)))
+    touched = [r[0] for r in per_run.select("bucket").distinct().collect()]
+    stored = read_buckets(spark, target, "state", STATES["tickets"], touched).withColumn("_stored", F.lit(True))
+    candidates = stored.unionByName(per_run)
+
     w = Window.partitionBy("id").orderBy(F.col("_stored").desc(), "run_id", "page_no", "pos")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     marked = (
         candidates.withColumn("_prev_max", F.max("updated_at").over(before))
         .withColumn("_changed", F.col("_prev_max").isNull() | (F.col("updated_at") > F.col("_prev_max")))
-        .withColumn("_size", size)
+        .withColumn("_size", _tag_rows(candidates))
         .withColumn("_prev_size", F.last(F.when(F.col("_changed"), F.col("_size")), ignorenulls=True).over(before))
     )
     changes = (
@@ -173,104 +179,49 @@ def catch_up_ticket_runs(spark: SparkSession, root: str, target: str) -> str:
         .agg(
             F.count_if(F.col("_prev_max").isNull()).alias("inserted"),
             F.count_if(F.col("_prev_max").isNotNull()).alias("replaced"),
-            F.sum(F.col("_size") - F.coalesce(F.col("_prev_size"), F.lit(0))).alias("tag_delta"),
+            F.sum(F.col("_size") - F.coalesce(F.col("_prev_size"), F.lit(0))).alias("tags"),
         )
         .collect()
     )
-    by_run = {r["run_id"]: r for r in changes}
-    new_state = latest_version(candidates.drop("_stored"), order=("run_id", "page_no", "pos")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        tables = {
-            "state": new_state,
-            "tickets": shred.shred_tickets(new_state),
-            "ticket_metrics": shred.shred_ticket_metrics(new_state),
-            "via": shred.shred_via(new_state),
-            "tags": shred.explode_tags(new_state),
-        }
-        rows, tags = base_rows, base_tags
-        audit_rows = []
-        for r in pending:
-            c = by_run.get(r["run_id"])
-            ins, rep = (c["inserted"], c["replaced"]) if c and not r["aborted"] else (0, 0)
-            rows += ins
-            tags += (c["tag_delta"] or 0) if c and not r["aborted"] else 0
-            outcome = "skipped" if r["aborted"] else "applied"
-            after = {"tickets": rows, "ticket_metrics": rows, "via": rows, "tags": tags}
-            audit_rows += [(r["run_id"], t, outcome, int(ins), int(rep), int(after[t])) for t in TICKET_TABLES]
-        base = write_version(tables, target)
-        publish(spark, target, base, list(tables), {"state": rows, "tickets": rows, "ticket_metrics": rows, "via": rows, "tags": tags})
-        _append_audit(
-            spark,
-            target,
-            spark.createDataFrame(
-                audit_rows,
-                "run_id string, table_name string, outcome string, inserted bigint, replaced bigint, rows_after bigint",
-            ),
-        )
-    finally:
-        new_state.unpersist()
+    by_run = {r["run_id"]: (r["inserted"], r["replaced"], r["tags"]) for r in changes}
+    figures, rows = {}, _rows_after(spark, target, TICKET_TABLES)
+    for run in pending:
+        figures[run["run_id"]] = _figures(rows, *by_run.get(run["run_id"], (0, 0, 0)), skipped=run["aborted"])
+        rows = {name: figures[run["run_id"]][name] for name in rows}
+    version = new_version()
+    if touched:
+        newest = latest_version(candidates.drop("_stored")).withColumn("_action", F.lit(None).cast("string"))
+        _write_tables(spark, newest, target, version, "tickets")
+    log_batches(spark, target, version, touched, figures)
     return target
 
 
-def apply_user_runs(spark: SparkSession, root: str, target: str) -> str:
+def apply_user_runs(spark: SparkSession, root: str, target: str, buckets: int = BUCKETS) -> str:
     """Apply every not-yet-applied user run under ``target``; returns ``target``."""
     pages = landed.landed_pages(spark, root)
     records = landed.user_records(spark, root)
-    runs = pages.filter(F.col("entity") == "users").select("run_id").distinct().orderBy("run_id").collect()
-    done = _logged_runs(spark, target)
-    for r in runs:
-        run_id = r["run_id"]
-        if run_id in done:
-            continue
-        try:
-            state = read_current(spark, target, "state")
-        except FileNotFoundError:
-            state = None
-        rows = user_page_scan(pages.filter(F.col("run_id") == run_id), records.filter(F.col("run_id") == run_id), require_first_ok=False)
-        batch = latest_version(rows, order=("page_no", "pos"))
-        if state is None:
-            state = batch.limit(0)
-        merged = upsert(state, batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            new_state = merged.drop("_action")
-            tables = {"state": new_state, "users": shred.shred_users(new_state)}
-            stats = merged.agg(
-                F.count_if(F.col("_action") == "inserted").alias("inserted"),
-                F.count_if(F.col("_action") == "replaced").alias("replaced"),
-                F.count(F.lit(1)).alias("rows_after"),
-            ).first()
-            base = write_version(tables, target)
-            publish(spark, target, base, list(tables), {"state": stats["rows_after"], "users": stats["rows_after"]})
-            _append_audit(
-                spark,
-                target,
-                spark.range(1).select(
-                    F.lit(run_id).alias("run_id"), F.lit("users").alias("table_name"), F.lit("applied").alias("outcome"),
-                    F.lit(stats["inserted"]).cast("bigint").alias("inserted"),
-                    F.lit(stats["replaced"]).cast("bigint").alias("replaced"),
-                    F.lit(stats["rows_after"]).cast("bigint").alias("rows_after"),
-                ),
-            )
-        finally:
-            merged.unpersist()
+    done = _applied(spark, target)
+    for (run_id,) in pages.filter(F.col("entity") == "users").select("run_id").distinct().orderBy("run_id").collect():
+        if run_id not in done:
+            own = F.col("run_id") == run_id
+            rows = user_page_scan(pages.filter(own), records.filter(own), require_first_ok=False)
+            apply_run(spark, target, run_id, rows, "users", buckets)
     return target
 
 
 def incremental_upsert_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Apply every ticket run in order into a fresh store; the stored ticket per id after the last."""
     target = apply_ticket_runs(spark, root, fresh_dir(spark, "tickets-incremental"))
-    return read_current(spark, target, "state").select("id", "updated_at", "status", "run_id", "page_no", "pos")
+    return stored_state(spark, target).select("id", "updated_at", "status", "run_id", "page_no", "pos")
 
 
 def incremental_upsert_users(spark: SparkSession, root: str) -> DataFrame:
     """Apply every user run in order into a fresh store; the stored user per id after the last."""
     target = apply_user_runs(spark, root, fresh_dir(spark, "users-incremental"))
-    return read_current(spark, target, "state").select("id", "updated_at", "active", "role", "run_id", "page_no", "pos")
+    return stored_state(spark, target, "users").select("id", "updated_at", "active", "role", "run_id", "page_no", "pos")
 
 
 def audit_log(spark: SparkSession, root: str) -> DataFrame:
     """The append-only audit log of applying every ticket run: rows after each run per table."""
     target = apply_ticket_runs(spark, root, fresh_dir(spark, "tickets-incremental"))
-    return spark.read.parquet(f"{target}/_audit").select("run_id", "table_name", "outcome", "rows_after")
+    return audit(spark, target).select("run_id", "table_name", "outcome", "rows_after")

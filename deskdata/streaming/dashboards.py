@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskdata.config import ensure_utc, fresh_dir
 from deskdata.functions.time import MICROS_PER_DAY, as_of_literal, micros_between, period_start
-from deskdata.operators.buckets import bucket_of, log_batch, logged, read_buckets
+from deskdata.operators.buckets import bucket_of, log_batches, logged, read_buckets, read_version, write_buckets
 from deskdata.operators.publish import new_version
 from deskdata.operators.reuse import materialize
 from deskdata.operators.sla import rate, sla_outcomes
@@ -139,14 +139,14 @@ def datasets(sums: DataFrame, users: DataFrame, as_of: Column) -> dict[str, Data
 
 def published(spark: SparkSession, target: str, name: str) -> DataFrame | None:
     """A table of the newest published batch (None before the first)."""
-    version = logged(spark, target).agg(F.max_by("version", "batch_id")).first()[0]
+    version = logged(spark, target).agg(F.max_by("version", "turn")).first()[0]
     return None if version is None else spark.read.parquet(f"{target}/v={version}/{name}")
 
 
 def apply_batch(batch: DataFrame, batch_id: int, target: str, users: DataFrame, policy: DataFrame, as_of: Column, buckets: int = 64) -> None:
     """Bring the store and the three datasets under ``target`` up to date with one batch of ticket records."""
     spark = batch.sparkSession
-    if not logged(spark, target).filter(F.col("batch_id") == batch_id).isEmpty():
+    if not logged(spark, target).filter(F.col("batch") == str(batch_id)).isEmpty():
         return
     narrow = narrow_versions(batch).drop("tags", "subject")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in narrow.schema)
@@ -155,10 +155,10 @@ def apply_batch(batch: DataFrame, batch_id: int, target: str, users: DataFrame,
     old = read_buckets(spark, target, "tickets", schema, touched)
     version = new_version()
     base = f"{target}/v={version}"
-    latest_version(old.unionByName(incoming), keys=("ticket_id",)).repartition("bucket").write.partitionBy("bucket").parquet(f"{base}/tickets")
+    write_buckets(latest_version(old.unionByName(incoming), keys=("ticket_id",)), target, "tickets", version)
 
     ids = incoming.select("ticket_id")
-    new = spark.read.schema(f"{schema}, bucket int").parquet(f"{base}/tickets").join(ids, "ticket_id", "left_semi")
+    new = read_version(spark, target, "tickets", schema, version).join(ids, "ticket_id", "left_semi")
     change = contributions(old.join(ids, "ticket_id", "left_semi"), policy, as_of, -1).unionByName(contributions(new, policy, as_of, 1))
     before = published(spark, target, "sums")
     sums = change if before is None else before.unionByName(change)
@@ -166,7 +166,7 @@ def apply_batch(batch: DataFrame, batch_id: int, target: str, users: DataFrame,
     sums.coalesce(1).write.parquet(f"{base}/sums")
     for name, table in datasets(spark.read.schema(SUMS).parquet(f"{base}/sums"), users, as_of).items():
         table.coalesce(1).write.parquet(f"{base}/{name}")
-    log_batch(spark, target, batch_id, version, touched)
+    log_batches(spark, target, version, touched, {str(batch_id): {}})
 
 
 def start_dashboard_refresh(

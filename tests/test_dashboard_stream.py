@@ -42,7 +42,7 @@ def test_batches_in_any_order_and_a_restart_give_the_same(spark, data_dir, tmp_p
             dashboards.dashboard_refresh_stream(spark, str(root), max_files_per_trigger=1, work=work)
     for name, sql in SQL.items():
         assert_matches(dashboards.published(spark, f"{work}/store", name), sql, source)
-    log = logged(spark, f"{work}/store").groupBy("batch_id").agg(F.count("*").alias("n")).orderBy("batch_id").collect()
+    log = logged(spark, f"{work}/store").groupBy("turn").agg(F.count_if(F.col("bucket") >= 0).alias("n")).orderBy("turn").collect()
     assert len(log) == 5 and log[-1].n <= 5  # few tickets rewrite few buckets
 
     users, policy = spark.read.parquet(f"{source}/user_records.parquet"), spark.read.parquet(f"{source}/sla_targets.parquet")

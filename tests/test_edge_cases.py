@@ -152,9 +152,9 @@ def test_upsert_replay_late_and_removed_tag(spark, tmp_path):
     )
     target = str(tmp_path / "store")
     incremental.apply_ticket_runs(spark, root, target)
-    state = {r.id: (r.status, r.run_id) for r in read_current(spark, target, "state").collect()}
+    state = {r.id: (r.status, r.run_id) for r in incremental.stored_state(spark, target).collect()}
     assert state == {1: ("solved", "r3"), 2: ("new", "r2")}
-    tags = sorted(r.tag for r in read_current(spark, target, "tags").collect())
+    tags = sorted(r.tag for r in incremental.stored_table(spark, target, "tags").collect())
     assert tags == ["a"]
 
 

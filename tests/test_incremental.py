@@ -1,10 +1,13 @@
+from datetime import datetime, timedelta, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
-from deskdata.operators.publish import read_current
+from deskdata.operators.buckets import logged
 from deskdata.operators.upsert import upsert
 from deskdata.plans import incremental
 from deskdata.plans import incremental_sql as q
+from landing import page, ticket, write_landing
 from oracle import assert_matches
 
 CASES = [
@@ -33,12 +36,12 @@ def test_restart_skips_applied_runs(spark, data_dir, tmp_path):
     path = f"{data_dir}/sf0.01"
     target = str(tmp_path / "store")
     incremental.apply_ticket_runs(spark, path, target)
-    first = read_current(spark, target, "state").count()
-    audit_rows = spark.read.parquet(f"{target}/_audit").count()
+    first = incremental.stored_state(spark, target).count()
+    audit_rows = incremental.audit(spark, target).count()
     incremental.apply_ticket_runs(spark, path, target)
-    assert spark.read.parquet(f"{target}/_audit").count() == audit_rows
-    assert read_current(spark, target, "state").count() == first
-    removed = read_current(spark, target, "tags").filter(F.col("ticket_id").isNull()).count()
+    assert incremental.audit(spark, target).count() == audit_rows
+    assert incremental.stored_state(spark, target).count() == first
+    removed = incremental.stored_table(spark, target, "tags").filter(F.col("ticket_id").isNull()).count()
     assert removed == 0
 
 
@@ -47,18 +50,59 @@ def test_catch_up_equals_run_by_run(spark, data_dir, folder, tmp_path):
     path = f"{data_dir}/{folder}"
     target = str(tmp_path / "catch-up")
     incremental.catch_up_ticket_runs(spark, path, target)
-    state = read_current(spark, target, "state").select("id", "updated_at", "status", "run_id", "page_no", "pos")
+    state = incremental.stored_state(spark, target).select("id", "updated_at", "status", "run_id", "page_no", "pos")
     assert_matches(state, q.INCREMENTAL_UPSERT_TICKETS_SQL, path)
-    audit = spark.read.parquet(f"{target}/_audit").select("run_id", "table_name", "outcome", "rows_after")
+    audit = incremental.audit(spark, target).select("run_id", "table_name", "outcome", "rows_after")
     assert_matches(audit, q.AUDIT_LOG_SQL, path)
     incremental.catch_up_ticket_runs(spark, path, target)  # nothing pending: no new rows
-    assert spark.read.parquet(f"{target}/_audit").count() == audit.count()
+    assert incremental.audit(spark, target).count() == audit.count()
 
 
 def test_catch_up_continues_after_run_by_run(spark, data_dir, tmp_path):
     path = f"{data_dir}/sf0.01"
     target = str(tmp_path / "mixed")
     incremental.apply_ticket_runs(spark, path, target)
-    audit_before = spark.read.parquet(f"{target}/_audit").count()
+    audit_before = incremental.audit(spark, target).count()
     incremental.catch_up_ticket_runs(spark, path, target)
-    assert spark.read.parquet(f"{target}/_audit").count() == audit_before
+    assert incremental.audit(spark, target).count() == audit_before
+
+
+def _stored(spark, target):
+    names = [*incremental.TICKET_TABLES]
+    return {n: sorted(map(repr, incremental.stored_table(spark, target, n).collect())) for n in names}
+
+
+def test_a_small_run_rewrites_few_buckets(spark, tmp_path):
+    moment = datetime(2024, 5, 1, tzinfo=timezone.utc)
+    runs = {"a": [*range(300)], "b": [5, 6, 1000], "c": []}
+    pages = [page(run, 0, end_of_stream=True) for run in runs]
+    rows = [ticket(run, 0, i, n, moment + timedelta(days=ord(run)), tags=["x"] * (2 if run == "a" else 1)) for run, ids in runs.items() for i, n in enumerate(ids)]
+    root = write_landing(spark, str(tmp_path / "landed"), {"landed_pages": pages, "ticket_versions": rows})
+    target = str(tmp_path / "store")
+    incremental.apply_ticket_runs(spark, root, target, buckets=64)
+    written = {r.batch: r.n for r in logged(spark, target).groupBy("batch").agg(F.count_if(F.col("bucket") >= 0).alias("n")).collect()}
+    assert written["a"] > 50 and written["b"] <= 3 and written["c"] == 0
+    after = {(r.run_id, r.table_name): (r.inserted, r.replaced, r.rows_after) for r in incremental.audit(spark, target).collect()}
+    assert after["b", "tickets"] == (1, 2, 301) and after["b", "tags"] == (1, 2, 599) and after["c", "via"] == (0, 0, 301)
+    assert {n: len(rows) for n, rows in _stored(spark, target).items()} == {"tickets": 301, "ticket_metrics": 301, "via": 301, "tags": 599}
+
+
+def test_a_run_that_broke_off_is_applied_whole_with_its_figures(spark, data_dir, tmp_path, monkeypatch):
+    path = f"{data_dir}/sf0.01"
+    whole, broken = str(tmp_path / "whole"), str(tmp_path / "broken")
+    incremental.apply_ticket_runs(spark, path, whole)
+    log, calls = incremental.log_batches, []
+
+    def fail_once(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise RuntimeError("lost")
+        log(*args)
+
+    monkeypatch.setattr(incremental, "log_batches", fail_once)
+    with pytest.raises(RuntimeError, match="lost"):
+        incremental.apply_ticket_runs(spark, path, broken)
+    assert logged(spark, broken).select("batch").distinct().count() == 2
+    incremental.apply_ticket_runs(spark, path, broken)
+    assert _stored(spark, broken) == _stored(spark, whole)
+    assert sorted(incremental.audit(spark, broken).collect()) == sorted(incremental.audit(spark, whole).collect())
