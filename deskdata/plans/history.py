@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskdata.functions.time import as_of_literal, micros_between
+from deskdata.operators.reuse import materialize
 from deskdata.operators.stats import refined_percentiles
 from deskdata.operators.tickets import OPEN_STATUSES
 from deskdata.operators.versions import version_history
@@ -188,3 +189,32 @@ def agent_handle_time(spark: SparkSession, root: str, as_of: datetime | str | No
         *[f"{s}_seconds" for s in OPEN_STATUSES],
         (F.col("handle_seconds") / F.col("tickets") / F.lit(3600.0)).alias("mean_handle_hours"),
     )
+
+
+def ticket_journeys(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Every step tickets take between (status, group) stays: how often, and how long they waited before it.
+
+    A stay is an unbroken run of versions with the same status and group; it
+    lasts until the next stay begins, the last one until ``as_of`` (its next
+    status and group are NULL). Medians are exact, and no step's stays are
+    gathered in one place.
+    """
+    h = ticket_version_history(spark, root).select("id", "valid_from", "status", "group_id")
+    by_time = Window.partitionBy("id").orderBy("valid_from")
+    state = F.struct("status", "group_id")
+    stays = h.withColumn("before", F.lag(state).over(by_time)).filter(~F.col("before").eqNullSafe(state))
+    stays = stays.withColumn("next", F.lead(F.struct("valid_from", "status", "group_id")).over(by_time))
+    step = ["status", "group_id", "next_status", "next_group_id"]
+    micros = micros_between(F.col("valid_from"), F.coalesce("next.valid_from", as_of_literal(as_of)))
+    stays = materialize(stays.select(
+        "id", "status", "group_id", F.col("next.status").alias("next_status"), F.col("next.group_id").alias("next_group_id"),
+        micros.alias("micros"), (micros / F.lit(1_000_000.0)).alias("seconds"),
+    ))
+    per_ticket = stays.groupBy("id", *step).agg(F.count("*").alias("stays"), F.sum(F.col("micros").cast("decimal(20,0)")).alias("micros"))
+    totals = per_ticket.groupBy(*step).agg(
+        F.sum("stays").alias("stays"), F.count("*").alias("tickets"), (F.sum("micros").cast("double") / 1_000_000).alias("total_seconds")
+    )
+    medians = refined_percentiles(stays, step, "seconds", {"median_seconds": 0.5}, bucket_width=3600.0)
+    return totals.join(medians, [totals[c].eqNullSafe(medians[c]) for c in step]).select(
+        *[totals[c] for c in step], "stays", "tickets", "median_seconds", "total_seconds"
+    )

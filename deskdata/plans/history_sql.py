@@ -133,3 +133,49 @@ FROM groups, moments
 """,
     "moment",
 )
+
+TICKET_JOURNEYS_SQL = f"""
+WITH {_versions('ticket_versions')},
+numbered AS (
+  SELECT *, sum(CASE WHEN same THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY valid_from) AS stay FROM (
+    SELECT *, coalesce(row_number() OVER w > 1 AND status IS NOT DISTINCT FROM lag(status) OVER w
+                       AND group_id IS NOT DISTINCT FROM lag(group_id) OVER w, false) AS same
+    FROM h WINDOW w AS (PARTITION BY id ORDER BY valid_from)) x
+),
+stays AS (
+  SELECT id, stay, any_value(status) AS status, min(group_id) AS group_id, epoch_us(min(valid_from)) AS start_us
+  FROM numbered GROUP BY id, stay
+),
+steps AS (
+  SELECT a.id, a.status, a.group_id, b.status AS next_status, b.group_id AS next_group_id,
+    (coalesce(b.start_us, epoch_us({_AS_OF})) - a.start_us) / 1000000.0 AS seconds
+  FROM stays a LEFT JOIN stays b ON b.id = a.id AND b.stay = a.stay + 1
+)
+SELECT status, group_id, next_status, next_group_id, count(*) AS stays, count(DISTINCT id) AS tickets,
+  median(seconds) AS median_seconds, sum(seconds) AS total_seconds
+FROM steps GROUP BY ALL
+"""
+
+HISTORICAL_STAR_MODEL_SQL = utc_naive(
+    f"""
+WITH {_versions('ticket_versions')},
+users AS (
+  SELECT id, updated_at AS valid_from, organization_id, role, active FROM user_records
+  QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY run_id, page_no, pos) = 1
+),
+chosen AS (
+  SELECT t.id AS ticket_id, t.updated_at AS at, u.*
+  FROM (SELECT id, updated_at, unnest([requester_id, assignee_id]) AS person FROM v) t JOIN users u ON u.id = t.person
+  QUALIFY row_number() OVER (PARTITION BY t.id, t.updated_at, u.id
+    ORDER BY u.valid_from <= t.updated_at DESC,
+             CASE WHEN u.valid_from <= t.updated_at THEN -epoch_us(u.valid_from) ELSE epoch_us(u.valid_from) END) = 1
+)
+SELECT h.id AS ticket_id, h.valid_from, h.valid_to, h.status, h.priority, h.group_id,
+  h.requester_id, r.valid_from AS requester_valid_from, r.organization_id AS requester_organization_id,
+  h.assignee_id, a.valid_from AS assignee_valid_from, a.role AS assignee_role, a.active AS assignee_active
+FROM h
+LEFT JOIN chosen r ON r.ticket_id = h.id AND r.at = h.valid_from AND r.id = h.requester_id
+LEFT JOIN chosen a ON a.ticket_id = h.id AND a.at = h.valid_from AND a.id = h.assignee_id
+""",
+    "valid_from", "valid_to", "requester_valid_from", "assignee_valid_from",
+)

@@ -5,11 +5,15 @@ value of every ticket dimension, and how far reported months changed afterwards.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskdata.operators.sla import rate, with_targets
+from deskdata.functions.time import as_of_literal, period_start
+from deskdata.operators.joins import broadcast_if_small
+from deskdata.operators.reuse import materialize
+from deskdata.operators.sla import rate, sla_outcomes, with_targets
 from deskdata.operators.tickets import is_resolved, kpi_base
 from deskdata.plans.kpis import stored_users
 from deskdata.sources import landed
@@ -133,6 +137,51 @@ def kpi_slices(spark: SparkSession, root: str, slicer: Sequence[tuple[str, str |
     )
 
 
+# --------------------------------------------------------------------------- causes of SLA changes
+
+
+def sla_change_drivers(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
+    """What moved SLA compliance from one month to the next, per value of every ticket dimension.
+
+    A value moves the overall rate by its own rate (``rate_effect``) or by its
+    share of the tickets (``mix_effect``); within a dimension the effects of
+    all values sum to the month's ``change``. Tickets are summed per month
+    first, and all comparisons work on those sums.
+    """
+    outcomes = sla_outcomes(kpi_base(landed.ticket_versions(spark, root)), landed.sla_targets(spark, root), as_of_literal(as_of))
+    cells = F.array(*[
+        F.struct(F.lit(d).alias("dimension"), v.alias("value")) for d, v in {"all": F.lit(None).cast("string"), **_dimensions()}.items() if d != "month"
+    ])
+    targets = F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(f"{t}_outcome").alias("outcome")) for t in ("reply", "resolution")
+    ])
+    rows = outcomes.select(period_start(F.col("created_at"), "month").alias("month_start"), cells.alias("cells"), F.explode(targets).alias("t"))
+    rows = rows.filter(F.col("t.outcome").isin("met", "breached")).select("month_start", "t.*", F.inline("cells"))
+    key = ["target", "month_start", "dimension", "value"]
+    monthly = materialize(rows.groupBy(*key).agg(F.count("*").alias("n"), F.count_if(F.col("outcome") == "met").alias("met")))
+
+    # Each month's sums stand once as the month itself and once as the one before the next.
+    after = F.explode(F.array(F.lit(0), F.lit(1))).alias("after")
+    pairs = monthly.select("*", after).withColumn("month_start", F.add_months("month_start", F.col("after")))
+    pairs = pairs.groupBy(*key).agg(*[
+        F.coalesce(F.sum(F.when(F.col("after") == a, F.col(c))), F.lit(0)).alias(f"{c}{1 - a}") for a in (0, 1) for c in ("n", "met")
+    ])
+    every = ("n1", "met1", "n0", "met0")
+    total = pairs.filter("dimension = 'all' AND n1 > 0 AND n0 > 0").select("target", "month_start", *[F.col(c).alias(f"all_{c}") for c in every])
+    both = pairs.filter("dimension <> 'all'").join(broadcast_if_small(total), ["target", "month_start"])
+    w1, w0 = F.col("n1") / F.col("all_n1"), F.col("n0") / F.col("all_n0")
+    own1, own0 = F.try_divide("met1", "n1"), F.try_divide("met0", "n0")
+    r1, r0 = F.coalesce(own1, own0), F.coalesce(own0, own1)
+    all1, all0 = F.col("all_met1") / F.col("all_n1"), F.col("all_met0") / F.col("all_n0")
+    return both.select(
+        *key,
+        F.col("n1").alias("tickets"),
+        F.round(all1 - all0, 9).alias("change"),
+        F.round((r1 - r0) * (w0 + w1) / 2, 9).alias("rate_effect"),
+        F.round((w1 - w0) * (r0 + r1 - all0 - all1) / 2, 9).alias("mix_effect"),
+    )
+
+
 # --------------------------------------------------------------------------- restated months
 
 

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for skill gaps, KPI slices and restated months, used to test them."""
 
-from deskdata.plans.kpis_sql import CURRENT_TICKETS_CTE
+from deskdata.plans.kpis_sql import CURRENT_TICKETS_CTE, SLA_OUTCOMES_CTE
 
 AGENT_SKILL_GAPS_SQL = f"""
 WITH {CURRENT_TICKETS_CTE},
@@ -102,3 +102,37 @@ SELECT CAST(m AS DATE) AS month_start,
   count(*) FILTER (is_open AND seen = 'actual') AS open_actual
 FROM months LEFT JOIN facts USING (m) GROUP BY m
 """
+
+SLA_CHANGE_DRIVERS_SQL = f"""
+WITH {CURRENT_TICKETS_CTE}, {SLA_OUTCOMES_CTE},
+counted AS (
+  SELECT o.target, o.met, CAST(date_trunc('month', c.created_at AT TIME ZONE 'UTC') AS DATE) AS m, c.*
+  FROM (SELECT ticket_id, 'reply' AS target, reply_outcome = 'met' AS met FROM outcomes WHERE reply_outcome IN ('met', 'breached')
+        UNION ALL
+        SELECT ticket_id, 'resolution', resolution_outcome = 'met' FROM outcomes WHERE resolution_outcome IN ('met', 'breached')) o
+  JOIN cur c ON c.id = o.ticket_id
+),
+cells AS (
+  SELECT target, m, dimension, value, count(*) AS n, avg(CAST(met AS INTEGER)) AS r FROM (
+    {" UNION ALL ".join(f"SELECT target, m, met, '{d}' AS dimension, {v} AS value FROM counted" for d, v in _SLICES.items() if d != "month")}
+  ) x GROUP BY ALL
+),
+months AS (SELECT target, m, count(*) AS n, avg(CAST(met AS INTEGER)) AS r FROM counted GROUP BY ALL),
+pairs AS (
+  SELECT a.target, a.m, b.m AS before, a.n AS n1, a.r AS all1, b.n AS n0, b.r AS all0
+  FROM months a JOIN months b ON a.target = b.target AND b.m = a.m - INTERVAL 1 MONTH
+),
+seen AS (
+  SELECT DISTINCT p.*, c.dimension, c.value FROM pairs p JOIN cells c ON c.target = p.target AND c.m IN (p.m, p.before)
+),
+effects AS (
+  SELECT s.*, coalesce(x.n, 0) AS tickets, coalesce(x.n, 0) / s.n1 AS w1, coalesce(y.n, 0) / s.n0 AS w0,
+    coalesce(x.r, y.r) AS r1, coalesce(y.r, x.r) AS r0
+  FROM seen s
+  LEFT JOIN cells x ON x.target = s.target AND x.m = s.m AND x.dimension = s.dimension AND x.value IS NOT DISTINCT FROM s.value
+  LEFT JOIN cells y ON y.target = s.target AND y.m = s.before AND y.dimension = s.dimension AND y.value IS NOT DISTINCT FROM s.value
+)
+SELECT target, m AS month_start, dimension, value, tickets, round(all1 - all0, 9) AS change,
+  round((r1 - r0) * (w0 + w1) / 2, 9) AS rate_effect, round((w1 - w0) * (r0 + r1 - all0 - all1) / 2, 9) AS mix_effect
+FROM effects
+"""
