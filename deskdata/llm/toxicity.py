@@ -5,7 +5,8 @@ channel: digits and symbols for letters ("1d10t"), spaces or dots between them
 ("i d i o t"), letters repeated at will. Each disguised word is a lattice of
 the letters it may stand for; a Viterbi search under a character trigram model
 of the corpus finds the likeliest path. The restored words are scored together
-with the plain ones, and so are words without their repeated letters.
+with the plain ones, and so are words without their repeated letters and words
+that one space breaks in two ("idi ot", "id 10t").
 
 The scorer is a list of words and word beginnings, learned from labelled
 documents: every one that toxic documents hold more often than chance explains
@@ -50,6 +51,8 @@ _CLASS = np.full(256, 27)
 _CLASS[_LETTER] = 26
 _CLASS[65:91] = _CLASS[97:123] = np.arange(26)
 _REMEMBERED = 200_000
+#: Bytes of the longest part of a word that one space breaks in two.
+_PART = 12
 _SIGNS = np.zeros(256, bool)
 _SIGNS[[ord(c) for c in STANDS_FOR if c < "\x80"]] = True
 _SIGN = re.compile("[" + re.escape("".join(STANDS_FOR) + FILLERS) + "]")
@@ -116,7 +119,9 @@ def _readings(span: str, model: list) -> str:
     """
     parts = span.split()
     said = {span.lower()} if len(parts) == 1 else set()
-    if len(parts) > 1:
+    if len(parts) == 2:
+        said.add(restore(span, model))
+    elif len(parts) > 2:
         said |= {restore(" ".join(some), model) for some in (parts, parts[1:], parts[:-1], parts[1:-1])}
     elif _SIGN.search(span):
         said.add(restore(span, model))
@@ -127,7 +132,8 @@ def _readings(span: str, model: list) -> str:
 def _disguised(found: Words) -> tuple[np.ndarray, np.ndarray]:
     """First and last word of every span that may hide a word.
 
-    That is one word with signs or repeated letters, or three or more single characters in a row.
+    That is one word with signs or repeated letters, such a word with signs and a neighbour,
+    or three or more single characters in a row.
     """
     data, starts, ends = found.data, found.starts, found.ends
     if not len(starts):
@@ -157,7 +163,36 @@ def _disguised(found: Words) -> tuple[np.ndarray, np.ndarray]:
     change = np.flatnonzero(np.diff(np.where(single, doc, 0), prepend=0, append=0))
     low, high = change[:-1], change[1:] - 1
     spaced = single[low] & (high - low >= 2) & (letters[ends[high]] > letters[starts[low]])
-    return np.concatenate([mixed, low[spaced]]), np.concatenate([mixed, high[spaced]])
+    sign = np.concatenate([[0], np.cumsum(digit | money | _SIGNS[data])])
+    short = ends - starts <= _PART
+    signed = short & (sign[end] > sign[starts]) & (letters[end] > letters[starts])
+    pair = np.flatnonzero((signed[1:] | signed[:-1]) & short[1:] & short[:-1] & (doc[1:] == doc[:-1]) & ~(single[1:] & single[:-1]))
+    return np.concatenate([mixed, low[spaced], pair]), np.concatenate([mixed, high[spaced], pair + 1])
+
+
+def _broken(texts: pa.Array, keys: np.ndarray, model: list) -> tuple[np.ndarray, np.ndarray]:
+    """Entries among the words that one space breaks in two, as places in ``keys``, and the text each stands in.
+
+    Neighbours that form an entry are looked up first; the lattice then says whether the space parts words.
+    """
+    data, offsets = buffers(texts)
+    letter = np.concatenate([[False], _LETTER[data], [False]])
+    starts, ends = np.flatnonzero(letter[1:-1] & ~letter[:-2]), np.flatnonzero(letter[1:-1] & ~letter[2:]) + 1
+    short = ends - starts <= _PART
+    near = np.flatnonzero(short[1:] & short[:-1] & (starts[1:] == ends[:-1] + 1))
+    near = near[data[ends[near]] == 32]
+    low, high = starts[near], ends[near + 1]
+    text = np.searchsorted(offsets, low, "right") - 1
+    whole = high <= offsets[text + 1]
+    low, high, text = low[whole], high[whole], text[whole]
+    solid = data != 32
+    place = np.concatenate([[0], np.cumsum(solid)])
+    hashes = span_hashes(data[solid], place[low], place[high], fold=True)
+    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+    hits = np.flatnonzero(keys[at] == hashes)
+    said = [restore(data[low[i] : high[i]].tobytes().decode(errors="replace"), model) for i in hits.tolist()]
+    hits = hits[np.array([" " not in s for s in said], bool)]
+    return at[hits], text[hits]
 
 
 def _features(texts: pa.Array, model: list, known: dict[int, str]) -> tuple[np.ndarray, np.ndarray]:
@@ -282,6 +317,8 @@ def _score(batches, columns: list[str], model: list, entries: tuple):
             at = np.minimum(np.searchsorted(keys, features), len(keys) - 1)
             hit = keys[at] == features
             np.maximum.at(out, owners[hit], scores[at[hit]])
+            at, owners = _broken(batch["text"], keys, model)
+            np.maximum.at(out, owners, scores[at])
         yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(out)], [*columns, "score"])
 
 
