@@ -11,11 +11,16 @@ several such orders, one after the other:
    whole prefix consists of them, as most do, links with nothing. That takes
    a count of each set's shared shingles, no more.
 3. Further orders put the most shared shingles last, the others by different
-   hashes. Sets that share a prefix shingle are joined to classes, and each
-   order splits the classes of the one before.
+   hashes. Of the sets that share a prefix shingle, those whose profiles lie
+   too far apart to link are told apart; the rest are joined to classes, and
+   each order splits the classes of the one before.
 4. What still shares a class is verified by exact intersection, in blocks of
    bounded size, each returning only edges of its spanning forest.
 
+A profile counts a set's shingles by a few bits of their hash. Two profiles
+differ by no more than the sets do, so no link is lost. Without them, chance
+finds of common phrases would chain most sets of a large table to one class.
+
 The orders decide how much is verified, never what is found. Sets are compared
 by 64-bit shingle hashes.
 """
@@ -39,6 +44,10 @@ RANGE_SHINGLES = 4_000_000
 BLOCK_SHINGLES = 400_000
 #: Pairs of sets whose shared shingles are counted at once.
 STRIP_PAIRS = 4_000_000
+#: Counts in a profile (a power of two).
+PROFILE = 512
+#: Sets that share a prefix shingle and are told apart by profiles; more of them form one candidate class.
+PROFILED = 1000
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -151,15 +160,77 @@ def _common(kept: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return known[at], (8 * np.log2(top["times"].to_numpy()[at])).astype(np.uint64)
 
 
-def _candidates(entries: DataFrame) -> DataFrame:
-    """``node, component``: classes of sets that share prefix shingles. ``entries``: key columns, then set_id.
+def _profiles(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many shingles of each set fall into each of ``PROFILE`` bins (255: that many or more)."""
+    out = np.empty((len(first) - 1, PROFILE), np.uint8)
+    bins = (shingles & np.uint64(PROFILE - 1)).astype(np.int64)
+    for row, a, b in zip(out, first[:-1], first[1:], strict=True):
+        row[:] = np.minimum(np.bincount(bins[a:b], minlength=PROFILE), 255)
+    return out
+
+
+def told_apart(group: np.ndarray, sizes: np.ndarray, profiles: np.ndarray, similarity: float) -> np.ndarray:
+    """For each set, the position of one in its group that it may be linked with, directly or not.
+
+    ``group`` is sorted. Linked sets a and b differ by at most slack * (a + b) shingles. So with every set
+    as an interval of that reach around its distance from one set of the group, no link crosses a gap.
+    """
+    slack = (1 - similarity) / (1 + similarity)
+    label, rest = np.arange(len(group)), np.arange(len(group))
+    while len(rest):
+        new = np.diff(group[rest], prepend=group[rest[0]] - 1) != 0
+        turn = np.cumsum(new) - 1
+        pivot = rest[new][turn]
+        apart = np.empty(len(rest))
+        for a in range(0, len(rest), 4096):
+            some = slice(a, a + 4096)
+            apart[some] = np.abs(profiles[rest[some]].astype(np.int16) - profiles[pivot[some]]).sum(1)
+        reach = slack * sizes[rest] + 1e-6
+        far = 4.0 * (apart.max() + reach.max() + 1)  # keeps the groups' intervals apart
+        low, high = apart - reach + turn * far, apart + reach + turn * far
+        order = np.argsort(low, kind="stable")
+        gap = np.concatenate([[False], low[order][1:] > np.maximum.accumulate(high[order])[:-1]])
+        part = np.cumsum(gap)
+        near = np.empty(len(rest), bool)
+        near[order] = part == part[np.searchsorted(turn[order], turn[order])]
+        label[rest[near]] = pivot[near]
+        rest = rest[~near]
+    return label
+
+
+def _candidates(entries: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
+    """``node, component``: classes of sets that share prefix shingles and may be linked by their profiles.
 
-    A key's sets are all linked to its smallest one, so a key shared by very many costs one row for each.
+    ``entries``: key columns, then set_id. Keys with the same sets count once.
     """
     keys = [c for c in entries.columns if c != "set_id"]
-    ends = entries.groupBy(*keys).agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low < high")
-    edges = entries.join(ends, keys).select(F.col("set_id").alias("src"), F.col("low").alias("dst")).distinct()
-    return connected_components(edges)
+    shared = entries.groupBy(*keys).agg(F.sort_array(F.collect_list("set_id")).alias("sets")).filter(F.size("sets") > 1)
+    shared = _stored(shared.select("sets").distinct())
+    many = shared.filter(F.size("sets") > PROFILED).select(F.explode("sets").alias("src"), F.col("sets")[0].alias("dst"))
+    few = shared.filter(F.size("sets") <= PROFILED).select(F.xxhash64("sets").alias("group"), F.explode("sets").alias("set_id"))
+    dealt = few.join(profiles, "set_id").repartition("group").sortWithinPartitions("group")
+
+    def compare(batches):
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            group = table["group"].to_numpy()
+            whole = int(np.searchsorted(group, group[-1])) if len(group) else 0  # the last group may go on
+            yield from edges(table.slice(0, whole))
+            held = table.slice(whole)
+        if held is not None:
+            yield from edges(held)
+
+    def edges(table: pa.Table):
+        if table.num_rows:
+            ids = table["set_id"].to_numpy()
+            counts = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE)
+            label = told_apart(table["group"].to_numpy(), table["size"].to_numpy(), counts, similarity)
+            use = label != np.arange(len(label))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[use]), pa.array(ids[label[use]])], ["src", "dst"])
+
+    near = dealt.select("group", "set_id", "size", "profile").mapInArrow(compare, "src long, dst long")
+    return connected_components(near.unionByName(many))
 
 
 def linked(sizes: np.ndarray, shingles: np.ndarray, similarity: float) -> np.ndarray:
@@ -219,9 +290,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
         for batch in slices(batches):
             shingles, first = shingle_sets(words(batch["text"]), width)
             lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, first)), lists], ["set_id", "shingles"])
+            profiles = pa.array([row.tobytes() for row in _profiles(shingles, first)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, first)), lists, profiles], ["set_id", "shingles", "profile"])
 
-    kept = texts.join(chosen, "doc_id", "left_semi").select("text").mapInArrow(whole_sets, "set_id long, shingles array<long>")
+    kept = texts.join(chosen, "doc_id", "left_semi").select("text")
+    kept = kept.mapInArrow(whole_sets, "set_id long, shingles array<long>, profile binary")
     kept = kept.withColumn("size", F.size("shingles")).filter("size > 0")
     kept = _stored(kept.dropDuplicates(["set_id"]))
     common = documents.sparkSession.sparkContext.broadcast(_common(kept))
@@ -239,7 +312,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
                 yield pa.RecordBatch.from_arrays([pa.array(prefix.view(np.int64)), batch["set_id"].take(of)], ["shingle", "set_id"])
 
         entries = kept.select("set_id", "shingles").mapInArrow(prefixes, "shingle long, set_id long").join(classes, "set_id")
-        found = _candidates(_stored(entries.select("class", "shingle", "set_id")))
+        found = _candidates(entries.select("class", "shingle", "set_id"), kept.select("set_id", "size", "profile"), similarity)
         classes = _stored(found.select(F.col("node").alias("set_id"), F.col("component").alias("class")))
 
     links = _verified(kept, classes, similarity)
@@ -261,7 +334,7 @@ def _verified(kept: DataFrame, classes: DataFrame, similarity: float) -> DataFra
     """
     sizes = kept.select("set_id", "size").join(classes, "set_id")
     totals = sizes.groupBy("class").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    dealt = kept.join(classes.join(totals, "class"), "set_id").withColumn("own", F.pmod(F.hash("set_id"), F.col("blocks")))
+    dealt = kept.drop("profile").join(classes.join(totals, "class"), "set_id").withColumn("own", F.pmod(F.hash("set_id"), F.col("blocks")))
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("own"))))
     dealt = dealt.withColumn("other", other)
