@@ -31,14 +31,23 @@ def logged(spark: SparkSession, target: str) -> DataFrame:
     return spark.createDataFrame([], LOG) if found is None else found
 
 
-def log_batches(spark: SparkSession, target: str, version: str, buckets: list[int], batches: dict[str, dict[str, int]]) -> None:
-    """Make a written version count, all its buckets and the figures of its batches in one write."""
-    turn = (logged(spark, target).agg(F.max("turn")).first()[0] or 0) + 1
-    rows = [(turn + i, batch, version, NO_BUCKET, figures) for i, (batch, figures) in enumerate(batches.items())]
-    rows += [(rows[-1][0], rows[-1][1], version, b, None) for b in buckets]
+def log_versions(spark: SparkSession, target: str, versions: list[tuple[str, list[int], dict[str, dict[str, int]]]]) -> None:
+    """Make written versions count, all their buckets and the figures of their batches in one write."""
+    turn = logged(spark, target).agg(F.max("turn")).first()[0] or 0
+    rows = []
+    for version, buckets, batches in versions:
+        for batch, figures in batches.items():
+            turn += 1
+            rows.append((turn, batch, version, NO_BUCKET, figures))
+        rows += [(turn, rows[-1][1], version, b, None) for b in buckets]
     spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(f"{target}/_log")
 
 
+def log_batches(spark: SparkSession, target: str, version: str, buckets: list[int], batches: dict[str, dict[str, int]]) -> None:
+    """Make one written version count."""
+    log_versions(spark, target, [(version, buckets, batches)])
+
+
 def write_buckets(df: DataFrame, target: str, name: str, version: str) -> None:
     """Write the buckets of ``df`` (column ``bucket``), one file each; they count once their version is logged."""
     df.repartition("bucket").write.partitionBy("bucket").parquet(f"{target}/{name}/v={version}")

@@ -6,6 +6,9 @@ stays. Replaying a batch, or delivering an old version late, therefore
 changes nothing. Each surviving row is tagged ``kept``, ``inserted`` or
 ``replaced`` so callers can count what a batch did and rewrite only the
 child rows of tickets that changed.
+
+``upsert_in_turn(stored, changes, turn)`` does the same for many batches in one
+pass: it returns the rows that are stored when their turn comes.
 """
 
 from __future__ import annotations
@@ -38,3 +41,26 @@ def upsert(
         .otherwise(F.lit("inserted"))
     )
     return ranked.filter(F.col("_rn") == 1).select(*cols, action.alias("_action"))
+
+
+def upsert_in_turn(
+    stored: DataFrame,
+    changes: DataFrame,
+    turn: Sequence[str],
+    measure: str,
+    keys: Sequence[str] = ("id",),
+    version: str = "updated_at",
+) -> DataFrame:
+    """The rows of ``changes`` that are inserted or replace a row, taken in the order of ``turn``.
+
+    Adds ``_action`` and ``_grown``, by how much the row's ``measure`` exceeds
+    that of the row it replaces.
+    """
+    both = stored.select(*changes.columns, F.lit(0).alias("_src")).unionByName(changes.withColumn("_src", F.lit(1)))
+    before = Window.partitionBy(*keys).orderBy("_src", *turn).rowsBetween(Window.unboundedPreceding, -1)
+    newer = F.col("_had").isNull() | (F.col(version) > F.col("_newest")) | (F.col("_newest").isNull() & F.col(version).isNotNull())
+    marked = both.withColumns({"_had": F.max("_src").over(before), "_newest": F.max(version).over(before)}).withColumn("_new", newer)
+    was = F.last(F.when(F.col("_new"), F.col(measure)), ignorenulls=True).over(before)
+    marked = marked.withColumn("_grown", F.col(measure) - F.coalesce(was, F.lit(0)))
+    action = F.when(F.col("_had").isNull(), F.lit("inserted")).otherwise(F.lit("replaced")).alias("_action")
+    return marked.filter((F.col("_src") == 1) & F.col("_new")).select(*changes.columns, action, "_grown")

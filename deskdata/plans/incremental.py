@@ -9,26 +9,30 @@ back. Metrics, via and tag rows are projections of the stored ticket, so a
 changed ticket's child rows are replaced with its new version's and removed
 tags disappear.
 
-The tables are stored in buckets by ticket (``operators.buckets``), and a batch
-reads and writes only the buckets its own tickets fall into. One write at the
-end makes the new buckets count and records the run with its figures (rows
-inserted, replaced, and after it). So a job that breaks off leaves either
-nothing of a run or all of it, and a restarted one skips what was recorded.
+Each run is a version of its own that holds only the tickets it inserted or
+replaced, with the rows made of them; a ticket's rows count in the newest
+version that has it. What a run writes is therefore bounded by its own changes,
+not by the store, and all pending runs are worked out in one pass over their
+records. One small write per run then makes its version count and records its
+figures (rows inserted, replaced, and after it). So a job that breaks off leaves
+either nothing of a run or all of it, and a restarted one skips what was
+recorded. Rows carry the bucket their ticket falls into, so a batch reads only
+the buckets its own tickets touch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskdata.config import fresh_dir
 from deskdata.operators import shred
-from deskdata.operators.buckets import bucket_of, log_batches, logged, read_buckets, read_version, write_buckets
-from deskdata.operators.publish import new_version
+from deskdata.operators.buckets import NO_BUCKET, bucket_of, log_batches, log_versions, logged
+from deskdata.operators.publish import new_version, read_if_present
 from deskdata.operators.reuse import materialize
-from deskdata.operators.upsert import upsert
+from deskdata.operators.upsert import upsert_in_turn
 from deskdata.operators.versions import latest_version
 from deskdata.schemas import LANDED
 from deskdata.sources import landed
@@ -45,6 +49,8 @@ TICKET_TABLES: dict[str, Project] = {
 }
 USER_TABLES: dict[str, Project] = {"users": shred.shred_users}
 STATES = {"tickets": LANDED["ticket_versions"], "users": LANDED["user_records"]}
+#: What stored rows carry besides their own columns: whose they are, and in which version.
+PLACE = "record bigint, bucket int, v string"
 #: Buckets of a new store; enough that one of them is a small share of what a large store holds.
 BUCKETS = 16
 
@@ -53,9 +59,25 @@ def _tag_rows(records: DataFrame) -> Column:
     return F.size(F.coalesce("tags", F.array().cast("array<string>"))) if "tags" in records.columns else F.lit(0)
 
 
+def _written(spark: SparkSession, target: str, name: str, schema: str) -> DataFrame:
+    """The rows of every recorded version, with the ``turn`` in which it was applied."""
+    rows = read_if_present(spark, f"{target}/{name}", f"{schema}, {PLACE}")
+    if rows is None:
+        rows = spark.createDataFrame([], f"{schema}, {PLACE}")
+    turns = logged(spark, target).filter(F.col("bucket") == NO_BUCKET).select(F.col("version").alias("v"), "turn")
+    return rows.join(F.broadcast(turns), "v")
+
+
+def _current(spark: SparkSession, target: str, entity: str, buckets: list[int] | None = None) -> DataFrame:
+    rows = _written(spark, target, "state", STATES[entity])
+    if buckets is not None:
+        rows = rows.filter(F.col("bucket").isin(buckets))
+    return latest_version(rows, version="turn", order=("run_id", "page_no", "pos"))
+
+
 def stored_state(spark: SparkSession, target: str, entity: str = "tickets") -> DataFrame:
     """The stored record of every ticket or user, with its arrival."""
-    return read_buckets(spark, target, "state", STATES[entity]).drop("bucket")
+    return _current(spark, target, entity).drop("record", "bucket", "v", "turn")
 
 
 def stored_table(spark: SparkSession, target: str, name: str) -> DataFrame:
@@ -63,7 +85,8 @@ def stored_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     entity = "users" if name in USER_TABLES else "tickets"
     project = (USER_TABLES | TICKET_TABLES)[name]
     schema = project(spark.createDataFrame([], STATES[entity])).schema
-    return read_buckets(spark, target, name, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)).drop("bucket")
+    rows = _written(spark, target, name, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema))
+    return rows.join(_current(spark, target, entity).select("record", "v"), ["record", "v"], "left_semi").select(schema.names)
 
 
 def audit(spark: SparkSession, target: str) -> DataFrame:
@@ -90,138 +113,94 @@ def _figures(before: dict[str, int], inserted: int = 0, replaced: int = 0, tags:
     return {"inserted": inserted, "replaced": replaced, "skipped": int(skipped), **after}
 
 
-def _write_tables(spark: SparkSession, merged: DataFrame, target: str, version: str, entity: str) -> DataFrame:
-    """Write the merged records and every table made of them, by bucket; the records as written."""
-    write_buckets(merged, target, "state", version)
-    state = read_version(spark, target, "state", f"{STATES[entity]}, _action string", version)
+def _write_versions(changes: DataFrame, target: str, entity: str) -> None:
+    """Write the changed records and every table made of them, by version (column ``v``)."""
+    changes.repartitionByRange("v", "bucket").write.mode("append").partitionBy("v").parquet(f"{target}/state")
     for name, project in (TICKET_TABLES if entity == "tickets" else USER_TABLES).items():
-        write_buckets(project(state, keep=("bucket",)), target, name, version)
-    return state
-
-
-def apply_run(spark: SparkSession, target: str, run_id: str, rows: DataFrame, entity: str = "tickets", buckets: int = BUCKETS) -> None:
-    """Upsert one run's records into the store under ``target``."""
-    tables = TICKET_TABLES if entity == "tickets" else USER_TABLES
-    before = _rows_after(spark, target, tables)
-    batch = materialize(latest_version(rows, order=("page_no", "pos")).withColumn("bucket", bucket_of("id", buckets)))
-    touched = [r[0] for r in batch.select("bucket").distinct().collect()]
-    version = new_version()
-    if not touched:
-        log_batches(spark, target, version, [], {run_id: _figures(before)})
-        return
-    stored = read_buckets(spark, target, "state", STATES[entity], touched)
-    state = _write_tables(spark, upsert(stored, batch), target, version, entity)
-    was = stored.agg(F.coalesce(F.sum(_tag_rows(stored)), F.lit(0))).first()[0]
-    now = state.agg(
-        F.count_if(F.col("_action") == "inserted"), F.count_if(F.col("_action") == "replaced"), F.coalesce(F.sum(_tag_rows(state)), F.lit(0))
-    ).first()
-    log_batches(spark, target, version, touched, {run_id: _figures(before, now[0], now[1], now[2] - was)})
+        rows = project(changes, keep=("record", "bucket", "v"))
+        rows.repartitionByRange("v", "bucket").write.mode("append").partitionBy("v").parquet(f"{target}/{name}")
 
 
-def _applied(spark: SparkSession, target: str) -> set[str]:
-    return {r[0] for r in logged(spark, target).select("batch").distinct().collect()}
+def apply_runs(
+    spark: SparkSession, target: str, runs: list[tuple[str, bool]], rows: DataFrame, entity: str = "tickets", buckets: int = BUCKETS, at_once: bool = False
+) -> None:
+    """Upsert runs, given in order with whether each is skipped, into the store under ``target``.
 
-
-def apply_ticket_runs(spark: SparkSession, root: str, target: str, buckets: int = BUCKETS) -> str:
+    ``rows`` has the records of all runs. ``at_once`` records all runs in one
+    write, so that either all of them count or none.
+    """
+    done = {r[0] for r in logged(spark, target).select("batch").distinct().collect()}
+    pending = [(run, skipped) for run, skipped in runs if run not in done]
+    if not pending:
+        return
+    prefix = new_version()
+    versions = {run: f"{prefix}-{i}" for i, (run, _) in enumerate(pending)}
+    applied = spark.createDataFrame([(run, versions[run]) for run, skipped in pending if not skipped], "run_id string, v string")
+    newest = latest_version(rows.join(F.broadcast(applied), "run_id"), keys=("id", "run_id"), order=("page_no", "pos"))
+    batches = materialize(newest.withColumns({"record": F.col("id").cast("bigint"), "bucket": bucket_of("id", buckets)}))
+    touched = {r["v"]: r["buckets"] for r in batches.groupBy("v").agg(F.collect_set("bucket").alias("buckets")).collect()}
+    stored = _current(spark, target, entity, sorted({b for own in touched.values() for b in own}))
+    stored, batches = (df.withColumn("_tags", _tag_rows(df)) for df in (stored, batches))
+    changes = materialize(upsert_in_turn(stored, batches, turn=("run_id", "page_no", "pos"), measure="_tags"))
+    _write_versions(changes.drop("_action", "_grown", "_tags"), target, entity)
+    counts = changes.groupBy("v").agg(
+        F.count_if(F.col("_action") == "inserted"), F.count_if(F.col("_action") == "replaced"), F.sum("_grown")
+    )
+    by_version = {v: figures for v, *figures in counts.collect()}
+
+    after = _rows_after(spark, target, TICKET_TABLES if entity == "tickets" else USER_TABLES)
+    log = []
+    for run, skipped in pending:
+        figures = _figures(after, *by_version.get(versions[run], (0, 0, 0)), skipped=skipped)
+        after = {name: figures[name] for name in after}
+        log.append((versions[run], touched.get(versions[run], []), {run: figures}))
+    if at_once:
+        log_versions(spark, target, log)
+    else:
+        for version in log:
+            log_batches(spark, target, *version)
+
+
+def apply_ticket_runs(spark: SparkSession, root: str, target: str, buckets: int = BUCKETS, at_once: bool = False) -> str:
     """Apply every not-yet-applied ticket run under ``target``; returns ``target``."""
     pages = landed.landed_pages(spark, root)
-    versions = landed.ticket_versions(spark, root)
-    done = _applied(spark, target)
-    for run in ticket_run_bounds(pages).select("run_id", "aborted").orderBy("run_id").collect():
-        if run["run_id"] in done:
-            continue
-        if run["aborted"]:
-            figures = _figures(_rows_after(spark, target, TICKET_TABLES), skipped=True)
-            log_batches(spark, target, new_version(), [], {run["run_id"]: figures})
-            continue
-        own = F.col("run_id") == run["run_id"]
-        apply_run(spark, target, run["run_id"], ticket_page_scan(pages.filter(own), versions.filter(own)), buckets=buckets)
+    runs = ticket_run_bounds(pages).select("run_id", "aborted").orderBy("run_id").collect()
+    rows = ticket_page_scan(pages, landed.ticket_versions(spark, root))
+    apply_runs(spark, target, [(r["run_id"], r["aborted"]) for r in runs], rows, "tickets", buckets, at_once)
     return target
 
 
 def catch_up_ticket_runs(spark: SparkSession, root: str, target: str, buckets: int = BUCKETS) -> str:
-    """Apply every not-yet-applied ticket run in one batch, recording the same figures per run.
-
-    Used to work off a backlog of runs (a first load, an outage): instead of
-    one round of jobs per run, all pending runs are merged at once. The
-    state is the same as applying them one by one, because a stored row is
-    replaced only by a strictly newer version and ties go to the earlier
-    arrival. The figures per run come from the same pass: per ticket, a
-    window over its runs marks where its stored version changes (insert or
-    replace) and by how many tag rows; per-run sums of those changes,
-    accumulated in run order, give the rows after each run.
+    """Apply every not-yet-applied ticket run, and make all of them count at once.
+
+    Used to work off a backlog of runs (a first load, an outage), where one
+    write per run would take longest.
     """
-    pages = landed.landed_pages(spark, root)
-    done = _applied(spark, target)
-    runs = ticket_run_bounds(pages).select("run_id", "aborted").orderBy("run_id").collect()
-    pending = [r for r in runs if r["run_id"] not in done]
-    if not pending:
-        return target
-    pending_ids = spark.createDataFrame([(r["run_id"],) for r in pending if not r["aborted"]], "run_id string")
-    feed = ticket_page_scan(pages, landed.ticket_versions(spark, root)).join(F.broadcast(pending_ids), "run_id", "left_semi")
-    per_run = latest_version(feed, keys=("id", "run_id"), order=("page_no", "pos")).withColumn("bucket", bucket_of("id", buckets))
-    per_run = materialize(per_run.withColumn("_stored", F.lit(False)))
-    touched = [r[0] for r in per_run.select("bucket").distinct().collect()]
-    stored = read_buckets(spark, target, "state", STATES["tickets"], touched).withColumn("_stored", F.lit(True))
-    candidates = stored.unionByName(per_run)
-
-    w = Window.partitionBy("id").orderBy(F.col("_stored").desc(), "run_id", "page_no", "pos")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    marked = (
-        candidates.withColumn("_prev_max", F.max("updated_at").over(before))
-        .withColumn("_changed", F.col("_prev_max").isNull() | (F.col("updated_at") > F.col("_prev_max")))
-        .withColumn("_size", _tag_rows(candidates))
-        .withColumn("_prev_size", F.last(F.when(F.col("_changed"), F.col("_size")), ignorenulls=True).over(before))
-    )
-    changes = (
-        marked.filter(~F.col("_stored") & F.col("_changed"))
-        .groupBy("run_id")
-        .agg(
-            F.count_if(F.col("_prev_max").isNull()).alias("inserted"),
-            F.count_if(F.col("_prev_max").isNotNull()).alias("replaced"),
-            F.sum(F.col("_size") - F.coalesce(F.col("_prev_size"), F.lit(0))).alias("tags"),
-        )
-        .collect()
-    )
-    by_run = {r["run_id"]: (r["inserted"], r["replaced"], r["tags"]) for r in changes}
-    figures, rows = {}, _rows_after(spark, target, TICKET_TABLES)
-    for run in pending:
-        figures[run["run_id"]] = _figures(rows, *by_run.get(run["run_id"], (0, 0, 0)), skipped=run["aborted"])
-        rows = {name: figures[run["run_id"]][name] for name in rows}
-    version = new_version()
-    if touched:
-        newest = latest_version(candidates.drop("_stored")).withColumn("_action", F.lit(None).cast("string"))
-        _write_tables(spark, newest, target, version, "tickets")
-    log_batches(spark, target, version, touched, figures)
-    return target
+    return apply_ticket_runs(spark, root, target, buckets, at_once=True)
 
 
-def apply_user_runs(spark: SparkSession, root: str, target: str, buckets: int = BUCKETS) -> str:
+def apply_user_runs(spark: SparkSession, root: str, target: str, buckets: int = BUCKETS, at_once: bool = False) -> str:
     """Apply every not-yet-applied user run under ``target``; returns ``target``."""
     pages = landed.landed_pages(spark, root)
-    records = landed.user_records(spark, root)
-    done = _applied(spark, target)
-    for (run_id,) in pages.filter(F.col("entity") == "users").select("run_id").distinct().orderBy("run_id").collect():
-        if run_id not in done:
-            own = F.col("run_id") == run_id
-            rows = user_page_scan(pages.filter(own), records.filter(own), require_first_ok=False)
-            apply_run(spark, target, run_id, rows, "users", buckets)
+    runs = pages.filter(F.col("entity") == "users").select("run_id").distinct().orderBy("run_id").collect()
+    rows = user_page_scan(pages, landed.user_records(spark, root), require_first_ok=False)
+    apply_runs(spark, target, [(r["run_id"], False) for r in runs], rows, "users", buckets, at_once)
     return target
 
 
 def incremental_upsert_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Apply every ticket run in order into a fresh store; the stored ticket per id after the last."""
-    target = apply_ticket_runs(spark, root, fresh_dir(spark, "tickets-incremental"))
+    target = catch_up_ticket_runs(spark, root, fresh_dir(spark, "tickets-incremental"))
     return stored_state(spark, target).select("id", "updated_at", "status", "run_id", "page_no", "pos")
 
 
 def incremental_upsert_users(spark: SparkSession, root: str) -> DataFrame:
     """Apply every user run in order into a fresh store; the stored user per id after the last."""
-    target = apply_user_runs(spark, root, fresh_dir(spark, "users-incremental"))
+    target = apply_user_runs(spark, root, fresh_dir(spark, "users-incremental"), at_once=True)
     return stored_state(spark, target, "users").select("id", "updated_at", "active", "role", "run_id", "page_no", "pos")
 
 
 def audit_log(spark: SparkSession, root: str) -> DataFrame:
     """The append-only audit log of applying every ticket run: rows after each run per table."""
-    target = apply_ticket_runs(spark, root, fresh_dir(spark, "tickets-incremental"))
+    target = catch_up_ticket_runs(spark, root, fresh_dir(spark, "tickets-incremental"))
     return audit(spark, target).select("run_id", "table_name", "outcome", "rows_after")
