@@ -106,3 +106,21 @@ def test_a_run_that_broke_off_is_applied_whole_with_its_figures(spark, data_dir,
     incremental.apply_ticket_runs(spark, path, broken)
     assert _stored(spark, broken) == _stored(spark, whole)
     assert sorted(incremental.audit(spark, broken).collect()) == sorted(incremental.audit(spark, whole).collect())
+
+
+def test_many_runs_take_no_more_jobs_than_few(spark, tmp_path):
+    moment = datetime(2024, 5, 1, tzinfo=timezone.utc)
+
+    def jobs(count):
+        runs = [f"r{k:02}" for k in range(count)]
+        pages = [page(run, 0, end_of_stream=True) for run in runs]
+        rows = [ticket(run, 0, i, k + i, moment + timedelta(days=k)) for k, run in enumerate(runs) for i in range(2)]
+        root = write_landing(spark, str(tmp_path / f"landed{count}"), {"landed_pages": pages, "ticket_versions": rows})
+        spark.sparkContext.setJobGroup(f"runs{count}", "")
+        outcome = {(r.run_id, r.table_name): r.rows_after for r in incremental.audit_log(spark, root).collect()}
+        assert outcome == {(run, name): k + 2 for k, run in enumerate(runs) for name in incremental.TICKET_TABLES if name != "tags"} | {
+            (run, "tags"): outcome[run, "tags"] for run in runs
+        }
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"runs{count}"))
+
+    assert jobs(30) <= jobs(3) + 5
