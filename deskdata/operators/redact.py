@@ -2,7 +2,9 @@
 
 All strings of a block form one automaton (Aho-Corasick), which finds every
 one of them in a single pass over a text, however many there are. More strings
-than one block holds take one more pass for each further block. A find counts
+than one block holds take one more pass for each further block. Every few
+passes the texts are written and read again, as all passes of one stage run at
+the same time, each with an automaton in memory. A find counts
 where it stands alone, with no letter or digit directly beside it, whatever
 its case.
 
@@ -21,6 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskdata.config import fresh_dir
+
+#: Passes, and so automata for each core, at work at the same time.
+PASSES = 4
+
 
 class _Fold(dict):
     """Each character regardless of case, always as one character."""
@@ -105,7 +112,11 @@ def without_strings(df: DataFrame, columns: list[str], strings: DataFrame, block
     spark = df.sparkSession
     sought = strings.select(F.trim(F.col(strings.columns[0])).alias("string")).filter("string <> ''").distinct()
     mark = unused_mark(sought)
-    for block in _blocks(sought, block_chars):
+    for turn, block in enumerate(_blocks(sought, block_chars)):
+        if turn and turn % PASSES == 0:
+            path = f"{fresh_dir(spark, 'redacted')}/texts"
+            df.write.parquet(path)
+            df = spark.read.parquet(path)
         shared = spark.sparkContext.broadcast(block)
 
         def clean(batches, shared=shared):

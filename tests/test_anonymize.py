@@ -87,3 +87,11 @@ def test_stand_ins_are_one_to_one_and_depend_on_kind_and_key(spark):
     assert sum(r.a1 == r.b1 for r in got if r.a1) == sum(r.a1 == r.a2 for r in got if r.a1) == 0
     with pytest.raises(CheckFailed):
         require_plain_ids(spark.createDataFrame([(-1,)], "id long"), ["id"])
+
+
+def test_few_automata_are_at_work_at_once(spark):
+    # Made-up names: each is a block of its own.
+    known = spark.createDataFrame([(f"Name{k}",) for k in range(10)], "s string")
+    clean, mark = without_strings(spark.createDataFrame([("Name0 met Name9, not Name10",)], "t string"), ["t"], known, block_chars=1)
+    assert clean._jdf.queryExecution().executedPlan().toString().count("MapInArrow") <= 4
+    assert clean.first().t == f"{mark} met {mark}, not Name10"
