@@ -39,7 +39,7 @@ from deskdata.operators.graph import connected_components
 #: How many of the most shared shingles the orders know. They only make filters sharper.
 COMMON = 1 << 16
 #: Shingles whose owners one task counts.
-RANGE_SHINGLES = 4_000_000
+RANGE_SHINGLES = 2_000_000
 #: Shingles in a block of sets that one task compares.
 BLOCK_SHINGLES = 400_000
 #: Pairs of sets whose shared shingles are counted at once.
