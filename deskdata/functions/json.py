@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskdata.operators.joins import broadcast_if_small
+
 # Strict parser options: standard JSON only.
 STRICT = {
     "allowSingleQuotes": "false",
@@ -154,17 +156,20 @@ def write_json_arrays(
     page = order[0]
     doc = with_sorted_keys(df.drop("run_id", *order)).columns
     fields = {f.name: f.dataType for f in df.schema.fields}
-    text = F.to_json(F.struct(*[sorted_keys(F.col(f"`{c}`"), fields[c]).alias(c) for c in doc]), JSON_OPTIONS)
+    record = F.struct(*[sorted_keys(F.col(f"`{c}`"), fields[c]).alias(c) for c in doc]).alias("record")
     run = F.coalesce(F.col("run_id").cast("string"), F.lit("")).alias("run_id")  # never null, so that writing keeps the order
     part = F.coalesce(F.floor(F.col(page) / F.lit(pages_per_file)), F.lit(0)).cast("bigint").alias("part")
-    rows = df.select(run, part, *order, text.alias("value"))
+    rows = df.select(run, part, *order, record)
     ends = rows.groupBy("run_id").agg(F.min("part").alias("first"), F.max("part").alias("last"))
-    rows = runs.select(run).distinct().join(ends, "run_id", "left").join(rows, ["run_id"], "left")
+    # the few runs go to the records, which are shuffled once, and become text only when they are in order
+    ends = broadcast_if_small(runs.select(run).distinct().join(ends, "run_id", "left"))
+    empty = ends.filter(F.col("first").isNull()).withColumn("part", F.lit(0).cast("bigint"))
+    rows = rows.join(ends, "run_id").unionByName(empty, allowMissingColumns=True)
     in_part = Window.partitionBy("run_id", "part").orderBy(*order)
     opens = (F.row_number().over(in_part) == 1) & (F.col("part") == F.col("first"))
     closes = F.lead(F.lit(1)).over(in_part).isNull() & (F.col("part") == F.col("last"))
-    line = F.when(F.col("value").isNull(), "[]").otherwise(
-        F.concat(F.when(opens, "[").otherwise(""), "value", F.when(closes, "]").otherwise(","))
+    rows = rows.withColumns({"opens": opens, "closes": closes})
+    line = F.when(F.col("record").isNull(), "[]").otherwise(
+        F.concat(F.when(F.col("opens"), "[").otherwise(""), F.to_json("record", JSON_OPTIONS), F.when(F.col("closes"), "]").otherwise(","))
     )
-    lines = rows.withColumn("part", F.coalesce("part", F.lit(0))).withColumn("value", line)
-    lines.select("run_id", "part", "value").write.partitionBy("run_id", "part").text(path)
+    rows.select("run_id", "part", line.alias("value")).write.partitionBy("run_id", "part").text(path)

@@ -20,10 +20,14 @@ partition crosses the network.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskdata.operators.joins import BROADCAST_MAX_ROWS
+from deskdata.operators.reuse import materialize
+
 ARRIVAL = ("run_id", "page_no", "pos")
 
 
@@ -39,6 +43,21 @@ def first_arrival(
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def first_of_few_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL, max_repeated: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The rows of ``first_arrival``, shuffling only records whose key repeats.
+
+    Suits wide records that seldom repeat. With more than ``max_repeated``
+    repeated keys, all records are shuffled.
+    """
+    repeated = df.groupBy(*keys).agg(F.count("*").alias("_times")).filter("_times > 1")
+    repeated = materialize(repeated.select(*[F.col(k).alias(f"_key_{k}") for k in keys]))
+    if repeated.count() > max_repeated:
+        return first_arrival(df, keys, order)
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+    again = first_arrival(df.join(F.broadcast(repeated), same, "left_semi"), keys, order)
+    return df.join(F.broadcast(repeated), same, "left_anti").unionByName(again)
+
+
 def latest_version(
     df: DataFrame,
     keys: Sequence[str] = ("id",),

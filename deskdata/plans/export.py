@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from deskdata.config import DEFAULT_START_TIME, fresh_dir
 from deskdata.functions.json import flattened_paths, write_json_arrays
 from deskdata.operators.reuse import materialize
-from deskdata.operators.versions import ARRIVAL, first_arrival
+from deskdata.operators.versions import ARRIVAL, first_of_few_repeats
 from deskdata.sources import landed
 from deskdata.sources.pages import OK, ticket_page_scan, ticket_run_bounds, user_page_scan, user_run_bounds
 from deskdata.sources.pages import page_chain_audit as audit_pages
@@ -41,7 +41,7 @@ def exported_tickets(spark: SparkSession, root: str, start_time: int = DEFAULT_S
     """Full ticket records each non-aborted run exports: first arrival per (id, updated_at)."""
     pages = landed.landed_pages(spark, root)
     rows = since_filter(ticket_page_scan(pages, landed.ticket_versions(spark, root)), start_time)
-    return first_arrival(rows, keys=("run_id", "id", "updated_at"), order=("page_no", "pos"))
+    return first_of_few_repeats(rows, keys=("run_id", "id", "updated_at"), order=("page_no", "pos"))
 
 
 def exported_users(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskdata.functions.json import write_json_arrays
 from deskdata.operators.publish import CheckFailed, current_version, read_current
 from deskdata.operators.shred import shred_all
-from deskdata.operators.versions import latest_version
+from deskdata.operators.versions import first_arrival, first_of_few_repeats, latest_version
 from deskdata.plans import cycle, export
 from deskdata.plans.cycle_sql import REFRESH_CYCLE_SQL
 from deskdata.sources.snapshots import array_gate, read_json_arrays
@@ -109,3 +109,12 @@ def test_large_files_are_read_by_many_tasks_in_order(spark, tmp_path):
         assert [r.n for r in placed] == list(range(20_000))
     finally:
         spark.conf.set(key, before)
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_repeats_are_dropped_whether_few_or_many(spark, most):
+    rows = [("a", 1, 0), ("a", 1, 1), ("a", 2, 2), ("b", 1, 3), (None, None, 5), (None, None, 4), (None, 1, 6), ("b", None, 7)]
+    given = spark.createDataFrame(rows, "run_id string, id long, pos long")
+    found = first_of_few_repeats(given, ("run_id", "id"), ("pos",), most)
+    assert sorted(r.pos for r in found.collect()) == [0, 2, 3, 4, 6, 7]
+    assert found.exceptAll(first_arrival(given, ("run_id", "id"), ("pos",))).isEmpty()
