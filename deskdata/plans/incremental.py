@@ -23,7 +23,9 @@ the buckets its own tickets touch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,12 +115,17 @@ def _figures(before: dict[str, int], inserted: int = 0, replaced: int = 0, tags:
     return {"inserted": inserted, "replaced": replaced, "skipped": int(skipped), **after}
 
 
-def _write_versions(changes: DataFrame, target: str, entity: str) -> None:
-    """Write the changed records and every table made of them, by version (column ``v``)."""
+def _write_versions(changes: DataFrame, target: str, entity: str, prefix: str) -> None:
+    """Write the changed records by version (column ``v``, starting with ``prefix``), and every table from what was written."""
     changes.repartitionByRange("v", "bucket").write.mode("append").partitionBy("v").parquet(f"{target}/state")
-    for name, project in (TICKET_TABLES if entity == "tickets" else USER_TABLES).items():
-        rows = project(changes, keep=("record", "bucket", "v"))
-        rows.repartitionByRange("v", "bucket").write.mode("append").partitionBy("v").parquet(f"{target}/{name}")
+    written = changes.sparkSession.read.schema(f"{STATES[entity]}, {PLACE}").parquet(f"{target}/state").filter(F.col("v").startswith(prefix))
+    tables = TICKET_TABLES if entity == "tickets" else USER_TABLES
+
+    def write(name: str) -> None:
+        tables[name](written, keep=("record", "bucket", "v")).write.mode("append").partitionBy("v").parquet(f"{target}/{name}")
+
+    with ThreadPool(len(tables)) as pool:  # the tables do not depend on each other
+        pool.map(inheritable_thread_target(changes.sparkSession)(write), tables)
 
 
 def apply_runs(
@@ -142,7 +149,7 @@ def apply_runs(
     stored = _current(spark, target, entity, sorted({b for own in touched.values() for b in own}))
     stored, batches = (df.withColumn("_tags", _tag_rows(df)) for df in (stored, batches))
     changes = materialize(upsert_in_turn(stored, batches, turn=("run_id", "page_no", "pos"), measure="_tags"))
-    _write_versions(changes.drop("_action", "_grown", "_tags"), target, entity)
+    _write_versions(changes.drop("_action", "_grown", "_tags"), target, entity, prefix)
     counts = changes.groupBy("v").agg(
         F.count_if(F.col("_action") == "inserted"), F.count_if(F.col("_action") == "replaced"), F.sum("_grown")
     )

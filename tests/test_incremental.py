@@ -124,3 +124,14 @@ def test_many_runs_take_no_more_jobs_than_few(spark, tmp_path):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"runs{count}"))
 
     assert jobs(30) <= jobs(3) + 5
+
+
+def test_tables_are_written_from_the_stored_records_without_shuffles(spark, tmp_path):
+    moment = datetime(2024, 5, 1, tzinfo=timezone.utc)
+    rows = [{**ticket("a", 0, i, i, moment), "record": i, "bucket": i % 2, "v": f"x-{i % 3}"} for i in range(9)]
+    changes = spark.createDataFrame(rows, f"{incremental.STATES['tickets']}, {incremental.PLACE}")
+    spark.sparkContext.setJobGroup("tables", "")
+    incremental._write_versions(changes, str(tmp_path), "tickets", "x")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("tables")) <= 3 + len(incremental.TICKET_TABLES)
+    for name in ("state", "tickets", "ticket_metrics", "via"):
+        assert sorted(r.record for r in spark.read.parquet(f"{tmp_path}/{name}").collect()) == list(range(9)), name
